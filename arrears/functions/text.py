@@ -7,8 +7,8 @@ lower-cased.  Nothing is trimmed, so a leading space still counts.
 Spark has no Unicode-normalisation function, so the decomposition is done with
 ``translate``: the mapping from each precomposed letter to its base letter is
 derived at import time from the Unicode database (``unicodedata``), for every
-character in the Basic Multilingual Plane whose canonical decomposition is one
-base character followed by combining marks.  Marks that arrive already
+character of the Latin, Greek and Cyrillic blocks whose canonical decomposition
+is one base character followed by combining marks.  Marks that arrive already
 decomposed are removed with a ``\\p{M}`` regular expression.  All of it stays
 inside Spark's generated code; no Python runs per row.
 """
@@ -22,13 +22,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Blocks whose precomposed letters are decomposed by ``translate``: Latin-1
+# Supplement through Cyrillic, and Latin Extended Additional plus Greek Extended.
+LATIN_GREEK_CYRILLIC = range(0x00C0, 0x0500)
+LATIN_EXTENDED_ADDITIONAL = range(0x1E00, 0x2000)
+
+
 @lru_cache(maxsize=1)
 def _decomposition_table() -> tuple[str, str]:
     source, target = [], []
-    for code in range(0x00C0, 0x10000):
+    for code in [*LATIN_GREEK_CYRILLIC, *LATIN_EXTENDED_ADDITIONAL]:
         ch = chr(code)
-        if 0xD800 <= code <= 0xDFFF:
-            continue
         nfd = unicodedata.normalize("NFD", ch)
         if nfd == ch or len(nfd) < 2:
             continue

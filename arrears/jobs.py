@@ -15,21 +15,35 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.plans import load, reports
+from arrears.plans import audit, load, reports
 from arrears.plans.warehouse import Warehouse
 from arrears.schemas import STAGING, WAREHOUSE
 from arrears.session import work_dir
 from arrears.sources.feeds import Feeds
 
 
-def warehouse(spark: SparkSession, feed_dir: str) -> Warehouse:
-    return Warehouse.from_feeds(Feeds(spark, feed_dir))
-
-
 def default_target(spark: SparkSession, feed_dir: str) -> str:
     return work_dir(spark, "warehouse", feed_dir)
 
 
+def warehouse(spark: SparkSession, feed_dir: str, target: str | None = None) -> Warehouse:
+    """The star schema of these feeds for the reports.
+
+    When a completed load of exactly these feed files (same names, sizes and
+    modification times) exists at the target, the reports read its stored
+    tables; otherwise the tables are built from the feeds inside the report's
+    own plan.
+    """
+    feeds = Feeds(spark, feed_dir)
+    stored = load.committed_warehouse(spark, target or default_target(spark, feed_dir), feeds)
+    return stored if stored is not None else Warehouse.from_feeds(feeds)
+
+
+def from_feeds(spark: SparkSession, feed_dir: str) -> Warehouse:
+    """Tables built from the feeds (the builders never read a stored load)."""
+    return Warehouse.from_feeds(Feeds(spark, feed_dir))
+
+
 def _persist(spark: SparkSession, df: DataFrame, feed_dir: str, layer: str, name: str,
              target: str | None = None) -> DataFrame:
     """Writes one table into a new version folder and returns it read back."""
@@ -50,56 +64,56 @@ def _built(spark, feed_dir, name, df, target=None):
 # ---------------------------------------------------------------- staging
 def stage_certificates(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Certificates: first row per number, dates cleaned, balance in cents, canonical debt type."""
-    return _staged(spark, feed_dir, "cda", warehouse(spark, feed_dir).staged_certificates, target)
+    return _staged(spark, feed_dir, "cda", from_feeds(spark, feed_dir).staged_certificates, target)
 
 
 def stage_debt_types(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Debt types merged by exact name and numbered by first appearance."""
-    return _staged(spark, feed_dir, "naturezas_divida", warehouse(spark, feed_dir).staged_debt_types, target)
+    return _staged(spark, feed_dir, "naturezas_divida", from_feeds(spark, feed_dir).staged_debt_types, target)
 
 
 def debt_type_crosswalk(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Old debt-type id to canonical id."""
-    return warehouse(spark, feed_dir).crosswalk
+    return from_feeds(spark, feed_dir).crosswalk
 
 
 def stage_statuses(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """The status list; fails on a repeated status code."""
-    return _staged(spark, feed_dir, "situacoes_cda", warehouse(spark, feed_dir).staged_statuses, target)
+    return _staged(spark, feed_dir, "situacoes_cda", from_feeds(spark, feed_dir).staged_statuses, target)
 
 
 def stage_scores(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """First recovery score per certificate number."""
-    return _staged(spark, feed_dir, "probabilidades", warehouse(spark, feed_dir).staged_scores, target)
+    return _staged(spark, feed_dir, "probabilidades", from_feeds(spark, feed_dir).staged_scores, target)
 
 
 def stage_links(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Certificate-debtor links as delivered."""
-    return _staged(spark, feed_dir, "cda_devedores", warehouse(spark, feed_dir).staged_links, target)
+    return _staged(spark, feed_dir, "cda_devedores", from_feeds(spark, feed_dir).staged_links, target)
 
 
 def stage_individuals(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Individual debtors: first row per id, repeated CPFs blanked."""
-    return _staged(spark, feed_dir, "devedores_pf", warehouse(spark, feed_dir).staged_individuals, target)
+    return _staged(spark, feed_dir, "devedores_pf", from_feeds(spark, feed_dir).staged_individuals, target)
 
 
 def stage_companies(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Company debtors: first row per id, repeated CNPJs blanked."""
-    return _staged(spark, feed_dir, "devedores_pj", warehouse(spark, feed_dir).staged_companies, target)
+    return _staged(spark, feed_dir, "devedores_pj", from_feeds(spark, feed_dir).staged_companies, target)
 
 
 # ---------------------------------------------------------------- star schema
 def build_dim_debt_types(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
-    return _built(spark, feed_dir, "dim_naturezas", warehouse(spark, feed_dir).dim_debt_types, target)
+    return _built(spark, feed_dir, "dim_naturezas", from_feeds(spark, feed_dir).dim_debt_types, target)
 
 
 def build_dim_statuses(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
-    return _built(spark, feed_dir, "dim_situacoes", warehouse(spark, feed_dir).dim_statuses, target)
+    return _built(spark, feed_dir, "dim_situacoes", from_feeds(spark, feed_dir).dim_statuses, target)
 
 
 def build_dim_debtors(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Debtor dimension; fails when a non-null tax id appears twice."""
-    dim = warehouse(spark, feed_dir).dim_debtors
+    dim = from_feeds(spark, feed_dir).dim_debtors
     from arrears.operators.quality import check_unique
     clashes = check_unique(dim, ["cpf_cnpj"], "dim_devedores").limit(5).collect()
     if clashes:
@@ -109,7 +123,7 @@ def build_dim_debtors(spark: SparkSession, feed_dir: str, target: str | None = N
 
 def build_fact_certificates(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Certificate fact; fails when a debt type or status has no dimension row."""
-    wh = warehouse(spark, feed_dir)
+    wh = from_feeds(spark, feed_dir)
     from arrears.operators.quality import check_foreign_key
     bad = check_foreign_key(wh.fact, "fk_natureza", wh.dim_debt_types, "id_natureza", "fatos_cdas").unionByName(
         check_foreign_key(wh.fact, "fk_situacao", wh.dim_statuses, "id_situacao", "fatos_cdas")
@@ -120,7 +134,7 @@ def build_fact_certificates(spark: SparkSession, feed_dir: str, target: str | No
 
 
 def build_debtor_bridge(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
-    return _built(spark, feed_dir, "jun_cdas_devedores", warehouse(spark, feed_dir).bridge, target)
+    return _built(spark, feed_dir, "jun_cdas_devedores", from_feeds(spark, feed_dir).bridge, target)
 
 
 # ---------------------------------------------------------------- the load
@@ -269,3 +283,48 @@ def score_band_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def multi_debtor_certificates(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.multi_debtor_certificates(warehouse(spark, feed_dir))
+
+
+# ---------------------------------------------------------------- data quality and quarantine
+def duplicate_key_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return audit.duplicate_key_report(Feeds(spark, feed_dir))
+
+
+def feed_null_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return audit.feed_null_profile(Feeds(spark, feed_dir))
+
+
+def orphan_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return audit.orphan_report(from_feeds(spark, feed_dir))
+
+
+def domain_violations(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return audit.domain_violations(from_feeds(spark, feed_dir))
+
+
+def result_contract_check(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return audit.result_contract_check(warehouse(spark, feed_dir))
+
+
+def certificate_rejects(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
+    """Certificate lines that do not become facts, written beside the warehouse."""
+    rejects = audit.certificate_rejects(Feeds(spark, feed_dir))
+    return _persist(spark, rejects, feed_dir, "rejects", "certificate_rejects", target)
+
+
+def link_rejects(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
+    """Link pairs left out of the bridge, written beside the warehouse."""
+    rejects = audit.link_rejects(from_feeds(spark, feed_dir))
+    return _persist(spark, rejects, feed_dir, "rejects", "link_rejects", target)
+
+
+def repeated_tax_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return audit.repeated_tax_ids(Feeds(spark, feed_dir))
+
+
+def debtor_id_clashes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return audit.debtor_id_clashes(from_feeds(spark, feed_dir))
+
+
+def date_cleaning_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return audit.date_cleaning_report(Feeds(spark, feed_dir))

@@ -17,6 +17,10 @@ five tax families) runs in a single task.  These operators instead
 
 The rank of a row is its group's offset in its partition plus its local
 position.  The order must be a total order (end it with a unique column).
+
+When the largest group is known to be small (one cheap aggregate decides), a
+plain window partitioned by the group is used instead: one task per group is
+then harmless and saves the extra passes.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from pyspark.sql import functions as F
 from arrears.session import broadcast_if_small, cut_lineage
 
 _LOW_BITS = (1 << 33) - 1
+# Groups up to this many rows are ranked by a plain window (one task per group).
+SINGLE_TASK_MAX_ROWS = 2_000_000
 
 
 def _target_partitions(df: DataFrame, partitions: int | None) -> int:
@@ -44,14 +50,22 @@ def rank_within_groups(
     rank_col: str = "rank",
     size_col: str | None = "group_rows",
     partitions: int | None = None,
+    single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
 ) -> DataFrame:
     """Adds ``rank_col`` = 1..n within each group in ``order``, and the group size n.
 
     With ``groups`` empty this is a global row number.
     """
-    n = _target_partitions(df, partitions)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     group_cols = [F.col(g) for g in groups]
+    largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    if largest <= single_task_max_rows:
+        w = Window.partitionBy(*group_cols).orderBy(*order_cols)
+        ranked = df.withColumn(rank_col, F.row_number().over(w).cast("long"))
+        if size_col:
+            ranked = ranked.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*group_cols)))
+        return ranked
+    n = _target_partitions(df, partitions)
     numbered = (
         df.repartitionByRange(n, *group_cols, *order_cols)
         .sortWithinPartitions(*group_cols, *order_cols)
@@ -80,10 +94,15 @@ def rank_within_groups(
 
 
 def global_row_number(
-    df: DataFrame, order: Sequence[Column | str], col: str = "row_no", partitions: int | None = None
+    df: DataFrame,
+    order: Sequence[Column | str],
+    col: str = "row_no",
+    partitions: int | None = None,
+    single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
 ) -> DataFrame:
     """Numbers all rows 1..N without gaps in ``order``."""
-    return rank_within_groups(df, [], order, rank_col=col, size_col=None, partitions=partitions)
+    return rank_within_groups(df, [], order, rank_col=col, size_col=None, partitions=partitions,
+                              single_task_max_rows=single_task_max_rows)
 
 
 def equal_count_bucket(rank: Column, n: Column, buckets: int = 100) -> Column:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,10 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("position", T.IntegerType()),
+    T.StructField("feed_fingerprint", T.StringType()),
 ])
+# Independent table writes are submitted as concurrent Spark jobs.
+WRITE_THREADS = 4
 
 
 class LoadError(RuntimeError):
@@ -69,9 +73,10 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, load_id: str, rows: list[tuple[str, str, str, int]]) -> None:
+    def commit(self, load_id: str, rows: list[tuple[str, str, str, int]], fingerprint: str = "") -> None:
         """Writes the commit record of a load; this is the completion marker."""
-        records = [(load_id, name, layer, path, int(count), i + 1) for i, (name, layer, path, count) in enumerate(rows)]
+        records = [(load_id, name, layer, path, int(count), i + 1, fingerprint)
+                   for i, (name, layer, path, count) in enumerate(rows)]
         self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
             f"{self.target}/_commits/{load_id}"
         )
@@ -82,18 +87,25 @@ class TableStore:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(path))
 
-    def latest_commit(self) -> DataFrame | None:
-        """Rows of the newest commit record, or None when no load ever completed."""
+    def latest_commit(self, fingerprint: str | None = None) -> list | None:
+        """Rows of the newest commit record (optionally for given feeds), or None.
+
+        Commit records hold a dozen rows per load, so they are read eagerly.
+        """
         if not self._commit_root_exists():
             return None
         commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.target}/_commits/*")
-        newest = commits.agg(F.max("load_id").alias("load_id"))
-        latest = commits.join(newest, "load_id", "left_semi")
-        return latest if latest.take(1) else None
+        if fingerprint is not None:
+            commits = commits.where(F.col("feed_fingerprint") == F.lit(fingerprint))
+        rows = commits.collect()
+        if not rows:
+            return None
+        newest = max(r.load_id for r in rows)
+        return sorted((r for r in rows if r.load_id == newest), key=lambda r: r.position)
 
-    def tables(self, commit: DataFrame) -> dict[str, DataFrame]:
-        """The committed tables, read lazily.  The commit holds at most a dozen rows."""
-        return {r.table_name: self.spark.read.parquet(r.path) for r in commit.select("table_name", "path").collect()}
+    def loaders(self, commit: list) -> dict:
+        """Openers of the committed tables, read only when used."""
+        return {r.table_name: (lambda p=r.path: self.spark.read.parquet(p)) for r in commit}
 
 
 def _violations(checks: list[DataFrame]) -> DataFrame:
@@ -140,6 +152,21 @@ def _raise_on(checks: list[DataFrame], stage: str) -> None:
         raise LoadError(f"{stage}: constraint violations, nothing published: {detail}")
 
 
+def _parallel(tasks: dict[str, callable]) -> dict[str, object]:
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def table_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables in one Spark job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r.t: r.n for r in union.collect()}
+
+
 def run_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
     """Stages, checks and builds every table into a new load folder, then commits it.
 
@@ -148,26 +175,30 @@ def run_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
     """
     store = TableStore(spark, target)
     load_id = new_load_id()
+    fingerprint = feeds.fingerprint() if feeds.feed_dir else ""
     wh = Warehouse.from_feeds(feeds)
     staged = {
-        "cda": wh.staged_certificates, "naturezas_divida": wh.staged_debt_types,
-        "situacoes_cda": wh.staged_statuses, "probabilidades": wh.staged_scores,
-        "cda_devedores": wh.staged_links, "devedores_pf": wh.staged_individuals,
-        "devedores_pj": wh.staged_companies,
+        "cda": lambda: wh.staged_certificates, "naturezas_divida": lambda: wh.staged_debt_types,
+        "situacoes_cda": lambda: wh.staged_statuses, "probabilidades": lambda: wh.staged_scores,
+        "cda_devedores": lambda: wh.staged_links, "devedores_pf": lambda: wh.staged_individuals,
+        "devedores_pj": lambda: wh.staged_companies,
     }
-    written: dict[str, str] = {}
-    for name in STAGING_ORDER:
-        written[name] = store.write(conform(staged[name], STAGING[name]), load_id, "staging", name)
-    stored = {name: spark.read.parquet(path) for name, path in written.items()}
+    written: dict[str, str] = _parallel({
+        name: (lambda n=name: store.write(conform(staged[n](), STAGING[n]), load_id, "staging", n))
+        for name in STAGING_ORDER
+    })
+    stored = {name: spark.read.parquet(written[name]) for name in STAGING_ORDER}
     _raise_on(staging_checks(stored), "staging")
 
     built = Warehouse.from_tables(stored)
     star = {
-        "dim_naturezas": built.dim_debt_types, "dim_situacoes": built.dim_statuses,
-        "dim_devedores": built.dim_debtors, "fatos_cdas": built.fact,
+        "dim_naturezas": lambda: built.dim_debt_types, "dim_situacoes": lambda: built.dim_statuses,
+        "dim_devedores": lambda: built.dim_debtors, "fatos_cdas": lambda: built.fact,
     }
-    for name in ["dim_naturezas", "dim_situacoes", "dim_devedores", "fatos_cdas"]:
-        written[name] = store.write(conform(star[name], WAREHOUSE[name]), load_id, "warehouse", name)
+    written.update(_parallel({
+        name: (lambda n=name: store.write(conform(star[n](), WAREHOUSE[n]), load_id, "warehouse", n))
+        for name in star
+    }))
     fact = spark.read.parquet(written["fatos_cdas"])
     debtors = spark.read.parquet(written["dim_devedores"])
     bridge = Warehouse.from_tables({"fatos_cdas": fact, "dim_devedores": debtors,
@@ -178,17 +209,17 @@ def run_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
     published = {name: spark.read.parquet(written[name]) for name in WAREHOUSE_ORDER}
     _raise_on(warehouse_checks(published), "warehouse")
 
-    rows = []
-    for name in STAGING_ORDER:
-        rows.append((name, "staging", written[name], stored[name].count()))
-    for name in WAREHOUSE_ORDER:
-        rows.append((name, "warehouse", written[name], published[name].count()))
-    store.commit(load_id, rows)
-    return load_counts(store.latest_commit())
+    counts = table_counts({**stored, **published})
+    rows = [(name, "staging", written[name], counts[name]) for name in STAGING_ORDER]
+    rows += [(name, "warehouse", written[name], counts[name]) for name in WAREHOUSE_ORDER]
+    store.commit(load_id, rows, fingerprint)
+    return load_counts(spark, store.latest_commit())
 
 
-def load_counts(commit: DataFrame) -> DataFrame:
-    return commit.orderBy("position").select("table_name", "row_count")
+def load_counts(spark: SparkSession, commit: list) -> DataFrame:
+    return spark.createDataFrame(
+        [(r.table_name, r.row_count) for r in commit], "table_name string, row_count bigint"
+    )
 
 
 def resume_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
@@ -196,17 +227,20 @@ def resume_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
     store = TableStore(spark, target)
     commit = store.latest_commit()
     if commit is not None:
-        return load_counts(commit)
+        return load_counts(spark, commit)
     return run_load(spark, feeds, target)
 
 
-def committed_warehouse(spark: SparkSession, target: str) -> Warehouse:
-    """The newest completed load at the target, as a ``Warehouse`` for the reports."""
+def committed_warehouse(spark: SparkSession, target: str, feeds: Feeds | None = None) -> Warehouse | None:
+    """The newest completed load at the target as a ``Warehouse``, or None.
+
+    With ``feeds``, only a load made from exactly these feed files counts.
+    """
     store = TableStore(spark, target)
-    commit = store.latest_commit()
+    commit = store.latest_commit(feeds.fingerprint() if feeds is not None else None)
     if commit is None:
-        raise LoadError(f"no completed load under {target}")
-    return Warehouse.from_tables(store.tables(commit))
+        return None
+    return Warehouse.from_loaders(store.loaders(commit))
 
 
 # Output column lists of each stored table, as created by ``create_empty_tables``.

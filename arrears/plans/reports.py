@@ -116,7 +116,18 @@ def search_certificates(
     key = F.col("ano_inscricao") if sort_by == "ano" else F.col("valor_saldo")
     key = key.asc() if sort_order == "asc" else key.desc()
     page = rows.orderBy(key, F.col("num_cda").asc()).offset(skip).limit(limit)
-    return page.select(
+    return _search_output(page, year)
+
+
+def search_rows(wh: Warehouse, as_of_year: int | None = None) -> DataFrame:
+    """Every fact row in the search's output shape, unsorted and unpaged."""
+    year = as_of_year if as_of_year is not None else datetime.date.today().year
+    types = wh.debt_types.select(F.col("id_natureza").alias("fk_natureza"), "descricao_natureza")
+    return _search_output(wh.fact.join(types, "fk_natureza", "inner"), year)
+
+
+def _search_output(rows: DataFrame, year: int) -> DataFrame:
+    return rows.select(
         F.col("num_cda").cast("string").alias("numCDA"),
         F.col("valor_saldo").cast("double").alias("valor_saldo_atualizado"),
         (F.lit(year) - F.col("ano_inscricao")).cast("int").alias("qtde_anos_idade_cda"),

@@ -9,7 +9,7 @@ written can be wrapped with ``Warehouse.from_tables`` and queried the same way.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,9 +91,15 @@ def build_bridge(links: DataFrame, fact: DataFrame, debtors: DataFrame) -> DataF
 class Warehouse:
     """Lazily built staging and warehouse tables of one delivery of feeds."""
 
-    def __init__(self, feeds: Feeds | None = None, tables: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        feeds: Feeds | None = None,
+        tables: dict[str, DataFrame] | None = None,
+        loaders: dict[str, Callable[[], DataFrame]] | None = None,
+    ):
         self.feeds = feeds
         self._tables = dict(tables or {})
+        self._loaders = dict(loaders or {})
 
     @classmethod
     def from_feeds(cls, feeds: Feeds) -> "Warehouse":
@@ -104,11 +110,20 @@ class Warehouse:
         """Wraps tables that were already written (staging and/or warehouse names)."""
         return cls(tables=tables)
 
+    @classmethod
+    def from_loaders(cls, loaders: dict[str, Callable[[], DataFrame]]) -> "Warehouse":
+        """Stored tables opened only when a report first uses them."""
+        return cls(loaders=loaders)
+
     def _table(self, name: str, build) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = build()
+            loader = self._loaders.get(name)
+            self._tables[name] = loader() if loader is not None else build()
         return self._tables[name]
 
+    def has(self, name: str) -> bool:
+        return name in self._tables or name in self._loaders
+
     # ------------------------------------------------------------ staging
     @property
     def staged_debt_types(self) -> DataFrame:
@@ -165,8 +180,8 @@ class Warehouse:
 
     @property
     def bridge_pairs(self) -> DataFrame:
-        if "jun_cdas_devedores" in self._tables:
-            return self._tables["jun_cdas_devedores"].select("fk_cda", "fk_devedor")
+        if self.has("jun_cdas_devedores"):
+            return self.bridge.select("fk_cda", "fk_devedor")
         return self._table(
             "_bridge_pairs", lambda: bridge_pairs(self.staged_links, self.fact, self.dim_debtors)
         )

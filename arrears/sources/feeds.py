@@ -8,6 +8,7 @@ the columns a query does not use and pushes filters into the scan.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,30 @@ class Feeds:
     debt_types = property(lambda self: self["debt_type_feed"])
     statuses = property(lambda self: self["status_feed"])
 
+    def paths(self) -> dict[str, str]:
+        return {name: f"{self.feed_dir.rstrip('/')}/{name}.parquet" for name in FEEDS}
+
+    def fingerprint(self) -> str:
+        """Digest of the feed files' names, sizes and modification times (metadata only).
+
+        A stored load records it, so later jobs can tell whether the stored
+        tables still describe these feeds.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        entries = []
+        for name, path in sorted(self.paths().items()):
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            fs = hpath.getFileSystem(conf)
+            if not fs.exists(hpath):
+                entries.append(f"{name}:missing")
+                continue
+            files = fs.listFiles(hpath, True)
+            while files.hasNext():
+                st = files.next()
+                entries.append(f"{name}:{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Feeds":
         """Feeds given as DataFrames (a stream batch, a test, another source)."""
