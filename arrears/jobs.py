@@ -15,10 +15,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.plans import audit, load, reports
+from arrears.plans import analytics, approximate, audit, load, merge, reports
 from arrears.plans.warehouse import Warehouse
-from arrears.schemas import STAGING, WAREHOUSE
+from arrears.schemas import FEEDS, STAGING, WAREHOUSE, WAREHOUSE_ORDER
 from arrears.session import work_dir
+from arrears.sources import delivery
 from arrears.sources.feeds import Feeds
 
 
@@ -328,3 +329,106 @@ def debtor_id_clashes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def date_cleaning_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     return audit.date_cleaning_report(Feeds(spark, feed_dir))
+
+
+# ---------------------------------------------------------------- approximate summaries
+def approx_distinct_debtors_by_type(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return approximate.approx_distinct_debtors_by_type(warehouse(spark, feed_dir))
+
+
+def approx_balance_quantiles_by_family(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return approximate.approx_balance_quantiles_by_family(warehouse(spark, feed_dir))
+
+
+def approx_cumulative_balance_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return approximate.approx_cumulative_balance_curve(warehouse(spark, feed_dir))
+
+
+# ---------------------------------------------------------------- analytics
+def audit_sample_by_family(spark: SparkSession, feed_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return analytics.audit_sample_by_family(warehouse(spark, feed_dir), fraction, seed)
+
+
+def codebtor_groups(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return analytics.codebtor_groups(warehouse(spark, feed_dir))
+
+
+def debtor_entity_resolution(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return analytics.debtor_entity_resolution(Feeds(spark, feed_dir))
+
+
+def payment_propensity_model(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return analytics.payment_propensity_model(warehouse(spark, feed_dir))
+
+
+def recovery_score_imputation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return analytics.recovery_score_imputation(warehouse(spark, feed_dir))
+
+
+# ---------------------------------------------------------------- deliveries and copies
+def merge_certificate_delivery(spark: SparkSession, feed_dir: str, cutoff: int | None = None,
+                               target: str | None = None) -> DataFrame:
+    """Loads the delivery up to ``cutoff`` (default: the 80th percentile of line_no),
+    then merges the rest into the stored fact; returns the merged fact."""
+    feeds = Feeds(spark, feed_dir)
+    certs, scores = feeds.certificates, feeds.scores
+    if cutoff is None:
+        cutoff = int(certs.approxQuantile("line_no", [0.8], 0.001)[0])
+    root = f"{target or default_target(spark, feed_dir)}/merge/{load.new_load_id()}"
+    crosswalk = from_feeds(spark, feed_dir).crosswalk
+    first = merge.write_state(spark, root, merge.initial_state(
+        certs.where(F.col("line_no") <= cutoff), scores.where(F.col("line_no") <= cutoff), crosswalk))
+    merged = merge.write_state(spark, root, merge.merge_delivery(
+        first, certs.where(F.col("line_no") > cutoff), scores.where(F.col("line_no") > cutoff), crosswalk))
+    return merged.fact
+
+
+def export_tables_to_database(spark: SparkSession, feed_dir: str, url: str | None = None) -> DataFrame:
+    """Copies the five warehouse tables into a JDBC database and counts them back.
+
+    Without ``url`` the copy goes to a private in-memory embedded Derby
+    database, which only this process can reach.
+    """
+    wh = warehouse(spark, feed_dir)
+    url = url or f"jdbc:derby:memory:arrears_{load.new_load_id().replace('-', '_')};create=true"
+    tables = {
+        "dim_naturezas": wh.dim_debt_types, "dim_situacoes": wh.dim_statuses, "dim_devedores": wh.dim_debtors,
+        "fatos_cdas": wh.fact, "jun_cdas_devedores": wh.bridge,
+    }
+    counts = []
+    for name in WAREHOUSE_ORDER:
+        delivery.write_jdbc(load.conform(tables[name], WAREHOUSE[name]), url, name)
+        counts.append((name, delivery.read_jdbc(spark, url, name).count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def debtor_details_json(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
+    """Debtor details as JSON records (keys name, tipo_pessoa, CPF/CNPJ), written as JSON lines."""
+    records = delivery.json_records(
+        reports.debtor_details(warehouse(spark, feed_dir)),
+        {"name": "name", "tipo_pessoa": "tipo_pessoa", "CPF_CNPJ": "CPF/CNPJ"},
+    )
+    path = f"{target or default_target(spark, feed_dir)}/exports/debtor_details_json/{load.new_load_id()}"
+    records.write.mode("errorifexists").text(path)
+    return spark.read.text(path).select(F.col("value").alias("record"))
+
+
+def csv_feed_roundtrip(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
+    """Writes the seven feeds as header CSV, reads them back by header name, and
+    checks each equals its table (empty text as NULL); returns the certificate feed."""
+    feeds = Feeds(spark, feed_dir)
+    root = f"{target or default_target(spark, feed_dir)}/csv/{load.new_load_id()}"
+    load.run_parallel({name: (lambda n=name: delivery.write_csv_feed(feeds[n], f"{root}/{n}")) for name in FEEDS})
+    back = {name: delivery.read_csv_feed(spark, f"{root}/{name}", schema) for name, schema in FEEDS.items()}
+    originals = {
+        name: feeds[name].select([
+            F.when(F.col(f.name) != F.lit(""), F.col(f.name)).alias(f.name) if f.dataType.simpleString() == "string"
+            else F.col(f.name) for f in schema.fields
+        ]) for name, schema in FEEDS.items()
+    }
+    checks = delivery.multiset_digest(originals, "original").unionByName(delivery.multiset_digest(back, "csv"))
+    digests = {(r.side, r.feed): (r.rows, r.digest) for r in checks.collect()}
+    changed = [name for name in FEEDS if digests[("original", name)] != digests[("csv", name)]]
+    if changed:
+        raise RuntimeError(f"CSV round trip changed rows of {changed}")
+    return back["certificate_feed"]

@@ -152,7 +152,8 @@ def _raise_on(checks: list[DataFrame], stage: str) -> None:
         raise LoadError(f"{stage}: constraint violations, nothing published: {detail}")
 
 
-def _parallel(tasks: dict[str, callable]) -> dict[str, object]:
+def run_parallel(tasks: dict[str, callable]) -> dict[str, object]:
+    """Runs independent Spark actions as concurrent jobs (Spark schedules their tasks together)."""
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
         futures = {name: pool.submit(fn) for name, fn in tasks.items()}
         return {name: f.result() for name, f in futures.items()}
@@ -183,7 +184,7 @@ def run_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
         "cda_devedores": lambda: wh.staged_links, "devedores_pf": lambda: wh.staged_individuals,
         "devedores_pj": lambda: wh.staged_companies,
     }
-    written: dict[str, str] = _parallel({
+    written: dict[str, str] = run_parallel({
         name: (lambda n=name: store.write(conform(staged[n](), STAGING[n]), load_id, "staging", n))
         for name in STAGING_ORDER
     })
@@ -195,7 +196,7 @@ def run_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
         "dim_naturezas": lambda: built.dim_debt_types, "dim_situacoes": lambda: built.dim_statuses,
         "dim_devedores": lambda: built.dim_debtors, "fatos_cdas": lambda: built.fact,
     }
-    written.update(_parallel({
+    written.update(run_parallel({
         name: (lambda n=name: store.write(conform(star[n](), WAREHOUSE[n]), load_id, "warehouse", n))
         for name in star
     }))
