@@ -21,6 +21,8 @@ from arrears.schemas import FEEDS, STAGING, WAREHOUSE, WAREHOUSE_ORDER
 from arrears.session import work_dir
 from arrears.sources import delivery
 from arrears.sources.feeds import Feeds
+from arrears.streaming import certificates as streaming_certificates
+from arrears.streaming import links as streaming_links
 
 
 def default_target(spark: SparkSession, feed_dir: str) -> str:
@@ -432,3 +434,59 @@ def csv_feed_roundtrip(spark: SparkSession, feed_dir: str, target: str | None =
     if changed:
         raise RuntimeError(f"CSV round trip changed rows of {changed}")
     return back["certificate_feed"]
+
+
+# ---------------------------------------------------------------- streaming
+def _stream_target(spark: SparkSession, job: str, feed_dir: str, target: str | None) -> str:
+    return target or work_dir(spark, job, feed_dir)
+
+
+def _await(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
+def stream_stage_certificates(spark: SparkSession, feed_dir: str, target: str | None = None,
+                              source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stages certificates from the feed files read as a stream (resumes from its checkpoint).
+
+    ``source`` is the landing folder holding ``certificate_feed*.parquet``;
+    by default the feed folder itself.
+    """
+    root = _stream_target(spark, "stream_stage_certificates", feed_dir, target)
+    crosswalk = from_feeds(spark, feed_dir).crosswalk
+    _await([streaming_certificates.start_staging(spark, source or feed_dir, crosswalk, root, max_files_per_trigger)])
+    return streaming_certificates.staged_certificates(spark, root)
+
+
+def _streamed_warehouse(spark: SparkSession, feed_dir: str, target: str | None, source: str | None,
+                        max_files_per_trigger: int | None, job: str) -> Warehouse:
+    root = _stream_target(spark, job, feed_dir, target)
+    crosswalk = from_feeds(spark, feed_dir).crosswalk
+    _await([streaming_certificates.start_staging(spark, source or feed_dir, crosswalk, root, max_files_per_trigger)])
+    staged = streaming_certificates.staged_certificates(spark, root)
+    return Warehouse(feeds=Feeds(spark, feed_dir), tables={"cda": staged})
+
+
+def stream_balance_by_debt_type(spark: SparkSession, feed_dir: str, target: str | None = None,
+                                source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Balance by debt-type name over the certificates streamed so far."""
+    wh = _streamed_warehouse(spark, feed_dir, target, source, max_files_per_trigger, "stream_balance_by_debt_type")
+    return reports.balance_by_debt_type(wh)
+
+
+def stream_status_activity_by_month(spark: SparkSession, feed_dir: str, target: str | None = None,
+                                    source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Monthly status activity over the certificates streamed so far; late rows are never dropped."""
+    wh = _streamed_warehouse(spark, feed_dir, target, source, max_files_per_trigger,
+                             "stream_status_activity_by_month")
+    return reports.status_activity_by_month(wh)
+
+
+def stream_debtor_bridge(spark: SparkSession, feed_dir: str, target: str | None = None,
+                         source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The bridge pairs given everything streamed so far from links, certificates and debtors."""
+    root = _stream_target(spark, "stream_debtor_bridge", feed_dir, target)
+    crosswalk = from_feeds(spark, feed_dir).crosswalk
+    _await(streaming_links.start_bridge_streams(spark, source or feed_dir, crosswalk, root, max_files_per_trigger))
+    return streaming_links.current_bridge(spark, root)

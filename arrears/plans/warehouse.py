@@ -78,7 +78,9 @@ def bridge_pairs(links: DataFrame, fact: DataFrame, debtors: DataFrame) -> DataF
     """
     pairs = links.select(F.col("numCDA").alias("fk_cda"), F.col("idPessoa").alias("fk_devedor")).distinct()
     with_cert = pairs.join(fact.select(F.col("num_cda").alias("fk_cda")), "fk_cda", "left_semi")
-    return with_cert.join(debtors.select(F.col("id_devedor").alias("fk_devedor")), "fk_devedor", "left_semi")
+    return with_cert.join(
+        debtors.select(F.col("id_devedor").alias("fk_devedor")), "fk_devedor", "left_semi"
+    ).select("fk_cda", "fk_devedor")
 
 
 def build_bridge(links: DataFrame, fact: DataFrame, debtors: DataFrame) -> DataFrame:

@@ -54,3 +54,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint only after counting the rows; larger sides shuffle."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists at ``path`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
