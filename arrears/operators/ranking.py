@@ -51,6 +51,7 @@ def rank_within_groups(
     size_col: str | None = "group_rows",
     partitions: int | None = None,
     single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
+    upper_bound_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``rank_col`` = 1..n within each group in ``order``, and the group size n.
 
@@ -58,7 +59,10 @@ def rank_within_groups(
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     group_cols = [F.col(g) for g in groups]
-    largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    if upper_bound_rows is not None and upper_bound_rows <= single_task_max_rows:
+        largest = upper_bound_rows
+    else:
+        largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
     if largest <= single_task_max_rows:
         w = Window.partitionBy(*group_cols).orderBy(*order_cols)
         ranked = df.withColumn(rank_col, F.row_number().over(w).cast("long"))
@@ -99,10 +103,14 @@ def global_row_number(
     col: str = "row_no",
     partitions: int | None = None,
     single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
+    upper_bound_rows: int | None = None,
 ) -> DataFrame:
-    """Numbers all rows 1..N without gaps in ``order``."""
+    """Numbers all rows 1..N without gaps in ``order``.
+
+    ``upper_bound_rows`` (a known bound on the row count) skips the size check.
+    """
     return rank_within_groups(df, [], order, rank_col=col, size_col=None, partitions=partitions,
-                              single_task_max_rows=single_task_max_rows)
+                              single_task_max_rows=single_task_max_rows, upper_bound_rows=upper_bound_rows)
 
 
 def equal_count_bucket(rank: Column, n: Column, buckets: int = 100) -> Column:

@@ -57,7 +57,9 @@ def build_fact(certificates: DataFrame, scores: DataFrame) -> DataFrame:
     already hash-partitioned on it and the left join adds no shuffle.
     """
     kept = certificates.where(F.col("ValSaldo") >= F.lit(0))
-    joined = kept.join(scores, "numCDA", "left")
+    # Sort-merge on the shared hash partitioning: no exchange on either side,
+    # whatever the size of the score table.
+    joined = kept.join(scores.hint("merge"), "numCDA", "left")
     return joined.select(
         F.col("numCDA").alias("num_cda"),
         F.col("anoInscricao").alias("ano_inscricao"),
@@ -83,10 +85,16 @@ def bridge_pairs(links: DataFrame, fact: DataFrame, debtors: DataFrame) -> DataF
     ).select("fk_cda", "fk_devedor")
 
 
-def build_bridge(links: DataFrame, fact: DataFrame, debtors: DataFrame) -> DataFrame:
-    """The bridge with ``id_juncao`` numbering pairs 1..N in (fk_cda, fk_devedor) order."""
+def build_bridge(links: DataFrame, fact: DataFrame, debtors: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """The bridge with ``id_juncao`` numbering pairs 1..N in (fk_cda, fk_devedor) order.
+
+    ``bound`` is a plain scan of the link table: the pairs are at most its rows,
+    which decides between a single-task and a range-partitioned numbering
+    without running the pair computation twice.
+    """
     pairs = bridge_pairs(links, fact, debtors)
-    numbered = global_row_number(pairs, ["fk_cda", "fk_devedor"], col="id_juncao")
+    numbered = global_row_number(pairs, ["fk_cda", "fk_devedor"], col="id_juncao",
+                                 upper_bound_rows=bound.count() if bound is not None else None)
     return numbered.select(F.col("id_juncao").cast("long"), "fk_cda", "fk_devedor")
 
 
@@ -191,9 +199,29 @@ class Warehouse:
     @property
     def bridge(self) -> DataFrame:
         return self._table(
-            "jun_cdas_devedores", lambda: build_bridge(self.staged_links, self.fact, self.dim_debtors)
+            "jun_cdas_devedores",
+            lambda: build_bridge(self.staged_links, self.fact, self.dim_debtors, bound=self._source("links")),
         )
 
+    _SOURCES = {
+        "debt_types": ("dim_naturezas", "naturezas_divida", "debt_type_feed"),
+        "statuses": ("dim_situacoes", "situacoes_cda", "status_feed"),
+        "links": ("cda_devedores", None, "debtor_link_feed"),
+    }
+
+    def _source(self, kind: str) -> DataFrame | None:
+        """The stored table or raw feed a dimension is derived from (a plain scan), if any."""
+        stored, staged, feed = self._SOURCES[kind]
+        for name in (stored, staged):
+            if name and name in self._loaders:
+                return self._table(name, lambda: None)
+        if self.feeds is not None and self.feeds.feed_dir:
+            return self.feeds[feed]
+        for name in (stored, staged):
+            if name and name in self._tables:
+                return self._tables[name]
+        return None
+
     # ------------------------------------------------------------ classified dimensions
     @property
     def debt_types(self) -> DataFrame:
@@ -211,7 +239,7 @@ class Warehouse:
             labels = keep_first(classified, ["name_key"], ["id_natureza"]).select(
                 "name_key", F.col("descricao_natureza").alias("group_name")
             )
-            return broadcast_if_small(classified.join(labels, "name_key", "inner"))
+            return broadcast_if_small(classified.join(labels, "name_key", "inner"), bound=self._source("debt_types"))
         return self._table("_debt_types", build)
 
     @property
@@ -219,7 +247,7 @@ class Warehouse:
         """Status dimension with its status group, broadcast after a row-count check."""
         def build():
             dim = self.dim_statuses.withColumn("status_group", status_group("descricao_situacao"))
-            return broadcast_if_small(dim)
+            return broadcast_if_small(dim, bound=self._source("statuses"))
         return self._table("_statuses", build)
 
     def fact_with_types(self) -> DataFrame:

@@ -51,9 +51,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only after counting the rows; larger sides shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
+    """Broadcast hint only after checking the row count; larger sides shuffle.
+
+    ``bound`` is an optional plain table scan with at least as many rows as
+    ``df`` (the table it is derived from); counting a Parquet scan reads only
+    file footers, which is cheaper than running ``df`` twice.
+    """
+    rows = (bound if bound is not None else df).count()
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
