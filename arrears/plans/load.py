@@ -42,6 +42,15 @@ COMMIT_SCHEMA = T.StructType([
 ])
 # Independent table writes are submitted as concurrent Spark jobs.
 WRITE_THREADS = 4
+# File layout of the large tables: (partition columns, sort columns).  The fact
+# is partitioned by registration year (year filters prune folders) and sorted
+# by number inside each year (number lookups skip row groups by their min/max
+# statistics); the range shuffle keeps files balanced even for a hot year.
+LAYOUT: dict[str, tuple[list[str], list[str]]] = {
+    "fatos_cdas": (["ano_inscricao"], ["num_cda"]),
+    "jun_cdas_devedores": ([], ["fk_cda", "fk_devedor"]),
+    "dim_devedores": ([], ["id_devedor"]),
+}
 
 
 class LoadError(RuntimeError):
@@ -69,10 +78,24 @@ class TableStore:
         return f"{self.target}/loads/{load_id}/{layer}/{name}"
 
     def write(self, df: DataFrame, load_id: str, layer: str, name: str) -> str:
+        """Writes one table; large tables get the file layout of ``LAYOUT``."""
         path = self.load_path(load_id, layer, name)
-        df.write.mode("errorifexists").parquet(path)
+        partition_by, sort_by = LAYOUT.get(name, ([], []))
+        if sort_by:
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+            df = df.repartitionByRange(n, *partition_by, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
+    def read(self, path: str, name: str) -> DataFrame:
+        """Reads a stored table back with its declared column order and types."""
+        df = self.spark.read.parquet(path)
+        schema = STAGING.get(name) or WAREHOUSE.get(name)
+        return conform(df, schema) if schema is not None else df
+
     def commit(self, load_id: str, rows: list[tuple[str, str, str, int]], fingerprint: str = "") -> None:
         """Writes the commit record of a load; this is the completion marker."""
         records = [(load_id, name, layer, path, int(count), i + 1, fingerprint)
@@ -105,7 +128,7 @@ class TableStore:
 
     def loaders(self, commit: list) -> dict:
         """Openers of the committed tables, read only when used."""
-        return {r.table_name: (lambda p=r.path: self.spark.read.parquet(p)) for r in commit}
+        return {r.table_name: (lambda p=r.path, n=r.table_name: self.read(p, n)) for r in commit}
 
 
 def _violations(checks: list[DataFrame]) -> DataFrame:
@@ -188,7 +211,7 @@ def run_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
         name: (lambda n=name: store.write(conform(staged[n](), STAGING[n]), load_id, "staging", n))
         for name in STAGING_ORDER
     })
-    stored = {name: spark.read.parquet(written[name]) for name in STAGING_ORDER}
+    stored = {name: store.read(written[name], name) for name in STAGING_ORDER}
     _raise_on(staging_checks(stored), "staging")
 
     built = Warehouse.from_tables(stored)
@@ -200,14 +223,14 @@ def run_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
         name: (lambda n=name: store.write(conform(star[n](), WAREHOUSE[n]), load_id, "warehouse", n))
         for name in star
     }))
-    fact = spark.read.parquet(written["fatos_cdas"])
-    debtors = spark.read.parquet(written["dim_devedores"])
+    fact = store.read(written["fatos_cdas"], "fatos_cdas")
+    debtors = store.read(written["dim_devedores"], "dim_devedores")
     bridge = Warehouse.from_tables({"fatos_cdas": fact, "dim_devedores": debtors,
                                     "cda_devedores": stored["cda_devedores"]}).bridge
     written["jun_cdas_devedores"] = store.write(
         conform(bridge, WAREHOUSE["jun_cdas_devedores"]), load_id, "warehouse", "jun_cdas_devedores"
     )
-    published = {name: spark.read.parquet(written[name]) for name in WAREHOUSE_ORDER}
+    published = {name: store.read(written[name], name) for name in WAREHOUSE_ORDER}
     _raise_on(warehouse_checks(published), "warehouse")
 
     counts = table_counts({**stored, **published})

@@ -78,7 +78,7 @@ def write_state(spark: SparkSession, target: str, state: FactState) -> FactState
         "probabilidades": store.write(conform(state.scores, STAGING["probabilidades"]), version, "merge",
                                       "probabilidades"),
     }
-    stored = {name: spark.read.parquet(path) for name, path in paths.items()}
+    stored = {name: store.read(path, name) for name, path in paths.items()}
     store.commit(version, [(name, "merge", paths[name], stored[name].count()) for name in paths])
     return FactState(stored["fatos_cdas"], stored["seen_numbers"], stored["probabilidades"])
 
@@ -87,5 +87,6 @@ def read_state(spark: SparkSession, target: str) -> FactState | None:
     commit = TableStore(spark, target).latest_commit()
     if commit is None:
         return None
-    tables = {r.table_name: spark.read.parquet(r.path) for r in commit}
+    store = TableStore(spark, target)
+    tables = {r.table_name: store.read(r.path, r.table_name) for r in commit}
     return FactState(tables["fatos_cdas"], tables["seen_numbers"], tables["probabilidades"])

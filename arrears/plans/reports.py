@@ -19,6 +19,7 @@ from arrears.functions.text import like_contains
 from arrears.operators.ranking import equal_count_bucket, rank_within_groups
 from arrears.plans.warehouse import Warehouse
 from arrears.schemas import MONEY_SUM, TAX_FAMILIES
+from arrears.session import broadcast_if_small
 
 # Points of the cumulative balance curve: 1, 5, 10, ..., 100.
 CURVE_POINTS = [1] + list(range(5, 101, 5))
@@ -159,10 +160,12 @@ def debtor_certificate_list(wh: Warehouse, id_devedor: int | DataFrame) -> DataF
     pairs = wh.bridge_pairs
     if isinstance(id_devedor, DataFrame):
         ids = id_devedor.select(F.col(id_devedor.columns[0]).alias("fk_devedor"))
+        # At most one id: broadcast by construction.
         pairs = pairs.join(F.broadcast(ids.limit(1)), "fk_devedor", "left_semi")
     else:
         pairs = pairs.where(F.col("fk_devedor") == F.lit(id_devedor))
-    certs = pairs.select(F.col("fk_cda").alias("num_cda"))
+    # A large debtor can hold many certificates: broadcast only after a count.
+    certs = broadcast_if_small(pairs.select(F.col("fk_cda").alias("num_cda")))
     rows = wh.fact_with_types_and_statuses().join(certs, "num_cda", "inner")
     return rows.select(
         "num_cda", "ano_inscricao", "valor_saldo", "prob_recuperacao",
@@ -179,8 +182,14 @@ def certificate_detail(wh: Warehouse, num_cda: int | DataFrame) -> DataFrame:
         fact = fact.join(F.broadcast(wanted), "num_cda", "left_semi")
     else:
         fact = fact.where(F.col("num_cda") == F.lit(num_cda))
-    debtors = wh.bridge_pairs.join(
-        wh.dim_debtors.withColumnRenamed("id_devedor", "fk_devedor"), "fk_devedor", "inner"
+    pairs = wh.bridge_pairs
+    if isinstance(num_cda, DataFrame):
+        pairs = pairs.join(F.broadcast(wanted.withColumnRenamed("num_cda", "fk_cda")), "fk_cda", "left_semi")
+    else:
+        pairs = pairs.where(F.col("fk_cda") == F.lit(num_cda))
+    # The links of one certificate are few; the count check guards the broadcast.
+    debtors = wh.dim_debtors.withColumnRenamed("id_devedor", "fk_devedor").join(
+        broadcast_if_small(pairs), "fk_devedor", "inner"
     ).select(F.col("fk_cda").alias("num_cda"), F.col("fk_devedor").alias("id_devedor"), "nome",
              "tipo_pessoa", "cpf_cnpj")
     rows = fact.join(debtors, "num_cda", "left")
