@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -41,15 +42,15 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("feed_fingerprint", T.StringType()),
 ])
 # Independent table writes are submitted as concurrent Spark jobs.
-WRITE_THREADS = 4
+WRITE_THREADS = 8
 # File layout of the large tables: (partition columns, sort columns).  The fact
 # is partitioned by registration year (year filters prune folders) and sorted
 # by number inside each year (number lookups skip row groups by their min/max
 # statistics); the range shuffle keeps files balanced even for a hot year.
+# The bridge needs no layout of its own: its numbering already leaves it
+# range-partitioned and sorted by (fk_cda, fk_devedor).
 LAYOUT: dict[str, tuple[list[str], list[str]]] = {
     "fatos_cdas": (["ano_inscricao"], ["num_cda"]),
-    "jun_cdas_devedores": ([], ["fk_cda", "fk_devedor"]),
-    "dim_devedores": ([], ["id_devedor"]),
 }
 
 
@@ -138,40 +139,49 @@ def _violations(checks: list[DataFrame]) -> DataFrame:
     return out
 
 
-def staging_checks(t: dict[str, DataFrame]) -> list[DataFrame]:
-    checks = []
-    for name in STAGING_ORDER:
-        df = t[name]
-        if name in PRIMARY_KEYS:
-            checks.append(check_unique(df, PRIMARY_KEYS[name], name))
-        checks.append(check_not_null(df, REQUIRED[name], name))
-        if name in WIDTHS:
-            checks.append(check_width(df, WIDTHS[name], name))
-    return checks
-
-
-def warehouse_checks(t: dict[str, DataFrame]) -> list[DataFrame]:
-    checks = []
-    for name in WAREHOUSE_ORDER:
-        df = t[name]
-        checks.append(check_unique(df, PRIMARY_KEYS[name], name))
-        checks.append(check_not_null(df, REQUIRED[name], name))
-        if name in WIDTHS:
-            checks.append(check_width(df, WIDTHS[name], name))
-    checks.append(check_unique(t["dim_devedores"], ["cpf_cnpj"], "dim_devedores"))
-    fact = t["fatos_cdas"]
-    checks.append(check_foreign_key(fact, "fk_natureza", t["dim_naturezas"], "id_natureza", "fatos_cdas"))
-    checks.append(check_foreign_key(fact, "fk_situacao", t["dim_situacoes"], "id_situacao", "fatos_cdas"))
-    bridge = t["jun_cdas_devedores"]
-    checks.append(check_foreign_key(bridge, "fk_cda", fact, "num_cda", "jun_cdas_devedores"))
-    checks.append(check_foreign_key(bridge, "fk_devedor", t["dim_devedores"], "id_devedor", "jun_cdas_devedores"))
-    return checks
-
-
-def _raise_on(checks: list[DataFrame], stage: str) -> None:
-    found = _violations(checks).limit(20).collect()
+def _table_checks(name: str, df: DataFrame) -> list[DataFrame]:
+    found = [check_not_null(df, REQUIRED[name], name)]
+    if name in PRIMARY_KEYS:
+        found.append(check_unique(df, PRIMARY_KEYS[name], name))
+    if name in WIDTHS:
+        found.append(check_width(df, WIDTHS[name], name))
+    return found
+
+
+def staging_checks(t: dict[str, DataFrame]) -> dict[str, Callable[[], list[DataFrame]]]:
+    """Per staging table, a builder of its checks (keys, required columns, widths)."""
+    return {name: (lambda n=name: _table_checks(n, t[n])) for name in STAGING_ORDER}
+
+
+def warehouse_checks(t: dict[str, DataFrame]) -> dict[str, Callable[[], list[DataFrame]]]:
+    """Per warehouse table, a builder of its checks, references and the unique tax id included."""
+    fact, bridge, debtors = t["fatos_cdas"], t["jun_cdas_devedores"], t["dim_devedores"]
+    extra = {
+        "dim_devedores": lambda: [check_unique(debtors, ["cpf_cnpj"], "dim_devedores")],
+        "fatos_cdas": lambda: [
+            check_foreign_key(fact, "fk_natureza", t["dim_naturezas"], "id_natureza", "fatos_cdas"),
+            check_foreign_key(fact, "fk_situacao", t["dim_situacoes"], "id_situacao", "fatos_cdas"),
+        ],
+        "jun_cdas_devedores": lambda: [
+            check_foreign_key(bridge, "fk_cda", fact, "num_cda", "jun_cdas_devedores"),
+            check_foreign_key(bridge, "fk_devedor", debtors, "id_devedor", "jun_cdas_devedores"),
+        ],
+    }
+    return {
+        name: (lambda n=name: _table_checks(n, t[n]) + (extra[n]() if n in extra else []))
+        for name in WAREHOUSE_ORDER
+    }
+
+
+def _raise_on(checks: dict[str, Callable[[], list[DataFrame]]], stage: str) -> None:
+    """Builds and runs the checks of every table as concurrent jobs; raises on any violation."""
+    def first_violations(build):
+        return _violations(build()).limit(20).collect()
+
+    results = run_parallel({name: (lambda b=build: first_violations(b)) for name, build in checks.items()})
+    found = [r for rows in results.values() for r in rows]
     if found:
-        detail = "; ".join(f"{r.table_name} {r.rule} {r.value} x{r.rows}" for r in found)
+        detail = "; ".join(f"{r.table_name} {r.rule} {r.value} x{r.rows}" for r in found[:20])
         raise LoadError(f"{stage}: constraint violations, nothing published: {detail}")
 
 
