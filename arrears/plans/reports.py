@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import datetime
 import re
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.functions.text import like_contains
+from arrears.functions import predicates as P
+from arrears.operators.ordering import by_label, paginate
 from arrears.operators.ranking import equal_count_bucket, rank_within_groups
+from arrears.operators.shaping import conditional_share, fill_missing, percent, pivot_wide, running_sum
 from arrears.plans.warehouse import Warehouse
 from arrears.schemas import MONEY_SUM, TAX_FAMILIES
 from arrears.session import broadcast_if_small
@@ -31,12 +34,6 @@ def _money_sum(c: str = "valor_saldo") -> Column:
     return F.sum(F.col(c)).cast(MONEY_SUM)
 
 
-def _percent(part: Column, whole: Column, scale: int = 5) -> Column:
-    """100 * part / whole in decimal arithmetic, rounded half up, as double."""
-    ratio = part.cast("decimal(25,2)") * F.lit(100) / whole.cast("decimal(25,2)")
-    return F.round(ratio, scale).cast("double")
-
-
 # ---------------------------------------------------------------- classifications
 def tax_family_of_debt_types(wh: Warehouse) -> DataFrame:
     return wh.debt_types.select("id_natureza", "descricao_natureza", "family")
@@ -88,38 +85,33 @@ def search_certificates(
         raise SearchArgumentError("skip + limit must fit in a 32-bit integer")
     year = as_of_year if as_of_year is not None else datetime.date.today().year
 
-    fact = wh.fact
-    preds: list[Column] = []
-    if numCDA:
-        if re.fullmatch(r"-?(0|[1-9][0-9]*)", numCDA) and -(2**63) <= int(numCDA) < 2**63:
-            preds.append(F.col("num_cda") == F.lit(int(numCDA)))
-        else:
-            preds.append(F.lit(False))
-    if minSaldo is not None:
-        preds.append(F.col("valor_saldo") >= F.lit(minSaldo).cast("decimal(38,10)"))
-    if maxSaldo is not None:
-        preds.append(F.col("valor_saldo") <= F.lit(maxSaldo).cast("decimal(38,10)"))
-    if minAno is not None:
-        preds.append(F.col("ano_inscricao") >= F.lit(minAno))
-    if maxAno is not None:
-        preds.append(F.col("ano_inscricao") <= F.lit(maxAno))
-    if agrupamento_situacao is not None:
-        preds.append(F.col("fk_situacao") == F.lit(agrupamento_situacao))
-    for p in preds:
-        fact = fact.where(p)
-
+    if numCDA and not (re.fullmatch(r"-?(0|[1-9][0-9]*)", numCDA) and -(2**63) <= int(numCDA) < 2**63):
+        number_filter = F.lit(False)  # text that is no certificate number matches nothing
+    else:
+        number_filter = P.equals("num_cda", int(numCDA) if numCDA else None)
+    fact = wh.fact.where(P.all_of([
+        number_filter,
+        P.in_range("valor_saldo", _money(minSaldo), _money(maxSaldo), "balance"),
+        P.in_range("ano_inscricao", minAno, maxAno, "year"),
+        P.equals("fk_situacao", agrupamento_situacao),
+    ]))
     types = wh.debt_types
     if natureza:
-        types = types.where(like_contains("descricao_natureza", natureza))
+        types = types.where(P.contains_folded("descricao_natureza", natureza))
     types = types.select(F.col("id_natureza").alias("fk_natureza"), "descricao_natureza")
     rows = fact.join(types, "fk_natureza", "inner")
 
     key = F.col("ano_inscricao") if sort_by == "ano" else F.col("valor_saldo")
     key = key.asc() if sort_order == "asc" else key.desc()
-    page = rows.orderBy(key, F.col("num_cda").asc()).offset(skip).limit(limit)
+    page = paginate(rows.orderBy(key, F.col("num_cda").asc()), skip, limit)
     return _search_output(page, year)
 
 
+def _money(value):
+    """A numeric bound as an exact decimal literal (0 is a real bound)."""
+    return None if value is None else Decimal(str(value))
+
+
 def search_rows(wh: Warehouse, as_of_year: int | None = None) -> DataFrame:
     """Every fact row in the search's output shape, unsorted and unpaged."""
     year = as_of_year if as_of_year is not None else datetime.date.today().year
@@ -207,7 +199,7 @@ def debt_type_name_search(wh: Warehouse, text: str) -> DataFrame:
     counts = wh.fact.groupBy(F.col("fk_natureza").alias("id_natureza")).agg(
         F.count(F.lit(1)).alias("certificates")
     )
-    types = wh.debt_types.where(like_contains("descricao_natureza", text))
+    types = wh.debt_types.where(P.contains_folded("descricao_natureza", text))
     out = types.join(counts, "id_natureza", "left")
     return out.select(
         "id_natureza", "descricao_natureza", F.coalesce("certificates", F.lit(0)).cast("long").alias("certificates")
@@ -221,25 +213,24 @@ def _by_name(wh: Warehouse, *aggs: Column) -> DataFrame:
 
 def count_by_debt_type(wh: Warehouse) -> DataFrame:
     out = _by_name(wh, F.count(F.lit(1)).alias("Quantidade"))
-    return out.select(F.col("group_name").alias("name"), "Quantidade")
+    return out.select(F.col("group_name").alias("name"), "Quantidade").orderBy(by_label("name"))
 
 
 def balance_by_debt_type(wh: Warehouse) -> DataFrame:
     out = _by_name(wh, _money_sum().alias("saldo"))
-    return out.select(F.col("group_name").alias("name"), F.col("saldo").cast("double").alias("Saldo"))
+    return out.select(
+        F.col("group_name").alias("name"), F.col("saldo").cast("double").alias("Saldo")
+    ).orderBy(by_label("name"))
 
 
 def status_distribution(wh: Warehouse) -> DataFrame:
-    """Share of each debt-type name's certificates in each status group."""
+    """Share of each debt-type name's certificates in each status group, ordered by name."""
     rows = wh.fact_with_types_and_statuses()
-    aggs = [F.count(F.lit(1)).alias("_n")] + [
-        F.count_if(F.col("status_group") == F.lit(group)).alias(col) for group, col in GROUP_COLUMNS.items()
-    ]
-    out = rows.groupBy("name_key", "group_name").agg(*aggs)
-    return out.select(
-        F.col("group_name").alias("name"),
-        *[_percent(F.col(col), F.col("_n")).alias(col) for col in GROUP_COLUMNS.values()],
+    shares = conditional_share(
+        rows, ["name_key", "group_name"],
+        {col: F.col("status_group") == F.lit(group) for group, col in GROUP_COLUMNS.items()},
     )
+    return shares.select(F.col("group_name").alias("name"), *GROUP_COLUMNS.values()).orderBy(by_label("name"))
 
 
 def status_balance_distribution(wh: Warehouse) -> DataFrame:
@@ -254,7 +245,7 @@ def status_balance_distribution(wh: Warehouse) -> DataFrame:
     return out.select(
         F.col("group_name").alias("name"),
         *[
-            F.when(F.col("_s") != F.lit(0), _percent(F.col(col), F.col("_s"))).alias(col)
+            F.when(F.col("_s") != F.lit(0), percent(F.col(col), F.col("_s"))).alias(col)
             for col in GROUP_COLUMNS.values()
         ],
     )
@@ -288,7 +279,7 @@ def expected_recovery_by_debt_type(wh: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------- summaries by year / family
 def registrations_by_year(wh: Warehouse) -> DataFrame:
     out = wh.fact.groupBy("ano_inscricao").agg(F.count(F.lit(1)).alias("Quantidade"))
-    return out.select(F.col("ano_inscricao").alias("ano"), "Quantidade")
+    return out.select(F.col("ano_inscricao").alias("ano"), "Quantidade").orderBy("ano")
 
 
 def score_coverage_by_year(wh: Warehouse) -> DataFrame:
@@ -304,8 +295,7 @@ def score_coverage_by_year(wh: Warehouse) -> DataFrame:
 def running_balance_by_year(wh: Warehouse) -> DataFrame:
     """Balance per year and its running total (the window runs over one row per year)."""
     per_year = wh.fact.groupBy(F.col("ano_inscricao").alias("ano")).agg(_money_sum().alias("saldo"))
-    w = Window.orderBy("ano").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_year.select("ano", "saldo", F.sum("saldo").over(w).cast(MONEY_SUM).alias("running_saldo"))
+    return per_year.select("ano", "saldo", running_sum("saldo", [], ["ano"]).cast(MONEY_SUM).alias("running_saldo"))
 
 
 def family_summary(wh: Warehouse) -> DataFrame:
@@ -448,10 +438,9 @@ def lorenz_points(bucket_sums: DataFrame, points: list[int] = CURVE_POINTS) -> D
 
     ``bucket_sums`` has family, bucket, s (decimal sum); at most 100 rows per family.
     """
-    w = Window.partitionBy("family").orderBy("bucket")
     running = bucket_sums.select(
         "family", "bucket",
-        F.sum("s").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
+        running_sum("s", ["family"], ["bucket"]).alias("cum"),
         F.sum("s").over(Window.partitionBy("family")).alias("total"),
     )
     shares = running.where(F.col("total") > F.lit(0)).where(F.col("bucket").isin(points)).select(
@@ -459,10 +448,8 @@ def lorenz_points(bucket_sums: DataFrame, points: list[int] = CURVE_POINTS) -> D
         "family",
         (F.col("cum").cast("double") * F.lit(100.0) / F.col("total").cast("double")).alias("share"),
     )
-    pivoted = shares.groupBy("Percentual").pivot("family", TAX_FAMILIES).agg(F.first("share"))
-    return pivoted.select(
-        "Percentual", *[F.coalesce(F.col(f), F.lit(0.0)).alias(f) for f in TAX_FAMILIES]
-    )
+    wide = fill_missing(pivot_wide(shares, "Percentual", "family", "share", TAX_FAMILIES), TAX_FAMILIES, 0.0)
+    return wide.select("Percentual", *TAX_FAMILIES).orderBy("Percentual")
 
 
 def cumulative_balance_curve(wh: Warehouse) -> DataFrame:

@@ -1,0 +1,29 @@
+"""SQL access to the warehouse with named bind parameters.
+
+The star-schema tables are registered as temporary views under their table
+names, and the query runs through ``spark.sql`` with ``args``: values are bound
+by the parser (never spliced into the text), and Catalyst plans the query like
+any DataFrame code, pushdown and pruning included.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from arrears.plans.warehouse import Warehouse
+
+
+def register_views(wh: Warehouse) -> list[str]:
+    tables = {
+        "dim_naturezas": wh.dim_debt_types, "dim_situacoes": wh.dim_statuses, "dim_devedores": wh.dim_debtors,
+        "fatos_cdas": wh.fact, "jun_cdas_devedores": wh.bridge_pairs,
+    }
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return list(tables)
+
+
+def parameterized_sql(spark: SparkSession, wh: Warehouse, sql: str, params: dict | None = None) -> DataFrame:
+    """Runs ``sql`` over the warehouse views with named parameters (``:name``)."""
+    register_views(wh)
+    return spark.sql(sql, args=params or {})
