@@ -22,6 +22,7 @@ from arrears.session import work_dir
 from arrears.sources import delivery
 from arrears.sources.feeds import Feeds
 from arrears.streaming import certificates as streaming_certificates
+from arrears.streaming import deltas as streaming_deltas
 from arrears.streaming import links as streaming_links
 
 
@@ -459,28 +460,35 @@ def stream_stage_certificates(spark: SparkSession, feed_dir: str, target: str |
     return streaming_certificates.staged_certificates(spark, root)
 
 
-def _streamed_warehouse(spark: SparkSession, feed_dir: str, target: str | None, source: str | None,
-                        max_files_per_trigger: int | None, job: str) -> Warehouse:
+def _streamed_aggregate(spark: SparkSession, feed_dir: str, target: str | None, source: str | None,
+                        max_files_per_trigger: int | None, job: str) -> tuple[Warehouse, DataFrame]:
     root = _stream_target(spark, job, feed_dir, target)
-    crosswalk = from_feeds(spark, feed_dir).crosswalk
-    _await([streaming_certificates.start_staging(spark, source or feed_dir, crosswalk, root, max_files_per_trigger)])
-    staged = streaming_certificates.staged_certificates(spark, root)
-    return Warehouse(feeds=Feeds(spark, feed_dir), tables={"cda": staged})
+    wh = from_feeds(spark, feed_dir)
+    _await([streaming_deltas.start_aggregate(spark, source or feed_dir, wh.crosswalk, root, max_files_per_trigger)])
+    return wh, streaming_deltas.aggregate_as_fact(streaming_deltas.current_aggregate(spark, f"{root}/aggregate"))
 
 
 def stream_balance_by_debt_type(spark: SparkSession, feed_dir: str, target: str | None = None,
                                 source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Balance by debt-type name over the certificates streamed so far."""
-    wh = _streamed_warehouse(spark, feed_dir, target, source, max_files_per_trigger, "stream_balance_by_debt_type")
-    return reports.balance_by_debt_type(wh)
+    """Balance by debt-type name, maintained incrementally (with retractions) as certificates stream in."""
+    wh, cells = _streamed_aggregate(spark, feed_dir, target, source, max_files_per_trigger,
+                                    "stream_balance_by_debt_type")
+    types = wh.debt_types.select(F.col("id_natureza").alias("fk_natureza"), "name_key", "group_name")
+    out = cells.join(types, "fk_natureza", "inner").groupBy("name_key", "group_name").agg(
+        F.sum("valor_saldo").alias("saldo"))
+    return out.select(F.col("group_name").alias("name"), F.col("saldo").cast("double").alias("Saldo"))
 
 
 def stream_status_activity_by_month(spark: SparkSession, feed_dir: str, target: str | None = None,
                                     source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Monthly status activity over the certificates streamed so far; late rows are never dropped."""
-    wh = _streamed_warehouse(spark, feed_dir, target, source, max_files_per_trigger,
-                             "stream_status_activity_by_month")
-    return reports.status_activity_by_month(wh)
+    """Monthly status activity, maintained incrementally; late rows are never dropped."""
+    wh, cells = _streamed_aggregate(spark, feed_dir, target, source, max_files_per_trigger,
+                                    "stream_status_activity_by_month")
+    statuses = wh.statuses.select(F.col("id_situacao").alias("fk_situacao"), "status_group")
+    out = cells.join(statuses, "fk_situacao", "inner").groupBy(
+        F.col("data_situacao").cast("date").alias("month"), "status_group"
+    ).agg(F.sum("certificates").alias("certificates"), F.sum("valor_saldo").cast("decimal(25,2)").alias("saldo"))
+    return out.select("month", "status_group", "certificates", "saldo")
 
 
 def stream_debtor_bridge(spark: SparkSession, feed_dir: str, target: str | None = None,

@@ -37,12 +37,19 @@ def test_staging_stream_survives_restart_and_redelivery(spark, scratch_dir, sf):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
 
 
-def test_balance_and_activity_streams_match_batch(spark, scratch_dir):
-    feed_dir = data_dir("sf0.001")
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_balance_and_activity_streams_match_batch(spark, scratch_dir, sf):
+    feed_dir = data_dir(sf)
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
-    _land(feed_dir, landing, "certificate_feed", 3, [2, 0, 1])
     t1, t2 = os.path.join(scratch_dir, "b"), os.path.join(scratch_dir, "m")
+    _land(feed_dir, landing, "certificate_feed", 4, [0, 2])
+    jobs.stream_balance_by_debt_type(spark, feed_dir, target=t1, source=landing, max_files_per_trigger=1)
+    jobs.stream_status_activity_by_month(spark, feed_dir, target=t2, source=landing, max_files_per_trigger=1)
+    # After the stop: the smallest lines arrive late, and one part comes twice.
+    _land(feed_dir, landing, "certificate_feed", 4, [3, 1])
+    os.link(os.path.join(landing, "certificate_feed_part00.parquet"),
+            os.path.join(landing, "certificate_feed_part00_again.parquet"))
     bal = jobs.stream_balance_by_debt_type(spark, feed_dir, target=t1, source=landing, max_files_per_trigger=1)
     act = jobs.stream_status_activity_by_month(spark, feed_dir, target=t2, source=landing, max_files_per_trigger=1)
     assert_same_rows([tuple(r) for r in bal.collect()],
