@@ -68,6 +68,14 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def append_rows(df: DataFrame, path: str, schema: T.StructType) -> None:
+    """Appends rows to a stored Parquet table, matching columns by name and declared type.
+
+    Existing files are left untouched; the new rows land in new files.
+    """
+    conform(df, schema).write.mode("append").parquet(path)
+
+
 @dataclass
 class TableStore:
     """Versioned Parquet tables under one target folder."""

@@ -58,3 +58,33 @@ def test_parameterized_sql(spark):
     out = parameterized_sql(spark, wh, "SELECT num_cda FROM fatos_cdas WHERE ano_inscricao >= :y ORDER BY num_cda LIMIT :n",
                             {"y": 2020, "n": 1}).collect()
     assert [r.num_cda for r in out] == [2]
+
+
+def test_union_with_precedence_and_append(spark, scratch_dir):
+    from arrears.operators.dedup import union_with_precedence
+    from arrears.plans.load import append_rows
+    from arrears.schemas import WAREHOUSE
+
+    # Made-up debtors: the earlier frame wins a shared id.
+    pf = spark.createDataFrame([(7, "Ana", None, "PF")], "id_devedor long, nome string, cpf_cnpj string, tipo_pessoa string")
+    pj = spark.createDataFrame([(7, "Acme", None, "PJ"), (8, "Beta", "1", "PJ")], pf.schema)
+    dim = union_with_precedence([pf, pj], ["id_devedor"])
+    assert sorted((r.id_devedor, r.tipo_pessoa) for r in dim.collect()) == [(7, "PF"), (8, "PJ")]
+    path = scratch_dir + "/dim"
+    append_rows(dim, path, WAREHOUSE["dim_devedores"])
+    append_rows(dim.select("tipo_pessoa", "nome", "id_devedor", "cpf_cnpj"), path, WAREHOUSE["dim_devedores"])
+    assert spark.read.parquet(path).count() == 4
+
+
+def test_quality_checks_report_violations(spark):
+    from arrears.operators.quality import check_foreign_key, check_not_null, check_unique, check_width
+
+    # Made-up rows with a repeated key, a NULL, a long text and an orphan.
+    df = spark.createDataFrame([(1, "a", 10), (1, "bb", None), (2, None, 99)], "k int, t string, fk int")
+    parent = spark.createDataFrame([(10,)], "id int")
+    assert [(r.value, r.rows) for r in check_unique(df, ["k"]).collect()] == [("1", 2)]
+    assert sorted((r.rule, r.rows) for r in check_not_null(df, ["t", "fk", "k"]).collect()) == [
+        ("not_null:fk", 1), ("not_null:t", 1)]
+    assert [(r.value, r.rows) for r in check_width(df, {"t": 1}).collect()] == [("bb", 1)]
+    orphans = [(r.value, r.rows) for r in check_foreign_key(df, "fk", parent, "id").collect()]
+    assert sorted(orphans, key=str) == [("99", 1), (None, 1)]
