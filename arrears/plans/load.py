@@ -54,6 +54,10 @@ LAYOUT: dict[str, tuple[list[str], list[str]]] = {
 }
 
 
+# Commit records already read, keyed by target, feed fingerprint and the commit folder names.
+_COMMIT_CACHE: dict[tuple, list | None] = {}
+
+
 class LoadError(RuntimeError):
     """The load found constraint violations and published nothing."""
 
@@ -119,13 +123,28 @@ class TableStore:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(path))
 
+    def _commit_names(self) -> tuple[str, ...]:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.target}/_commits")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return tuple(sorted(st.getPath().getName() for st in fs.listStatus(path)))
+
     def latest_commit(self, fingerprint: str | None = None) -> list | None:
         """Rows of the newest commit record (optionally for given feeds), or None.
 
-        Commit records hold a dozen rows per load, so they are read eagerly.
+        Commit records hold a dozen rows per load, so they are read eagerly, and
+        remembered until the set of commit folders changes.
         """
         if not self._commit_root_exists():
             return None
+        key = (self.target, fingerprint, self._commit_names())
+        if key in _COMMIT_CACHE:
+            return _COMMIT_CACHE[key]
+        found = self._read_latest_commit(fingerprint)
+        _COMMIT_CACHE[key] = found
+        return found
+
+    def _read_latest_commit(self, fingerprint: str | None) -> list | None:
         commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.target}/_commits/*")
         if fingerprint is not None:
             commits = commits.where(F.col("feed_fingerprint") == F.lit(fingerprint))

@@ -18,7 +18,7 @@ from arrears.functions.text import fold, status_group, tax_family
 from arrears.operators.dedup import keep_first
 from arrears.operators.ranking import global_row_number
 from arrears.plans import staging
-from arrears.session import broadcast_if_small
+from arrears.session import BROADCAST_MAX_ROWS, broadcast_if_small
 from arrears.sources.feeds import Feeds
 
 
@@ -232,14 +232,20 @@ class Warehouse:
         row-count check.
         """
         def build():
+            source = self._source("debt_types")
+            small = (source if source is not None else self.dim_debt_types).count() <= BROADCAST_MAX_ROWS
             dim = self.dim_debt_types
+            if small:
+                # A checked-small code list: one partition, so the labelling window needs no shuffle.
+                dim = dim.coalesce(1)
             classified = dim.withColumn("family", tax_family("descricao_natureza")).withColumn(
                 "name_key", fold("descricao_natureza")
             )
             labels = keep_first(classified, ["name_key"], ["id_natureza"]).select(
                 "name_key", F.col("descricao_natureza").alias("group_name")
             )
-            return broadcast_if_small(classified.join(labels, "name_key", "inner"), bound=self._source("debt_types"))
+            joined = classified.join(labels, "name_key", "inner")
+            return F.broadcast(joined) if small else joined
         return self._table("_debt_types", build)
 
     @property

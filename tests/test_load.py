@@ -9,7 +9,7 @@ from arrears.schemas import STAGING_ORDER, WAREHOUSE_ORDER
 from tests.compare import duckdb_rows
 from tests.conftest import data_dir
 
-CONTRACT_OF = {
+BUILDER_OF = {
     "cda": "stage_certificates", "naturezas_divida": "stage_debt_types", "situacoes_cda": "stage_statuses",
     "probabilidades": "stage_scores", "cda_devedores": "stage_links", "devedores_pf": "stage_individuals",
     "devedores_pj": "stage_companies", "dim_naturezas": "build_dim_debt_types", "dim_situacoes": "build_dim_statuses",
@@ -29,8 +29,8 @@ def test_build_counts_and_resume(spark, scratch_dir):
 
     counts = {r.table_name: r.row_count for r in jobs.resume_warehouse_load(spark, feed_dir, target).collect()}
     assert list(counts) == STAGING_ORDER + WAREHOUSE_ORDER
-    for table, contract in CONTRACT_OF.items():
-        _, rows = duckdb_rows(feed_dir, reference_sql(contract))
+    for table, builder in BUILDER_OF.items():
+        _, rows = duckdb_rows(feed_dir, reference_sql(builder))
         assert counts[table] == len(rows), table
     again = {r.table_name: r.row_count for r in jobs.resume_warehouse_load(spark, feed_dir, target).collect()}
     assert again == counts
