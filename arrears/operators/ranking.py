@@ -50,13 +50,15 @@ def rank_within_groups(
     rank_col: str = "rank",
     size_col: str | None = "group_rows",
     partitions: int | None = None,
-    single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
+    single_task_max_rows: int | None = None,
     upper_bound_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``rank_col`` = 1..n within each group in ``order``, and the group size n.
 
     With ``groups`` empty this is a global row number.
     """
+    if single_task_max_rows is None:
+        single_task_max_rows = SINGLE_TASK_MAX_ROWS
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     group_cols = [F.col(g) for g in groups]
     if upper_bound_rows is not None and upper_bound_rows <= single_task_max_rows:
@@ -102,7 +104,7 @@ def global_row_number(
     order: Sequence[Column | str],
     col: str = "row_no",
     partitions: int | None = None,
-    single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
+    single_task_max_rows: int | None = None,
     upper_bound_rows: int | None = None,
 ) -> DataFrame:
     """Numbers all rows 1..N without gaps in ``order``.
