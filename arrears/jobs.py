@@ -498,3 +498,8 @@ def stream_debtor_bridge(spark: SparkSession, feed_dir: str, target: str | None
     crosswalk = from_feeds(spark, feed_dir).crosswalk
     _await(streaming_links.start_bridge_streams(spark, source or feed_dir, crosswalk, root, max_files_per_trigger))
     return streaming_links.current_bridge(spark, root)
+
+
+def debtor_recovery_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The 100 debtors with the largest expected recovery (balance times score)."""
+    return reports.debtor_recovery_ranking(warehouse(spark, feed_dir))

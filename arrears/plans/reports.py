@@ -473,3 +473,31 @@ def gini_by_family(wh: Warehouse) -> DataFrame:
         (F.col("_num").cast("double") / (F.col("certificates").cast("double") * F.col("saldo").cast("double")))
         .alias("gini"),
     )
+
+
+def debtor_recovery_ranking(wh: Warehouse, k: int = 100) -> DataFrame:
+    """The k debtors with the largest expected recovery, for collection priority.
+
+    Expected recovery sums balance times recovery score over the debtor's
+    linked fact certificates that have a score; ``unscored_saldo`` is the linked
+    balance without one.  Ranked by expected recovery (descending), then id.
+    """
+    linked = wh.bridge_pairs.join(
+        wh.fact.select(F.col("num_cda").alias("fk_cda"), "valor_saldo", "prob_recuperacao"), "fk_cda", "inner"
+    )
+    scored = F.col("prob_recuperacao").isNotNull()
+    per_debtor = linked.groupBy(F.col("fk_devedor").alias("id_devedor")).agg(
+        F.count(F.lit(1)).alias("certificates"),
+        _money_sum().alias("saldo"),
+        F.coalesce(F.sum(F.when(~scored, F.col("valor_saldo"))), F.lit(0)).cast(MONEY_SUM).alias("unscored_saldo"),
+        F.coalesce(F.sum(F.when(scored, F.col("valor_saldo").cast("double") * F.col("prob_recuperacao"))),
+                   F.lit(0.0)).alias("expected_recovery"),
+    )
+    order = [F.col("expected_recovery").desc(), F.col("id_devedor").asc()]
+    top = per_debtor.orderBy(*order).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    names = wh.dim_debtors.select("id_devedor", "nome", "tipo_pessoa")
+    # The ranked side holds at most k rows.
+    return names.join(F.broadcast(ranked), "id_devedor", "inner").select(
+        "rank", "id_devedor", "nome", "tipo_pessoa", "certificates", "saldo", "unscored_saldo", "expected_recovery"
+    )
