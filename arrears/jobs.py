@@ -387,10 +387,13 @@ def merge_certificate_delivery(spark: SparkSession, feed_dir: str, cutoff: int |
 
 
 def export_tables_to_database(spark: SparkSession, feed_dir: str, url: str | None = None) -> DataFrame:
-    """Copies the five warehouse tables into a JDBC database and counts them back.
+    """Copies the five warehouse tables into a JDBC database and confirms them by reading back.
 
-    Without ``url`` the copy goes to a private in-memory embedded Derby
-    database, which only this process can reach.
+    Each table is appended in parallel (one connection per partition), then
+    read back in key ranges, conformed to its declared types and compared with
+    the source by an order-independent digest; a difference raises.  Without
+    ``url`` the copy goes to a private in-memory embedded Derby database,
+    which only this process can reach.
     """
     wh = warehouse(spark, feed_dir)
     url = url or f"jdbc:derby:memory:arrears_{load.new_load_id().replace('-', '_')};create=true"
@@ -398,11 +401,20 @@ def export_tables_to_database(spark: SparkSession, feed_dir: str, url: str | Non
         "dim_naturezas": wh.dim_debt_types, "dim_situacoes": wh.dim_statuses, "dim_devedores": wh.dim_debtors,
         "fatos_cdas": wh.fact, "jun_cdas_devedores": wh.bridge,
     }
-    counts = []
+    keys = {"dim_naturezas": "id_natureza", "dim_situacoes": "id_situacao", "dim_devedores": "id_devedor",
+            "fatos_cdas": "num_cda", "jun_cdas_devedores": "id_juncao"}
+    sources, copies = {}, {}
     for name in WAREHOUSE_ORDER:
-        delivery.write_jdbc(load.conform(tables[name], WAREHOUSE[name]), url, name)
-        counts.append((name, delivery.read_jdbc(spark, url, name).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+        sources[name] = load.conform(tables[name], WAREHOUSE[name])
+        delivery.write_jdbc(sources[name], url, name)
+        copies[name] = load.conform(delivery.read_jdbc_ranges(spark, url, name, keys[name]), WAREHOUSE[name])
+    digests = delivery.multiset_digest(sources, "source").unionByName(delivery.multiset_digest(copies, "copy"))
+    found = {(r.side, r.feed): (r.rows, r.digest) for r in digests.collect()}
+    changed = [n for n in WAREHOUSE_ORDER if found[("source", n)] != found[("copy", n)]]
+    if changed:
+        raise RuntimeError(f"database copies differ from the warehouse: {changed}")
+    return spark.createDataFrame([(n, found[("copy", n)][0]) for n in WAREHOUSE_ORDER],
+                                 "table_name string, row_count bigint")
 
 
 def debtor_details_json(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
