@@ -196,3 +196,36 @@ def test_csv_roundtrip_equals_feed(spark, sf):
     original = jobs.Feeds(spark, feed_dir).certificates.withColumn(
         "datCadastramento", F.when(F.col("datCadastramento") != "", F.col("datCadastramento")))
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_feed_null_profile_brute_force(spark, sf):
+    import os
+    import re
+
+    import pyarrow.parquet as pq
+
+    from tests.compare import FEED_TABLES
+
+    feed_dir = data_dir(sf)
+    got = {(r.feed, r.column_name): (r.rows, r.nulls, r.empty, r.distinct_values)
+           for r in jobs.feed_null_profile(spark, feed_dir).collect()}
+    expected = {}
+    for feed in FEED_TABLES:
+        table = pq.read_table(os.path.join(feed_dir, f"{feed}.parquet"))
+        for name in table.column_names:
+            values = table.column(name).to_pylist()
+            present = [v for v in values if v is not None]
+            texts = [v for v in present if isinstance(v, str)]
+            blank = sum(1 for v in texts if re.fullmatch(r"[ \t\n\x0b\f\r]*", v))
+            expected[(feed, name)] = (len(values), len(values) - len(present), blank, len(set(present)))
+    assert got == expected
+
+
+def test_result_contract_check_flags(spark, feed_dir):
+    rows = jobs.result_contract_check(spark, feed_dir).collect()
+    optional = {(r.query, r.field) for r in rows if not r.required}
+    assert optional == {("search_certificates", "score"), ("debtor_details", "CPF_CNPJ")}
+    assert all(r.null_rows == 0 for r in rows if r.required)
+    assert any(r.null_rows > 0 for r in rows if not r.required)
+    assert len({r.query for r in rows}) == 7
