@@ -103,15 +103,17 @@ REQUIRED: dict[str, list[str]] = {
     "fatos_cdas": ["num_cda", "ano_inscricao", "data_situacao", "valor_saldo", "fk_natureza", "fk_situacao"],
     "jun_cdas_devedores": ["id_juncao", "fk_cda", "fk_devedor"],
 }
-# Declared text widths (characters).
+# Declared text widths (characters) that the load enforces: names 255, an
+# individual's tax id 14, a company's 18.  The one-letter status kind is
+# reported by the domain report but does not stop a load.
 WIDTHS: dict[str, dict[str, int]] = {
     "naturezas_divida": {"nomNaturezaDivida": 255},
-    "situacoes_cda": {"nomSituacaoCDA": 255, "tipoSituacao": 1},
+    "situacoes_cda": {"nomSituacaoCDA": 255},
     "devedores_pf": {"descNome": 255, "numCPF": 14},
     "devedores_pj": {"descNome": 255, "numCNPJ": 18},
     "dim_naturezas": {"descricao_natureza": 255},
-    "dim_situacoes": {"descricao_situacao": 255, "tipo_situacao": 1},
-    "dim_devedores": {"nome": 255, "cpf_cnpj": 18, "tipo_pessoa": 2},
+    "dim_situacoes": {"descricao_situacao": 255},
+    "dim_devedores": {"nome": 255, "cpf_cnpj": 18},
 }
 
 # The five tax families, in the order in which their name prefixes are tried.
