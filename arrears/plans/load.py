@@ -19,13 +19,13 @@ import datetime
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arrears.operators.quality import check_foreign_key, check_not_null, check_unique, check_width
+from arrears.operators.quality import check_foreign_key, check_unique
 from arrears.plans.warehouse import Warehouse
 from arrears.schemas import (
     PRIMARY_KEYS, REQUIRED, STAGING, STAGING_ORDER, WAREHOUSE, WAREHOUSE_ORDER, WIDTHS,
@@ -80,27 +80,51 @@ def append_rows(df: DataFrame, path: str, schema: T.StructType) -> None:
     conform(df, schema).write.mode("append").parquet(path)
 
 
+def _observed_metrics(name: str) -> list:
+    metrics = [F.count(F.lit(1)).alias("_rows")]
+    metrics += [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in REQUIRED.get(name, [])]
+    metrics += [F.count_if(F.char_length(F.col(c)) > F.lit(w)).alias(f"width:{c}<={w}")
+                for c, w in WIDTHS.get(name, {}).items()]
+    return metrics
+
+
+def observed_violations(name: str, metrics: dict) -> list[tuple[str, str, int]]:
+    """(table, rule, rows) for the NULL and width rules a written table breaks."""
+    return [(name, rule, int(n)) for rule, n in metrics.items() if rule != "_rows" and n]
+
+
 @dataclass
 class TableStore:
     """Versioned Parquet tables under one target folder."""
 
     spark: SparkSession
     target: str
+    observed: dict = field(default_factory=dict)
 
     def load_path(self, load_id: str, layer: str, name: str) -> str:
         return f"{self.target}/loads/{load_id}/{layer}/{name}"
 
     def write(self, df: DataFrame, load_id: str, layer: str, name: str) -> str:
-        """Writes one table; large tables get the file layout of ``LAYOUT``."""
+        """Writes one table; large tables get the file layout of ``LAYOUT``.
+
+        The write also observes, in the same pass, the NULL and over-width
+        counts of the table's constrained columns (see ``observed``), so those
+        checks need no extra job.  A re-executed stage may count a row twice,
+        which can only turn a real violation into a larger one, never clear it.
+        """
         path = self.load_path(load_id, layer, name)
         partition_by, sort_by = LAYOUT.get(name, ([], []))
         if sort_by:
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
             df = df.repartitionByRange(n, *partition_by, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
+        # Observed after the range exchange, so its sampling pass is not counted.
+        observation = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+        df = df.observe(observation, *_observed_metrics(name))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self.observed[path] = dict(observation.get)
         return path
 
     def read(self, path: str, name: str) -> DataFrame:
@@ -167,12 +191,8 @@ def _violations(checks: list[DataFrame]) -> DataFrame:
 
 
 def _table_checks(name: str, df: DataFrame) -> list[DataFrame]:
-    found = [check_not_null(df, REQUIRED[name], name)]
-    if name in PRIMARY_KEYS:
-        found.append(check_unique(df, PRIMARY_KEYS[name], name))
-    if name in WIDTHS:
-        found.append(check_width(df, WIDTHS[name], name))
-    return found
+    """Key checks that need an aggregation over the written table."""
+    return [check_unique(df, PRIMARY_KEYS[name], name)] if name in PRIMARY_KEYS else []
 
 
 def staging_checks(t: dict[str, DataFrame]) -> dict[str, Callable[[], list[DataFrame]]]:
@@ -200,16 +220,19 @@ def warehouse_checks(t: dict[str, DataFrame]) -> dict[str, Callable[[], list[Dat
     }
 
 
-def _raise_on(checks: dict[str, Callable[[], list[DataFrame]]], stage: str) -> None:
-    """Builds and runs the checks of every table as concurrent jobs; raises on any violation."""
-    def first_violations(build):
-        return _violations(build()).limit(20).collect()
+def _raise_on(checks: dict[str, Callable[[], list[DataFrame]]], stage: str,
+              observed: list[tuple[str, str, int]] = ()) -> None:
+    """Builds and runs the checks of every table as concurrent jobs; raises on any violation,
+    including those ``observed`` while the tables were written."""
+    def first_violations_of(build):
+        frames = build()
+        return _violations(frames).limit(20).collect() if frames else []
 
-    results = run_parallel({name: (lambda b=build: first_violations(b)) for name, build in checks.items()})
-    found = [r for rows in results.values() for r in rows]
+    results = run_parallel({name: (lambda b=build: first_violations_of(b)) for name, build in checks.items()})
+    found = [f"{r.table_name} {r.rule} {r.value} x{r.rows}" for rows in results.values() for r in rows]
+    found += [f"{table} {rule} x{n}" for table, rule, n in observed]
     if found:
-        detail = "; ".join(f"{r.table_name} {r.rule} {r.value} x{r.rows}" for r in found[:20])
-        raise LoadError(f"{stage}: constraint violations, nothing published: {detail}")
+        raise LoadError(f"{stage}: constraint violations, nothing published: {'; '.join(found[:20])}")
 
 
 def run_parallel(tasks: dict[str, callable]) -> dict[str, object]:
@@ -220,7 +243,11 @@ def run_parallel(tasks: dict[str, callable]) -> dict[str, object]:
 
 
 def table_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several tables in one Spark job."""
+    """Row counts of written tables in one job (Parquet answers from file footers).
+
+    Counted from the files rather than from write-time metrics, which a
+    re-executed stage could count twice.
+    """
     parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in tables.items()]
     union = parts[0]
     for p in parts[1:]:
@@ -237,7 +264,8 @@ def run_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
     store = TableStore(spark, target)
     load_id = new_load_id()
     fingerprint = feeds.fingerprint() if feeds.feed_dir else ""
-    wh = Warehouse.from_feeds(feeds)
+    # The staging checks below cover the status key, so staging itself need not run a check job.
+    wh = Warehouse.from_feeds(feeds, validate=False)
     staged = {
         "cda": lambda: wh.staged_certificates, "naturezas_divida": lambda: wh.staged_debt_types,
         "situacoes_cda": lambda: wh.staged_statuses, "probabilidades": lambda: wh.staged_scores,
@@ -249,7 +277,8 @@ def run_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
         for name in STAGING_ORDER
     })
     stored = {name: store.read(written[name], name) for name in STAGING_ORDER}
-    _raise_on(staging_checks(stored), "staging")
+    _raise_on(staging_checks(stored), "staging",
+              [v for name in STAGING_ORDER for v in observed_violations(name, store.observed[written[name]])])
 
     built = Warehouse.from_tables(stored)
     star = {
@@ -268,7 +297,8 @@ def run_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
         conform(bridge, WAREHOUSE["jun_cdas_devedores"]), load_id, "warehouse", "jun_cdas_devedores"
     )
     published = {name: store.read(written[name], name) for name in WAREHOUSE_ORDER}
-    _raise_on(warehouse_checks(published), "warehouse")
+    _raise_on(warehouse_checks(published), "warehouse",
+              [v for name in WAREHOUSE_ORDER for v in observed_violations(name, store.observed[written[name]])])
 
     counts = table_counts({**stored, **published})
     rows = [(name, "staging", written[name], counts[name]) for name in STAGING_ORDER]

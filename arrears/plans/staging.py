@@ -89,10 +89,14 @@ def chosen_certificate_rows(certificate_feed: DataFrame) -> DataFrame:
     return keep_first(certificate_feed, ["numCDA"], ["line_no"])
 
 
-def stage_certificates(certificate_feed: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """One row per number: dates parsed and floored, balance in cents, canonical debt type."""
+def stage_certificates(certificate_feed: DataFrame, crosswalk: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """One row per number: dates parsed and floored, balance in cents, canonical debt type.
+
+    ``bound`` is the debt-type feed the crosswalk comes from: counting its
+    footers bounds the crosswalk's size for the broadcast check.
+    """
     chosen = chosen_certificate_rows(certificate_feed)
-    xwalk = broadcast_if_small(crosswalk)
+    xwalk = broadcast_if_small(crosswalk, bound=bound)
     joined = chosen.join(xwalk, chosen.idNaturezaDivida == xwalk.old_id, "left")
     return joined.select(
         "numCDA",

@@ -108,12 +108,16 @@ class Warehouse:
         loaders: dict[str, Callable[[], DataFrame]] | None = None,
     ):
         self.feeds = feeds
+        self.validate = True
         self._tables = dict(tables or {})
         self._loaders = dict(loaders or {})
 
     @classmethod
-    def from_feeds(cls, feeds: Feeds) -> "Warehouse":
-        return cls(feeds=feeds)
+    def from_feeds(cls, feeds: Feeds, validate: bool = True) -> "Warehouse":
+        """Tables built from feeds; ``validate=False`` leaves key checks to the caller."""
+        wh = cls(feeds=feeds)
+        wh.validate = validate
+        return wh
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame]) -> "Warehouse":
@@ -145,7 +149,7 @@ class Warehouse:
 
     @property
     def staged_statuses(self) -> DataFrame:
-        return self._table("situacoes_cda", lambda: staging.stage_statuses(self.feeds.statuses))
+        return self._table("situacoes_cda", lambda: staging.stage_statuses(self.feeds.statuses, self.validate))
 
     @property
     def staged_scores(self) -> DataFrame:
@@ -166,7 +170,8 @@ class Warehouse:
     @property
     def staged_certificates(self) -> DataFrame:
         return self._table(
-            "cda", lambda: staging.stage_certificates(self.feeds.certificates, self.crosswalk)
+            "cda",
+            lambda: staging.stage_certificates(self.feeds.certificates, self.crosswalk, bound=self.feeds.debt_types),
         )
 
     # ------------------------------------------------------------ star schema
