@@ -35,3 +35,12 @@ def paginate(df: DataFrame, skip: int = 0, limit: int = 100) -> DataFrame:
     if skip + limit > MAX_ROWS:
         raise ValueError("skip + limit must fit in a 32-bit integer")
     return df.offset(skip).limit(limit)
+
+
+def sorted_small(df: DataFrame, *cols) -> DataFrame:
+    """Sorted output for a result with a bounded number of rows (a report).
+
+    One partition sorted locally: no range-partitioning pass, which a global
+    ``orderBy`` would spend on sampling a result this small.
+    """
+    return df.coalesce(1).sortWithinPartitions(*cols)

@@ -44,13 +44,13 @@ COMMIT_SCHEMA = T.StructType([
 # Independent table writes are submitted as concurrent Spark jobs.
 WRITE_THREADS = 8
 # File layout of the large tables: (partition columns, sort columns).  The fact
-# is partitioned by registration year (year filters prune folders) and sorted
-# by number inside each year (number lookups skip row groups by their min/max
-# statistics); the range shuffle keeps files balanced even for a hot year.
-# The bridge needs no layout of its own: its numbering already leaves it
-# range-partitioned and sorted by (fk_cda, fk_devedor).
+# is range-partitioned and sorted by certificate number, so a lookup by number
+# reads one file and skips row groups by their min/max statistics, and files
+# stay balanced whatever the skew of other columns.  The bridge needs no
+# layout of its own: its numbering already leaves it ordered by
+# (fk_cda, fk_devedor).
 LAYOUT: dict[str, tuple[list[str], list[str]]] = {
-    "fatos_cdas": (["ano_inscricao"], ["num_cda"]),
+    "fatos_cdas": ([], ["num_cda"]),
 }
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions import predicates as P
-from arrears.operators.ordering import by_label, paginate
+from arrears.operators.ordering import by_label, paginate, sorted_small
 from arrears.operators.ranking import equal_count_bucket, rank_within_groups
 from arrears.operators.shaping import conditional_share, fill_missing, percent, pivot_wide, running_sum
 from arrears.plans.warehouse import Warehouse
@@ -213,14 +213,14 @@ def _by_name(wh: Warehouse, *aggs: Column) -> DataFrame:
 
 def count_by_debt_type(wh: Warehouse) -> DataFrame:
     out = _by_name(wh, F.count(F.lit(1)).alias("Quantidade"))
-    return out.select(F.col("group_name").alias("name"), "Quantidade").orderBy(by_label("name"))
+    return sorted_small(out.select(F.col("group_name").alias("name"), "Quantidade"), by_label("name"))
 
 
 def balance_by_debt_type(wh: Warehouse) -> DataFrame:
     out = _by_name(wh, _money_sum().alias("saldo"))
-    return out.select(
+    return sorted_small(out.select(
         F.col("group_name").alias("name"), F.col("saldo").cast("double").alias("Saldo")
-    ).orderBy(by_label("name"))
+    ), by_label("name"))
 
 
 def status_distribution(wh: Warehouse) -> DataFrame:
@@ -230,7 +230,7 @@ def status_distribution(wh: Warehouse) -> DataFrame:
         rows, ["name_key", "group_name"],
         {col: F.col("status_group") == F.lit(group) for group, col in GROUP_COLUMNS.items()},
     )
-    return shares.select(F.col("group_name").alias("name"), *GROUP_COLUMNS.values()).orderBy(by_label("name"))
+    return sorted_small(shares.select(F.col("group_name").alias("name"), *GROUP_COLUMNS.values()), by_label("name"))
 
 
 def status_balance_distribution(wh: Warehouse) -> DataFrame:
@@ -279,7 +279,7 @@ def expected_recovery_by_debt_type(wh: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------- summaries by year / family
 def registrations_by_year(wh: Warehouse) -> DataFrame:
     out = wh.fact.groupBy("ano_inscricao").agg(F.count(F.lit(1)).alias("Quantidade"))
-    return out.select(F.col("ano_inscricao").alias("ano"), "Quantidade").orderBy("ano")
+    return sorted_small(out.select(F.col("ano_inscricao").alias("ano"), "Quantidade"), "ano")
 
 
 def score_coverage_by_year(wh: Warehouse) -> DataFrame:
@@ -449,7 +449,7 @@ def lorenz_points(bucket_sums: DataFrame, points: list[int] = CURVE_POINTS) -> D
         (F.col("cum").cast("double") * F.lit(100.0) / F.col("total").cast("double")).alias("share"),
     )
     wide = fill_missing(pivot_wide(shares, "Percentual", "family", "share", TAX_FAMILIES), TAX_FAMILIES, 0.0)
-    return wide.select("Percentual", *TAX_FAMILIES).orderBy("Percentual")
+    return sorted_small(wide.select("Percentual", *TAX_FAMILIES), "Percentual")
 
 
 def cumulative_balance_curve(wh: Warehouse) -> DataFrame:

@@ -240,9 +240,6 @@ class Warehouse:
             source = self._source("debt_types")
             small = (source if source is not None else self.dim_debt_types).count() <= BROADCAST_MAX_ROWS
             dim = self.dim_debt_types
-            if small:
-                # A checked-small code list: one partition, so the labelling window needs no shuffle.
-                dim = dim.coalesce(1)
             classified = dim.withColumn("family", tax_family("descricao_natureza")).withColumn(
                 "name_key", fold("descricao_natureza")
             )

@@ -38,10 +38,16 @@ def stored(spark):
 def test_search_filters_reach_the_scan(spark, monkeypatch, stored):
     feed_dir, target = stored
     monkeypatch.setattr(jobs, "default_target", lambda spark, feed_dir: target)
-    df = jobs.search_certificates(spark, feed_dir, minAno=2020, maxAno=2021, minSaldo=100, agrupamento_situacao=21)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(ano_inscricao" in plan and "(ano_inscricao#" in plan
-    assert "PushedFilters: [IsNotNull(valor_saldo), IsNotNull(fk_situacao), GreaterThanOrEqual(valor_saldo,100.00)" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        df = jobs.search_certificates(spark, feed_dir, minAno=2020, maxAno=2021, minSaldo=100,
+                                      agrupamento_situacao=21)
+        plan = _plan(df)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for pushed in ["GreaterThanOrEqual(ano_inscricao,2020)", "LessThanOrEqual(ano_inscricao,2021)",
+                   "GreaterThanOrEqual(valor_saldo,100.00)", "EqualTo(fk_situacao,21)"]:
+        assert pushed in plan
     assert "TakeOrderedAndProject" in plan
 
 
