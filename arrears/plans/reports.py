@@ -426,7 +426,8 @@ def family_rows(wh: Warehouse) -> DataFrame:
 
 def balance_percentile_buckets(wh: Warehouse, buckets: int = 100) -> DataFrame:
     """Equal-count buckets by ascending balance within each family (ties by num_cda)."""
-    ranked = rank_within_groups(family_rows(wh), ["family"], ["valor_saldo", "num_cda"], "_rank", "_n")
+    ranked = rank_within_groups(family_rows(wh), ["family"], ["valor_saldo", "num_cda"], "_rank", "_n",
+                                upper_bound_rows=wh.fact_row_bound())
     return ranked.select(
         "num_cda", "family", "valor_saldo",
         equal_count_bucket(F.col("_rank"), F.col("_n"), buckets).alias("bucket"),
@@ -461,7 +462,8 @@ def cumulative_balance_curve(wh: Warehouse) -> DataFrame:
 
 def gini_by_family(wh: Warehouse) -> DataFrame:
     """Gini coefficient of balances per family: sum((2i - n - 1) x_i) / (n S)."""
-    ranked = rank_within_groups(family_rows(wh), ["family"], ["valor_saldo", "num_cda"], "_i", "_n")
+    ranked = rank_within_groups(family_rows(wh), ["family"], ["valor_saldo", "num_cda"], "_i", "_n",
+                                upper_bound_rows=wh.fact_row_bound())
     weight = (F.lit(2) * F.col("_i") - F.col("_n") - F.lit(1)).cast("decimal(20,0)")
     out = ranked.groupBy("family").agg(
         F.count(F.lit(1)).alias("certificates"),

@@ -212,8 +212,14 @@ class Warehouse:
         "debt_types": ("dim_naturezas", "naturezas_divida", "debt_type_feed"),
         "statuses": ("dim_situacoes", "situacoes_cda", "status_feed"),
         "links": ("cda_devedores", None, "debtor_link_feed"),
+        "fact": ("fatos_cdas", "cda", "certificate_feed"),
     }
 
+    def fact_row_bound(self) -> int | None:
+        """An upper bound on the fact's rows from a plain scan (file footers), if one is at hand."""
+        source = self._source("fact")
+        return source.count() if source is not None else None
+
     def _source(self, kind: str) -> DataFrame | None:
         """The stored table or raw feed a dimension is derived from (a plain scan), if any."""
         stored, staged, feed = self._SOURCES[kind]

@@ -88,3 +88,21 @@ def test_quality_checks_report_violations(spark):
     assert [(r.value, r.rows) for r in check_width(df, {"t": 1}).collect()] == [("bb", 1)]
     orphans = [(r.value, r.rows) for r in check_foreign_key(df, "fk", parent, "id").collect()]
     assert sorted(orphans, key=str) == [("99", 1), (None, 1)]
+
+
+def test_csv_reader_binds_by_name_and_reads_quotes(spark, scratch_dir):
+    import os
+
+    from arrears.schemas import FEEDS
+    from arrears.sources.delivery import read_csv_feed
+
+    # A made-up delivery: columns in another order, an extra column, a quoted field and a null marker.
+    path = os.path.join(scratch_dir, "status")
+    os.makedirs(path)
+    with open(os.path.join(path, "part.csv"), "w", encoding="utf-8") as f:
+        f.write('tipoSituacao,extra,nomSituacaoCDA,codSituacaoCDA,codExigibilidade,codFaseCobranca,codSituacaoFiscal\n')
+        f.write('A,zz,"x ""y"", z",7,,,\n')
+        f.write('NA,zz,Paga,8,1,2,3\n')
+    rows = read_csv_feed(spark, path, FEEDS["status_feed"], null_values=["NA"]).orderBy("codSituacaoCDA").collect()
+    assert [(r.codSituacaoCDA, r.nomSituacaoCDA, r.tipoSituacao, r.codSituacaoFiscal) for r in rows] == [
+        (7, 'x "y", z', "A", None), (8, "Paga", None, 3)]
