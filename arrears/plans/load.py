@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arrears.operators.quality import check_foreign_key, check_unique
-from arrears.plans.warehouse import Warehouse
+from arrears.plans.warehouse import Warehouse, classify_debt_types
 from arrears.schemas import (
     PRIMARY_KEYS, REQUIRED, STAGING, STAGING_ORDER, WAREHOUSE, WAREHOUSE_ORDER, WIDTHS,
 )
@@ -296,6 +296,11 @@ def run_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
     written["jun_cdas_devedores"] = store.write(
         conform(bridge, WAREHOUSE["jun_cdas_devedores"]), load_id, "warehouse", "jun_cdas_devedores"
     )
+    # Classified debt types (family, folded-name group) for the reports: a small derived table.
+    written["debt_type_groups"] = store.write(
+        classify_debt_types(store.read(written["dim_naturezas"], "dim_naturezas")), load_id, "derived",
+        "debt_type_groups",
+    )
     published = {name: store.read(written[name], name) for name in WAREHOUSE_ORDER}
     _raise_on(warehouse_checks(published), "warehouse",
               [v for name in WAREHOUSE_ORDER for v in observed_violations(name, store.observed[written[name]])])
@@ -303,13 +308,16 @@ def run_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
     counts = table_counts({**stored, **published})
     rows = [(name, "staging", written[name], counts[name]) for name in STAGING_ORDER]
     rows += [(name, "warehouse", written[name], counts[name]) for name in WAREHOUSE_ORDER]
+    rows.append(("debt_type_groups", "derived", written["debt_type_groups"], 0))
     store.commit(load_id, rows, fingerprint)
     return load_counts(spark, store.latest_commit())
 
 
 def load_counts(spark: SparkSession, commit: list) -> DataFrame:
+    """(table_name, row_count) of the staging and warehouse tables of a commit."""
     return spark.createDataFrame(
-        [(r.table_name, r.row_count) for r in commit], "table_name string, row_count bigint"
+        [(r.table_name, r.row_count) for r in commit if r.layer in ("staging", "warehouse")],
+        "table_name string, row_count bigint",
     )
 
 

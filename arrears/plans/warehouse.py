@@ -98,6 +98,19 @@ def build_bridge(links: DataFrame, fact: DataFrame, debtors: DataFrame, bound: D
     return numbered.select(F.col("id_juncao").cast("long"), "fk_cda", "fk_devedor")
 
 
+def classify_debt_types(dim: DataFrame) -> DataFrame:
+    """Debt types with tax family, folded name and the label of their folded-name group."""
+    classified = dim.withColumn("family", tax_family("descricao_natureza")).withColumn(
+        "name_key", fold("descricao_natureza")
+    )
+    labels = keep_first(classified, ["name_key"], ["id_natureza"]).select(
+        "name_key", F.col("descricao_natureza").alias("group_name")
+    )
+    return classified.join(labels, "name_key", "inner").select(
+        "id_natureza", "descricao_natureza", "family", "name_key", "group_name"
+    )
+
+
 class Warehouse:
     """Lazily built staging and warehouse tables of one delivery of feeds."""
 
@@ -243,16 +256,12 @@ class Warehouse:
         row-count check.
         """
         def build():
+            if "debt_type_groups" in self._loaders:
+                stored = self._table("debt_type_groups", lambda: None)
+                return broadcast_if_small(stored, bound=stored)
             source = self._source("debt_types")
             small = (source if source is not None else self.dim_debt_types).count() <= BROADCAST_MAX_ROWS
-            dim = self.dim_debt_types
-            classified = dim.withColumn("family", tax_family("descricao_natureza")).withColumn(
-                "name_key", fold("descricao_natureza")
-            )
-            labels = keep_first(classified, ["name_key"], ["id_natureza"]).select(
-                "name_key", F.col("descricao_natureza").alias("group_name")
-            )
-            joined = classified.join(labels, "name_key", "inner")
+            joined = classify_debt_types(self.dim_debt_types)
             return F.broadcast(joined) if small else joined
         return self._table("_debt_types", build)
 
