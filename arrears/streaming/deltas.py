@@ -34,9 +34,9 @@ STATE_SCHEMA = "line_no long, fk_natureza int, fk_situacao bigint, month date, c
 AGG_KEYS = ["fk_natureza", "fk_situacao", "month"]
 
 
-def _contribution(row) -> tuple:
-    counted = row["cents"] is not None and not pd.isna(row["cents"]) and row["cents"] >= 0
-    return counted
+def _counted(row) -> bool:
+    """A chosen row counts when its balance is present and not negative."""
+    return row["cents"] is not None and not pd.isna(row["cents"]) and row["cents"] >= 0
 
 
 def first_row_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -50,7 +50,7 @@ def first_row_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
             return
         if old_counted:
             out.append((old_type, old_status, old_month, -int(old_cents), -1))
-    counted = bool(_contribution(best))
+    counted = bool(_counted(best))
     cents = None if pd.isna(best["cents"]) else int(best["cents"])
     fk = None if pd.isna(best["fk_natureza"]) else int(best["fk_natureza"])
     if counted:

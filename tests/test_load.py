@@ -1,6 +1,5 @@
 """The whole load: counts, refusal on violations, resume after a stop, empty tables."""
 
-import duckdb
 
 from arrears import jobs
 from arrears.plans import load
