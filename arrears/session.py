@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +41,24 @@ def ensure_checkpointing(spark: SparkSession) -> str:
     return folder
 
 
+@functools.lru_cache(maxsize=1)
+def library_digest() -> str:
+    """Digest of this library's code and SQL files.
+
+    Part of every default work folder, so stored loads and streaming
+    checkpoints written by another version of the code are never picked up.
+    """
+    root = Path(__file__).parent
+    h = hashlib.sha1()
+    for path in sorted(p for p in root.rglob("*") if p.suffix in (".py", ".sql")):
+        h.update(str(path.relative_to(root)).encode("utf-8"))
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def work_dir(spark: SparkSession, job: str, key: str) -> str:
-    """A stable sub-folder of the shared folder for one job over one input."""
-    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
+    """A stable sub-folder of the shared folder for one job over one input and code version."""
+    digest = hashlib.sha1(f"{key}|{library_digest()}".encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_dir(spark)}/arrears/{job}/{digest}"
 
 
