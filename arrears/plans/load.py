@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arrears.operators.quality import check_foreign_key, check_unique
+from arrears.operators.quality import check_foreign_key, check_unique_many
 from arrears.plans.warehouse import Warehouse, classify_debt_types
 from arrears.schemas import (
     PRIMARY_KEYS, REQUIRED, STAGING, STAGING_ORDER, WAREHOUSE, WAREHOUSE_ORDER, WIDTHS,
@@ -190,34 +190,28 @@ def _violations(checks: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _table_checks(name: str, df: DataFrame) -> list[DataFrame]:
-    """Key checks that need an aggregation over the written table."""
-    return [check_unique(df, PRIMARY_KEYS[name], name)] if name in PRIMARY_KEYS else []
-
-
 def staging_checks(t: dict[str, DataFrame]) -> dict[str, Callable[[], list[DataFrame]]]:
-    """Per staging table, a builder of its checks (keys, required columns, widths)."""
-    return {name: (lambda n=name: _table_checks(n, t[n])) for name in STAGING_ORDER}
+    """Key checks of the staging tables, all in one aggregation."""
+    keyed = {name: (t[name], PRIMARY_KEYS[name]) for name in STAGING_ORDER if name in PRIMARY_KEYS}
+    return {"staging keys": lambda: [check_unique_many(keyed)]}
 
 
 def warehouse_checks(t: dict[str, DataFrame]) -> dict[str, Callable[[], list[DataFrame]]]:
-    """Per warehouse table, a builder of its checks, references and the unique tax id included."""
+    """Key checks of the warehouse tables (one aggregation) and their four references."""
     fact, bridge, debtors = t["fatos_cdas"], t["jun_cdas_devedores"], t["dim_devedores"]
-    extra = {
-        "dim_devedores": lambda: [check_unique(debtors, ["cpf_cnpj"], "dim_devedores")],
-        "fatos_cdas": lambda: [
+    keyed = {name: (t[name], PRIMARY_KEYS[name]) for name in WAREHOUSE_ORDER}
+    keyed["dim_devedores tax id"] = (debtors, ["cpf_cnpj"])
+    return {
+        "warehouse keys": lambda: [check_unique_many(keyed)],
+        "fact references": lambda: [
             check_foreign_key(fact, "fk_natureza", t["dim_naturezas"], "id_natureza", "fatos_cdas"),
             check_foreign_key(fact, "fk_situacao", t["dim_situacoes"], "id_situacao", "fatos_cdas"),
         ],
-        "jun_cdas_devedores": lambda: [
-            check_foreign_key(bridge, "fk_cda", fact, "num_cda", "jun_cdas_devedores"),
-            check_foreign_key(bridge, "fk_devedor", debtors, "id_devedor", "jun_cdas_devedores"),
+        "bridge to fact": lambda: [check_foreign_key(bridge, "fk_cda", fact, "num_cda", "jun_cdas_devedores")],
+        "bridge to debtors": lambda: [
+            check_foreign_key(bridge, "fk_devedor", debtors, "id_devedor", "jun_cdas_devedores")
         ],
     }
-    return {
-        name: (lambda n=name: _table_checks(n, t[n]) + (extra[n]() if n in extra else []))
-        for name in WAREHOUSE_ORDER
-    }
 
 
 def _raise_on(checks: dict[str, Callable[[], list[DataFrame]]], stage: str,
