@@ -106,3 +106,15 @@ def test_csv_reader_binds_by_name_and_reads_quotes(spark, scratch_dir):
     rows = read_csv_feed(spark, path, FEEDS["status_feed"], null_values=["NA"]).orderBy("codSituacaoCDA").collect()
     assert [(r.codSituacaoCDA, r.nomSituacaoCDA, r.tipoSituacao, r.codSituacaoFiscal) for r in rows] == [
         (7, 'x "y", z', "A", None), (8, "Paga", None, 3)]
+
+
+def test_command_line_writes_a_job_result(spark, scratch_dir):
+    from arrears.__main__ import available_jobs, main
+    from tests.conftest import data_dir
+
+    assert "build_warehouse" in available_jobs() and "warehouse" not in available_jobs()
+    out = scratch_dir + "/regs"
+    main(["registrations_by_year", data_dir("sf0.001"), "--output", out, "--format", "json"])
+    written = {r.ano: r.Quantidade for r in spark.read.json(out).collect()}
+    from arrears import jobs
+    assert written == {r.ano: r.Quantidade for r in jobs.registrations_by_year(spark, data_dir("sf0.001")).collect()}
