@@ -27,16 +27,21 @@ EXACT_BELOW = 1_000
 
 
 def approx_distinct_debtors_by_type(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct debtors per debt type present in the fact (0 when none)."""
-    types = wh.fact.select(F.col("fk_natureza").alias("id_natureza")).distinct()
-    links = wh.bridge_pairs.join(
-        wh.fact.select(F.col("num_cda").alias("fk_cda"), F.col("fk_natureza").alias("id_natureza")), "fk_cda"
-    )
+    """Estimated distinct debtors per debt type present in the fact (0 when none).
+
+    One pass of HyperLogLog++ over the links gives every type's estimate.  Types
+    whose estimate is small get an exact count instead: only the fact rows of
+    those types are joined back to the bridge (a semi-join on a list bounded by
+    the debt-type code list), and their distinct debtor pairs are few by
+    definition.
+    """
+    fact_types = wh.fact.select(F.col("num_cda").alias("fk_cda"), F.col("fk_natureza").alias("id_natureza"))
+    types = fact_types.select("id_natureza").distinct()
+    links = wh.bridge_pairs.join(fact_types, "fk_cda")
     estimates = links.groupBy("id_natureza").agg(F.approx_count_distinct("fk_devedor", rsd).alias("est"))
     small = estimates.where(F.col("est") < F.lit(EXACT_BELOW)).select("id_natureza")
-    # Exact counts only for the small types: their distinct pairs number below
-    # EXACT_BELOW per type, so this aggregate stays small.
-    exact = (links.join(F.broadcast(small), "id_natureza", "left_semi")
+    small_certs = fact_types.join(F.broadcast(small), "id_natureza", "left_semi")
+    exact = (wh.bridge_pairs.join(small_certs, "fk_cda")
              .select("id_natureza", "fk_devedor").distinct()
              .groupBy("id_natureza").agg(F.count(F.lit(1)).alias("exact")))
     out = types.join(estimates, "id_natureza", "left").join(exact, "id_natureza", "left")
