@@ -17,7 +17,9 @@ def feed_dir():
     return data_dir(SF)
 
 
-def test_approx_distinct_debtors_within_error(spark, feed_dir):
+@pytest.mark.parametrize("sf", [SF, "odd"])
+def test_approx_distinct_debtors_within_error(spark, sf):
+    feed_dir = data_dir(sf)
     wh = jobs.from_feeds(spark, feed_dir)
     exact = {r.t: r.n for r in wh.bridge_pairs.join(
         wh.fact.select(F.col("num_cda").alias("fk_cda"), F.col("fk_natureza").alias("t")), "fk_cda"
@@ -33,7 +35,9 @@ def test_approx_distinct_debtors_within_error(spark, feed_dir):
             assert abs(got[t] - true) <= 0.05 * true
 
 
-def test_approx_quantiles_rank_error(spark, feed_dir):
+@pytest.mark.parametrize("sf", [SF, "odd"])
+def test_approx_quantiles_rank_error(spark, sf):
+    feed_dir = data_dir(sf)
     rows = reports.family_rows(jobs.from_feeds(spark, feed_dir)).collect()
     by_family = {}
     for r in rows:
@@ -49,7 +53,9 @@ def test_approx_quantiles_rank_error(spark, feed_dir):
         assert min(abs(p - target) for p in positions) <= 0.01 * n
 
 
-def test_approx_curve_close_to_exact(spark, feed_dir):
+@pytest.mark.parametrize("sf", [SF, "odd"])
+def test_approx_curve_close_to_exact(spark, sf):
+    feed_dir = data_dir(sf)
     exact = {r.Percentual: r for r in jobs.cumulative_balance_curve(spark, feed_dir).collect()}
     approx = {r.Percentual: r for r in jobs.approx_cumulative_balance_curve(spark, feed_dir).collect()}
     assert set(exact) == set(approx)
