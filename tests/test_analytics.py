@@ -91,7 +91,9 @@ def test_audit_sample_bounds_and_reproducible(spark, feed_dir):
         assert abs(k - n * f) <= 4 * math.sqrt(n * f * (1 - f)) + 1
 
 
-def test_codebtor_groups_match_union_find(spark, feed_dir):
+@pytest.mark.parametrize("sf", [SF, "odd"])
+def test_codebtor_groups_match_union_find(spark, sf):
+    feed_dir = data_dir(sf)
     wh = jobs.from_feeds(spark, feed_dir)
     pairs = wh.bridge_pairs.collect()
     parent = {}
@@ -126,7 +128,9 @@ def test_codebtor_groups_match_union_find(spark, feed_dir):
             assert out[d].group_certificates == len(certs[root])
 
 
-def test_entity_resolution_covers_every_record(spark, feed_dir):
+@pytest.mark.parametrize("sf", [SF, "odd"])
+def test_entity_resolution_covers_every_record(spark, sf):
+    feed_dir = data_dir(sf)
     out = jobs.debtor_entity_resolution(spark, feed_dir).collect()
     keys = [(r.kind, r.idPessoa) for r in out]
     assert len(keys) == len(set(keys))
