@@ -1,7 +1,7 @@
 """Command line: run one job and write (or show) its result.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/arrears \\
-        -m arrears build_warehouse /data/feeds/2027-01 --target hdfs:///warehouse/arrears
+    spark-submit --py-files arrears.zip --conf spark.checkpoint.dir=hdfs:///shared/arrears \\
+        arrears/__main__.py build_warehouse /data/feeds/2027-01 --target hdfs:///warehouse/arrears
     python -m arrears cumulative_balance_curve /data/feeds/2027-01 --show
     python -m arrears top_debtors_by_balance /data/feeds/2027-01 --output /reports/top --format json
 """
