@@ -46,3 +46,30 @@ def test_create_empty_tables_is_idempotent(spark, scratch_dir):
     assert len({t for t, *_ in first}) == 12
     assert ("fatos_cdas", "valor_saldo", "decimal(15,2)", 5) in first
     assert spark.table("warehouse.fatos_cdas").count() == 0
+
+
+def test_builders_refuse_bad_feeds(spark, scratch_dir):
+    import pytest
+
+    from arrears.plans.staging import DuplicateKeyError
+    from arrears.schemas import FEEDS
+    from tests.feeds import STATUSES, cert
+
+    # Made-up feeds: a status code delivered twice, and two debtors sharing one tax id.
+    rows = {
+        "certificate_feed": [cert(1, 1)],
+        "score_feed": [], "debtor_link_feed": [],
+        "individual_feed": [(1, 1, "Ana", "123")],
+        "company_feed": [(1, 2, "Acme", "123")],
+        "debt_type_feed": [(1, 1, "IPTU", None)],
+        "status_feed": [(c, n, None, None, None, k) for c, n, k in STATUSES] + [(3, "Cobrança bis", None, None, None, "A")],
+    }
+    for name, data in rows.items():
+        spark.createDataFrame(data, FEEDS[name]).write.parquet(f"{scratch_dir}/{name}.parquet")
+    with pytest.raises(DuplicateKeyError):
+        jobs.stage_statuses(spark, scratch_dir, target=scratch_dir + "/out")
+    with pytest.raises(load.LoadError):
+        jobs.build_dim_debtors(spark, scratch_dir, target=scratch_dir + "/out")
+    with pytest.raises(load.LoadError):
+        jobs.build_warehouse(spark, scratch_dir, target=scratch_dir + "/wh")
+    assert load.TableStore(spark, scratch_dir + "/wh").latest_commit() is None
