@@ -34,30 +34,34 @@ STATE_SCHEMA = "line_no long, fk_natureza int, fk_situacao bigint, month date, c
 AGG_KEYS = ["fk_natureza", "fk_situacao", "month"]
 
 
-def _counted(row) -> bool:
-    """A chosen row counts when its balance is present and not negative."""
-    return row["cents"] is not None and not pd.isna(row["cents"]) and row["cents"] >= 0
-
-
-def first_row_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per certificate: emit (-old, +new) contributions when a smaller line_no arrives."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.loc[rows["line_no"].idxmin()]
-    out = []
-    if state.exists:
-        old_line, old_type, old_status, old_month, old_cents, old_counted = state.get
-        if old_line <= best["line_no"]:
-            return
-        if old_counted:
-            out.append((old_type, old_status, old_month, -int(old_cents), -1))
-    counted = bool(_counted(best))
-    cents = None if pd.isna(best["cents"]) else int(best["cents"])
-    fk = None if pd.isna(best["fk_natureza"]) else int(best["fk_natureza"])
-    if counted:
-        out.append((fk, int(best["fk_situacao"]), best["month"], cents, 1))
-    state.update((int(best["line_no"]), fk, int(best["fk_situacao"]), best["month"], cents, counted))
-    if out:
-        yield pd.DataFrame(out, columns=["fk_natureza", "fk_situacao", "month", "cents", "certificates"])
+def _first_row_deltas():
+    """The per-certificate state function.
+
+    Built as a closure so that it is shipped to the Python workers by value:
+    the workers need only pandas and PySpark, not this package.
+    """
+    def first_row_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Per certificate: emit (-old, +new) contributions when a smaller line_no arrives."""
+        rows = pd.concat(list(batches), ignore_index=True)
+        best = rows.loc[rows["line_no"].idxmin()]
+        out = []
+        if state.exists:
+            old_line, old_type, old_status, old_month, old_cents, old_counted = state.get
+            if old_line <= best["line_no"]:
+                return
+            if old_counted:
+                out.append((old_type, old_status, old_month, -int(old_cents), -1))
+        cents = None if pd.isna(best["cents"]) else int(best["cents"])
+        # A chosen row counts when its balance is present and not negative.
+        counted = cents is not None and cents >= 0
+        fk = None if pd.isna(best["fk_natureza"]) else int(best["fk_natureza"])
+        if counted:
+            out.append((fk, int(best["fk_situacao"]), best["month"], cents, 1))
+        state.update((int(best["line_no"]), fk, int(best["fk_situacao"]), best["month"], cents, counted))
+        if out:
+            yield pd.DataFrame(out, columns=["fk_natureza", "fk_situacao", "month", "cents", "certificates"])
+
+    return first_row_deltas
 
 
 def delta_stream(spark: SparkSession, source: str, crosswalk: DataFrame, max_files_per_trigger: int | None = None):
@@ -69,7 +73,7 @@ def delta_stream(spark: SparkSession, source: str, crosswalk: DataFrame, max_fil
         (F.col("ValSaldo") * F.lit(100)).cast("long").alias("cents"),
     )
     return rows.groupBy("numCDA").applyInPandasWithState(
-        first_row_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _first_row_deltas(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
