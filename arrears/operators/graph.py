@@ -1,16 +1,15 @@
-"""Connected components of a bipartite graph by iterative minimum-label propagation.
+"""Connected components of large graphs by alternating star contraction.
 
-The graph is given as edges (left, right), e.g. (certificate, debtor).  Every
-right node starts labelled with its own id.  Each round
+Every edge points from a node to a smaller one. A *large star* moves the larger
+neighbours of each node to the smallest node it knows; a *small star* does so
+with the smaller neighbours. Alternating them turns every component into one
+star around its smallest node, in a number of rounds that grows with the
+logarithm of the component's size. The loop ends when a round changes nothing,
+which is the case only when the components are complete.
 
-1. labels every left node with the minimum label of its right neighbours,
-2. relabels every right node with the minimum label of its left neighbours,
-3. shortcuts labels (a node takes its label's label) to halve long chains.
-
-Both steps are aggregations with map-side combine, so a node with a huge
-degree is reduced in parallel.  The label table (one row per right node) is
-checkpointed every round to keep the lineage short.  The loop stops when no
-label changes; only that count reaches the driver.
+Minima come from aggregates with map-side combine. They are stored before they
+are joined back, so that both sides of the join are shuffled anew and adaptive
+execution can split the rows of a node with very many neighbours.
 """
 
 from __future__ import annotations
@@ -18,34 +17,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.session import cut_lineage
+from arrears.session import stored
+
 
+def _star(edges: DataFrame, large: bool) -> DataFrame:
+    """One contraction of ``edges`` (hi, lo), hi > lo."""
+    if large:
+        edges = edges.unionByName(edges.select(F.col("hi").alias("lo"), F.col("lo").alias("hi")))
+    smallest = stored(edges.groupBy("hi").agg(F.min("lo").alias("root")), "star-minima")
+    # In a large star a node may itself be the smallest it knows.
+    joined = edges.join(smallest, "hi").withColumn("root", F.least("root", "hi"))
+    if large:
+        moved = joined.where("lo > hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+    else:
+        moved = joined.select(F.explode(F.array("hi", "lo")).alias("hi"), F.col("root").alias("lo")).where("hi <> lo")
+    return stored(moved.distinct(), "star-edges")
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Returns (right node labels, left node labels): columns (node, label).
 
-    The label of a component is the smallest right-node id in it.
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Component of every node that has an edge: (node, label), the label being the smallest node.
+
+    ``left`` and ``right`` name columns of one type; edges with a NULL end and
+    loops on one node connect nothing.
     """
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
-    e = cut_lineage(e)
-    labels = e.select(F.col("r").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        left_labels = e.join(labels.withColumnRenamed("node", "r"), "r").groupBy("l").agg(
-            F.min("label").alias("label")
-        )
-        proposed = e.join(left_labels, "l").groupBy(F.col("r").alias("node")).agg(F.min("label").alias("label"))
-        # Shortcut: take the label of the current label, when smaller.
-        hop = proposed.alias("a").join(
-            proposed.alias("b"), F.col("a.label") == F.col("b.node"), "left"
-        ).select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        hop = cut_lineage(hop)
-        changed = hop.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = hop
-        if changed == 0:
+    a, b = F.col(left), F.col(right)
+    current = stored(edges.where(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct(), "star-edges")
+    state = None
+    while True:
+        found = current.agg(F.count("*"), F.expr("bit_xor(xxhash64(hi, lo))")).first()
+        if found == state or not found[0]:
             break
-    left_labels = e.join(labels.withColumnRenamed("node", "r"), "r").groupBy(F.col("l").alias("node")).agg(
-        F.min("label").alias("label")
-    )
-    return labels, left_labels
+        state = found
+        current = _star(_star(current, large=True), large=False)
+    roots = current.select(F.col("lo").alias("node"), F.col("lo").alias("label")).distinct()
+    return current.select(F.col("hi").alias("node"), F.col("lo").alias("label")).unionByName(roots)
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
+    """Components of a graph between two kinds of nodes: (right labels, left labels), each (node, label).
+
+    The label of a component is its smallest right node. Every left node is
+    replaced by links from its right neighbours to the smallest of them.
+    """
+    e = stored(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).where("l IS NOT NULL AND r IS NOT NULL").distinct(), "edges")
+    hubs = stored(e.groupBy("l").agg(F.min("r").alias("hub")), "hubs")
+    joined = connected_components(e.join(hubs, "l"), "r", "hub")
+    nodes = e.select(F.col("r").alias("node")).distinct()
+    right_labels = stored(nodes.join(joined, "node", "left").select("node", F.coalesce("label", "node").alias("label")), "components")
+    left_labels = hubs.join(right_labels, F.col("hub") == F.col("node")).select(F.col("l").alias("node"), "label")
+    return right_labels, left_labels

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import tempfile
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,23 @@ def work_dir(spark: SparkSession, job: str, key: str) -> str:
     return f"{checkpoint_dir(spark)}/arrears/{job}/{digest}"
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path nobody has used yet, below the shared folder."""
+    return f"{checkpoint_dir(spark)}/arrears/tables/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet in the shared folder and reads it back.
+
+    This cuts the lineage: a lost executor costs a read, not a recomputation.
+    Unlike a checkpoint, the table forgets how its rows were partitioned, so a
+    later join shuffles both sides anew and adaptive execution can split hot keys.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (survives executor loss)."""
     ensure_checkpointing(df.sparkSession)
