@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrears.llm import byte_substrings
 from arrears.llm import exact_duplicates as exact
 from arrears.llm import language_id
+from arrears.llm import near_duplicates as near
+from arrears.llm import word_windows
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +27,18 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = language_id.train(docs.where(~held_out))
     return language_id.predict(docs, model).withColumn("held_out", held_out)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document its group of near copies."""
+    return near.near_duplicates(_table(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand earlier in the corpus, in passages of 20 words."""
+    return word_windows.remove_repeated_passages(_table(spark, folder, "documents")).drop("kept_text")
+
+
+def remove_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document covered by 200-byte strings that occur elsewhere."""
+    return byte_substrings.remove_repeated_substrings(_table(spark, folder, "documents")).drop("kept")

@@ -1,29 +1,11 @@
-"""Intermediate tables in the shared folder of the session."""
+"""Selection of rows by a stored list of ids."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.session import BROADCAST_MAX_ROWS, checkpoint_dir
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path nobody has used yet, below the folder named by ``spark.checkpoint.dir``."""
-    return f"{checkpoint_dir(spark)}/arrears/llm/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` as Parquet and reads it back.
-
-    This cuts the lineage (a lost executor costs a read, not a recomputation),
-    and later joins shuffle both sides anew, so that Spark can split hot keys.
-    """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from arrears.session import broadcast_if_small
 
 
 def only_ids(df: DataFrame, ids: DataFrame, id_col: str, how: str = "left_semi") -> DataFrame:
@@ -32,5 +14,4 @@ def only_ids(df: DataFrame, ids: DataFrame, id_col: str, how: str = "left_semi")
     ``ids`` travels to every executor while it has at most a million rows, so
     the texts stay where they are; a larger one makes both sides shuffle.
     """
-    ids = ids.select(F.col(id_col))
-    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_MAX_ROWS else ids, id_col, how)
+    return df.join(broadcast_if_small(ids.select(F.col(id_col))), id_col, how)
