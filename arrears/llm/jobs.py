@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm import byte_substrings
+from arrears.llm import byte_substrings, decontamination
 from arrears.llm import exact_duplicates as exact
 from arrears.llm import language_id
 from arrears.llm import near_duplicates as near
-from arrears.llm import word_windows
+from arrears.llm import packing, quality, token_counts, word_windows
+
+
+def tokenizer_path() -> str:
+    """The tokenizer of packed sequences, in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +49,24 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document covered by 200-byte strings that occur elsewhere."""
     return byte_substrings.remove_repeated_substrings(_table(spark, folder, "documents")).drop("kept")
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_path())
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and word pieces of every document."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_path())
+
+
+def grade_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document, and whether it's good enough to keep."""
+    docs = _table(spark, folder, "documents")
+    return quality.graded_documents(docs, docs, _table(spark, folder, "labels"))
+
+
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain items of the benchmark."""
+    return decontamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
