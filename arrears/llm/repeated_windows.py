@@ -32,6 +32,7 @@ from arrears.session import stored
 BUCKET_BYTES = 4 << 20
 #: Text whose strings are packed together.
 FLUSH_BYTES = 12 << 20
+ZSTD_LEVEL = 6
 #: Packed bytes of a bucket in memory beyond which frequent minimisers leave it.
 SPLIT_BYTES = 48 << 20
 PACKED = pa.schema(
@@ -133,7 +134,7 @@ def _pack(kind: WindowKind, buckets: int) -> Callable[[Iterator[pa.RecordBatch]]
         blobs = []
         for a, b in zip(start, np.append(start[1:], len(order))):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, PACKED, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            with pa.ipc.new_stream(sink, PACKED, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=ZSTD_LEVEL))) as out:
                 out.write_table(table.slice(a, b - a))
             blobs.append(sink.getvalue().to_pybytes())
         return pa.record_batch({"bucket": pa.array(found.astype(np.int32)), "strings": pa.array(blobs, pa.binary())})

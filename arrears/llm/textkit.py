@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are worked on at once; the arrays of a chunk take some 50 times as much.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 3 << 19
 #: Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 
@@ -70,7 +70,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of BASE and of its inverse, at least ``n`` of each."""
-    return _powers(1 << max(22, int(n).bit_length()))
+    return _powers(1 << max(21, int(n).bit_length()))
 
 
 @dataclass
