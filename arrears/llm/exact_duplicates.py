@@ -32,8 +32,8 @@ ROCKSDB = {
 }
 
 
-def stamp(docs: DataFrame, id_col: str, text_col: str, digest_bytes: int) -> DataFrame:
-    """Per document: id, file of origin ('' if it comes from none), SHA-256 of the text with A-Z in lower case."""
+def stamp(docs: DataFrame, id_col: str, text_col: str, origin: Column, digest_bytes: int) -> DataFrame:
+    """Per document: id, file of origin, SHA-256 of the text with A-Z in lower case."""
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,7 +48,7 @@ def stamp(docs: DataFrame, id_col: str, text_col: str, digest_bytes: int) -> Dat
             )
 
     rows = docs.select(
-        F.col(id_col).alias("id"), F.input_file_name().alias("origin"), F.col(text_col).cast("binary").alias("text")
+        F.col(id_col).alias("id"), origin.alias("origin"), F.col(text_col).cast("binary").alias("text")
     )
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(digests, f"id {kind}, origin string, digest binary, sha256 string")
@@ -85,16 +85,19 @@ def _normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), upper, upper.lower())
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digest_bytes: int = 32) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", origin: Column | None = None, digest_bytes: int = 32
+) -> DataFrame:
     """One row per row of ``docs``: id, keep_id, group_size, kept, text_sha256, keep_origin.
 
+    ``origin`` says where a document's content lies, such as ``input_file_name()`` for a table read from files.
     ``digest_bytes`` is the length of the digest that the state is keyed by.
     """
     if not docs.take(1):
         none = docs.select(F.col(id_col), F.col(id_col).alias("keep_id"))
         return none.selectExpr("*", "0L AS group_size", "true AS kept", "'' AS text_sha256", "'' AS keep_origin").limit(0)
     folder = new_folder(docs.sparkSession, "digests")
-    stamp(docs, id_col, text_col, digest_bytes).write.parquet(folder)
+    stamp(docs, id_col, text_col, F.lit("") if origin is None else origin, digest_bytes).write.parquet(folder)
     stamps = docs.sparkSession.read.parquet(folder)
     groups = stored(_keep_in_state(stamps, folder), "digest-groups")
 

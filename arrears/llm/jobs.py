@@ -25,7 +25,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the equal one that stays."""
-    return exact.exact_duplicates(_table(spark, folder, "documents"))
+    return exact.exact_duplicates(_table(spark, folder, "documents"), origin=F.input_file_name())
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +63,7 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def grade_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document, and whether it's good enough to keep."""
-    docs = _table(spark, folder, "documents")
-    return quality.graded_documents(docs, docs, _table(spark, folder, "labels"))
+    return quality.graded_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
 
 
 def find_contamination(spark: SparkSession, folder: str) -> DataFrame:

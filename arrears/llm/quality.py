@@ -6,8 +6,9 @@ K - 1 ordered thresholds cut the scores into grades (a cumulative logit model):
     P(grade > k) = sigmoid(score - threshold[k])
 
 which gives an expected grade and the chance of at least a wanted grade. Features
-are hashed: which words occur (case and punctuation don't count), which runs of
-punctuation stand how often, and how much of a text is upper case or repetition.
+are hashed: which words and beginnings of words occur (case and punctuation don't
+count), which runs of punctuation stand how often, and how much of a text is upper
+case or repetition.
 A word counts by its presence, however long the text, so one insult among
 thousands of words weighs as much as in a short text.
 
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrears.llm.store import only_ids
 from arrears.llm.textkit import BASE, FOLDED, byte_codes, find_words, mix64, text_buffer, text_chunks
 from arrears.session import stored
 
@@ -35,6 +37,8 @@ SAMPLE = 20_000
 #: Features that get a weight at most, and how many standard errors their link to the grade must exceed.
 FEATURES, EVIDENCE = 4096, 5.0
 TOXIC, POOR, GOOD = 0, 1, 2
+#: Bytes at the beginning of a longer word that make a feature.
+STEMS = (5, 6, 7, 8)
 PUNCTUATION = byte_codes(np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)]), fold_case=False)
 
 
@@ -52,22 +56,37 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     marks = find_words(data, offsets, PUNCTUATION)
     count = np.maximum(np.diff(words.bounds), 1)
 
-    def distinct(texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def distinct(texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One place of each text and hash, and how often both occur."""
         order = np.lexsort((hashes, texts))
-        texts, hashes = texts[order], hashes[order]
-        new = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])])) if len(order) else order
-        return texts[new], hashes[new], np.diff(np.append(new, len(order)))
-
-    word_text, word, _ = distinct(words.text_of, words.hashes)
-    mark_text, mark, times = distinct(marks.text_of, marks.hashes)
-    mark = mark ^ _levels(1, times / count[mark_text])
+        sorted_texts, sorted_hashes = texts[order], hashes[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (sorted_hashes[1:] != sorted_hashes[:-1]) | (sorted_texts[1:] != sorted_texts[:-1])
+        new = np.flatnonzero(new)
+        return order[new], np.diff(np.append(new, len(order)))
+
+    at, _ = distinct(words.text_of, words.hashes)
+    word_text, word = words.text_of[at], words.hashes[at]
+    # Beginnings of longer words stand for all words built on them.
+    stem_texts, stems = [], []
+    begin, size, total = words.starts[at], (words.ends - words.starts)[at], np.zeros(len(at), np.uint64)
+    for i in range(max(STEMS)):
+        longer = size > i + 1
+        begin, size, total, text = begin[longer], size[longer], total[longer], (stem_text if i else word_text)[longer]
+        total, stem_text = total * np.uint64(BASE) + FOLDED[data[begin + i]], text
+        if i + 1 in STEMS:
+            stem_texts.append(text)
+            stems.append(mix64(total + np.uint64(i)))
+    at, times = distinct(marks.text_of, marks.hashes)
+    mark_text = marks.text_of[at]
+    mark = marks.hashes[at] ^ _levels(1, times / count[mark_text])
     repeated = _levels(2, np.bincount(word_text, minlength=n) / count)
     capitals = np.concatenate([[0], np.cumsum((data >= 65) & (data <= 90))])[offsets]
     upper = _levels(3, np.diff(capitals) / np.maximum(np.diff(offsets), 1))
-    texts = np.concatenate([word_text, mark_text, np.arange(n), np.arange(n)])
-    hashes = np.concatenate([word, mark, repeated, upper])
-    texts, buckets, _ = distinct(texts, mix64(hashes + np.uint64(BASE)) % np.uint64(BUCKETS))
-    return texts, buckets.astype(np.int64)
+    texts = np.concatenate([word_text, mark_text, np.arange(n), np.arange(n), *stem_texts])
+    buckets = mix64(np.concatenate([word, mark, repeated, upper, *stems]) + np.uint64(BASE)) % np.uint64(BUCKETS)
+    at, _ = distinct(texts, buckets)
+    return texts[at], buckets[at].astype(np.int64)
 
 
 @dataclass
@@ -145,7 +164,7 @@ def fit_grades(rated: DataFrame, text_col: str = "text", grade_col: str = "grade
     linked = (
         each.groupBy("feature")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("grade").alias("s"))
-        .where(F.col("n") >= 5)
+        .where(F.col("n") >= 4)
         .withColumn("z", F.abs(F.col("s") - F.col("n") * mean) / F.sqrt(F.col("n") * (1 - F.col("n") / (total + 1)) * max(variance, 1e-9)))
         .where(F.col("z") > EVIDENCE)
         .orderBy(F.desc("z"), "feature")
@@ -184,10 +203,16 @@ def grade(docs: DataFrame, model: GradeModel, wanted: int, id_col: str = "doc_id
     return rows.mapInArrow(score, f"id {kind}, expected_grade double, chance double").withColumnRenamed("id", id_col)
 
 
-def graded_documents(docs: DataFrame, ratings_of: DataFrame, labels: DataFrame) -> DataFrame:
-    """Grades ``docs`` with a model learnt from the rated ones among ``ratings_of``.
+def graded_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Grades ``docs`` with a model learnt from those that ``labels`` rates.
 
     Per row: doc_id, expected_grade, chance of a good document, and accepted: whether good is the likelier case.
     """
-    model = fit_grades(rated_sample(ratings_of, labels))
+    model = fit_grades(rated_sample(docs, labels))
     return grade(docs, model, GOOD).withColumn("accepted", F.col("chance") >= 0.5)
+
+
+def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The good ones of ``docs``, with their columns; the model is learnt from those that ``labels`` rates."""
+    rejected = stored(graded_documents(docs, labels).where("NOT accepted").select("doc_id").distinct(), "rejected")
+    return only_ids(docs, rejected, "doc_id", "left_anti").select(docs.columns)
