@@ -17,7 +17,9 @@ pairs of a large group:
 
 1. documents with the same words are represented by one of them;
 2. each member of a bucket is compared with one centre; centres differ by band;
-3. pairs of a bucket that these links have not brought together are compared too.
+3. while a bucket holds many texts that these links have not brought together, they
+   are compared with a further centre from its main group;
+4. the few pairs of a bucket that are still in different groups are all compared.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ from arrears.session import broadcast_if_small, stored
 RUN_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 6
+#: Pairs for each member of an open bucket that are few enough to compare all.
+PAIRS_PER_MEMBER = 8
 #: XORed with ids, these give four orders, each with another smallest member.
 CENTRE_ORDERS = (0, 0x2B5A6F1D3C49, 0x5A17C3E2D0B4, 0x74E9185B6A2F)
 
@@ -181,21 +185,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(in_bands.drop("band").join(broadcast_if_small(shared), "bucket"), "bucket-members")
     links = _verified(members.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), texts)
 
-    # What the centres have not joined.
-    labels = stored(connected_components(links, "a", "b"), "first-groups").withColumnRenamed("node", "id")
-    labelled = stored(members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")), "labelled-members")
-    per_label = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-    mains = stored(
-        per_label.groupBy("bucket").agg(F.max_by("label", "n").alias("main"), F.count(F.lit(1)).alias("labels")).where("labels > 1"),
-        "open-buckets",
-    )
-    still = stored(labelled.join(broadcast_if_small(mains), "bucket").where("id <> centre"), "open-members")
-    a = still.where("label <> main").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("id", "label", "runs")])
-    missed = a.join(still, "bucket").where(
-        f"label_a <> label AND (label = main OR id_a < id) AND least(runs_a, runs) >= {SIMILARITY} * greatest(runs_a, runs)"
-    )
-    more = _verified(missed.select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct(), texts)
-    groups = stored(connected_components(links.unionByName(more), "a", "b"), "groups").withColumnRenamed("node", "first")
+    before = None
+    while True:
+        # Buckets that still hold several groups, and the pairs that comparing all their texts would take.
+        labels = stored(connected_components(links, "a", "b"), "groups")
+        labelled = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+        labelled = stored(labelled, "labelled-members")
+        per_label = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+        per_bucket = per_label.groupBy("bucket").agg(F.max_by("label", "n").alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"))
+        mains = stored(per_bucket.where("most < n"), "open-buckets")
+        pairs, rows = mains.selectExpr("sum((n - most) * n)", "sum(n)").first()
+        still = labelled.join(broadcast_if_small(mains.select("bucket", "main")), "bucket")
+        if not pairs or pairs <= PAIRS_PER_MEMBER * rows or (before and pairs > before / 2):
+            break
+        # Another member of each bucket's main group becomes the centre for those outside it.
+        turn = F.xxhash64("id", F.lit(pairs))
+        centres = stored(still.where("label = main").groupBy("bucket").agg(F.min_by("id", turn).alias("b")), "next-centres")
+        outside = still.where("label <> main").join(broadcast_if_small(centres), "bucket")
+        links = links.unionByName(_verified(outside.select(F.col("id").alias("a"), "b").distinct(), texts))
+        before = pairs
+
+    if pairs:
+        still = stored(still.where("id <> centre"), "open-members")
+        a = still.where("label <> main").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("id", "label", "runs")])
+        missed = a.join(still, "bucket").where(
+            f"label_a <> label AND (label = main OR id_a < id) AND least(runs_a, runs) >= {SIMILARITY} * greatest(runs_a, runs)"
+        )
+        more = _verified(missed.select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct(), texts)
+        if more.take(1):
+            labels = stored(connected_components(links.unionByName(more), "a", "b"), "groups")
+    groups = labels.withColumnRenamed("node", "first")
 
     found = stored(
         member_of.join(groups, "first", "left").select("id", F.coalesce("label", "first").alias("group_id")), "grouped"
