@@ -9,9 +9,9 @@ from arrears.schemas import MONEY
 
 # Accepted registration-date layout: YYYY-MM-DD, optionally a space or T and
 # HH:MM:SS with optional fractional seconds.
-REGISTRATION_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+REGISTRATION_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 # A decimal numeral: optional minus sign, digits, optional point and digits.
-DECIMAL_NUMERAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_NUMERAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Registration dates before this instant are replaced by it.
 DATE_FLOOR = "1980-01-01 00:00:00"
 

@@ -7,14 +7,15 @@ lower-cased.  Nothing is trimmed, so a leading space still counts.
 Spark has no Unicode-normalisation function, so the decomposition is done with
 ``translate``: the mapping from each precomposed letter to its base letter is
 derived at import time from the Unicode database (``unicodedata``), for every
-character of the Latin, Greek and Cyrillic blocks whose canonical decomposition
-is one base character followed by combining marks.  Marks that arrive already
+character whose canonical decomposition is one base character, followed by
+combining marks or by nothing.  Marks that arrive already
 decomposed are removed with a ``\\p{M}`` regular expression.  All of it stays
 inside Spark's generated code; no Python runs per row.
 """
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -22,19 +23,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# Blocks whose precomposed letters are decomposed by ``translate``: Latin-1
-# Supplement through Cyrillic, and Latin Extended Additional plus Greek Extended.
-LATIN_GREEK_CYRILLIC = range(0x00C0, 0x0500)
-LATIN_EXTENDED_ADDITIONAL = range(0x1E00, 0x2000)
-
-
 @lru_cache(maxsize=1)
 def _decomposition_table() -> tuple[str, str]:
     source, target = [], []
-    for code in [*LATIN_GREEK_CYRILLIC, *LATIN_EXTENDED_ADDITIONAL]:
+    for code in range(0x80, sys.maxunicode + 1):
         ch = chr(code)
         nfd = unicodedata.normalize("NFD", ch)
-        if nfd == ch or len(nfd) < 2:
+        if nfd == ch:
             continue
         base, marks = nfd[0], nfd[1:]
         if unicodedata.combining(base) or not all(unicodedata.category(m).startswith("M") for m in marks):
@@ -58,7 +53,9 @@ def fold(c: Column | str) -> Column:
 def fold_text(text: str) -> str:
     """The same folding for a Python string (used for parameters and tests)."""
     nfd = unicodedata.normalize("NFD", text)
-    return "".join(ch for ch in nfd if not unicodedata.category(ch).startswith("M")).lower()
+    unmarked = "".join(ch for ch in nfd if not unicodedata.category(ch).startswith("M"))
+    # Hangul syllables fall into letters, not marks; ``fold`` leaves them whole.
+    return unicodedata.normalize("NFC", unmarked).lower()
 
 
 def like_contains(c: Column | str, text: str) -> Column:

@@ -168,6 +168,7 @@ def status_group_of_statuses(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def search_certificates(spark: SparkSession, feed_dir: str, **filters) -> DataFrame:
     """Certificate search; see ``reports.search_certificates`` for the filters."""
+    reports.check_search_arguments(**filters)  # Before anything is looked up.
     return reports.search_certificates(warehouse(spark, feed_dir), **filters)
 
 

@@ -29,20 +29,14 @@ def blank_repeated(
     """Sets ``value`` to NULL on every row but the first (by ``order``) that holds it.
 
     Values compare after ``normalize``; NULLs never repeat.  The first holder of
-    each value comes from an aggregate with map-side combine, joined back on the
-    value, and rows with a NULL value bypass the join so that they cannot all
-    land in one task.  ``order`` must be unique among the rows.
+    each value comes from an aggregate with map-side combine.  It is joined back
+    on ``order``, which must be unique among the rows, so the rows that share one
+    value never meet in one task.
     """
-    key = normalize(F.col(value))
-    with_key = df.withColumn("_vkey", key)
-    present = with_key.where(F.col("_vkey").isNotNull())
-    absent = with_key.where(F.col("_vkey").isNull())
-    holders = present.groupBy("_vkey").agg(F.min(order).alias("_holder"))
-    kept = present.join(holders, "_vkey", "inner").withColumn(
-        value, F.when(F.col(order) == F.col("_holder"), F.col(value))
-    )
-    cols = df.columns
-    return kept.select(cols).unionByName(absent.select(cols))
+    keyed = df.select(normalize(F.col(value)).alias("_vkey"), F.col(order).alias("_holder"))
+    holders = keyed.where(F.col("_vkey").isNotNull()).groupBy("_vkey").agg(F.min("_holder").alias("_holder"))
+    kept = df.join(holders.select("_holder"), F.col(order) == F.col("_holder"), "left")
+    return kept.withColumn(value, F.when(F.col("_holder").isNotNull(), F.col(value))).select(df.columns)
 
 
 def union_with_precedence(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

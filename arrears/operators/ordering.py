@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrears.operators.ranking import global_row_number
+
 # Case- and accent-insensitive collation for report order by name.
 NAME_COLLATION = "UNICODE_CI_AI"
-# Largest skip + limit Spark's top-k accepts.
-MAX_ROWS = 2**31 - 1
+# Rows that a top-k gathers in one task at most; larger pages are cut from numbered rows.
+TOP_ROWS = 100_000
 
 
 def sort_by_choice(df: DataFrame, choices: dict[str, str], key: str, direction: str, tie_breaker: str) -> DataFrame:
@@ -26,15 +30,21 @@ def by_label(name: Column | str) -> Column:
     return F.collate(F.col(name) if isinstance(name, str) else name, NAME_COLLATION)
 
 
-def paginate(df: DataFrame, skip: int = 0, limit: int = 100) -> DataFrame:
-    """Offset paging; after a sort Spark plans it as a top-k of skip + limit rows."""
+def paginate(df: DataFrame, order: Sequence[Column | str], skip: int = 0, limit: int = 100) -> DataFrame:
+    """Rows skip + 1 to skip + limit in ``order``, which must be total.
+
+    Pages near the start are planned as a top-k. Others come from a numbering of
+    all rows by ranges, so that no page has to fit in one task.
+    """
     if skip < 0:
         raise ValueError("skip must be >= 0")
     if limit <= 0:
         raise ValueError("limit must be > 0")
-    if skip + limit > MAX_ROWS:
-        raise ValueError("skip + limit must fit in a 32-bit integer")
-    return df.offset(skip).limit(limit)
+    if skip + limit <= TOP_ROWS:
+        return df.orderBy(*order).offset(skip).limit(limit)
+    row = F.col("_row")
+    numbered = global_row_number(df, order, "_row")
+    return numbered.where((row > skip) & (row <= skip + limit)).orderBy(row).drop("_row")
 
 
 def sorted_small(df: DataFrame, *cols) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 def conditional_share(df: DataFrame, keys: Sequence[str], conditions: dict[str, Column], scale: int = 5) -> DataFrame:
     """Per group, 100 * (rows meeting each condition) / (all rows), rounded half up.
 
-    All shares come from one aggregation (map-side combined); the division is
-    decimal so the rounding is exact.
+    All shares come from one aggregation (map-side combined).
     """
     aggs = [F.count(F.lit(1)).alias("_n")] + [F.count_if(c).alias(name) for name, c in conditions.items()]
     out = df.groupBy(*keys).agg(*aggs)
@@ -20,9 +19,15 @@ def conditional_share(df: DataFrame, keys: Sequence[str], conditions: dict[str,
 
 
 def percent(part: Column, whole: Column, scale: int = 5) -> Column:
-    """100 * part / whole in decimal arithmetic, rounded half up to ``scale``, as double."""
-    ratio = part.cast("decimal(25,2)") * F.lit(100) / whole.cast("decimal(25,2)")
-    return F.round(ratio, scale).cast("double")
+    """100 * part / whole, rounded half up to ``scale`` decimals once, as double.
+
+    Both are amounts or counts of at least 0, whole more than 0. In hundredths
+    they are whole numbers, so that the rounding is an exact integer division.
+    """
+    cents = [(c.cast("decimal(25,2)") * F.lit(100)).cast("decimal(27,0)") for c in (part, whole)]
+    doubled = (cents[1] * F.lit(2)).cast("decimal(38,0)")
+    steps = (cents[0] * F.lit(2 * 10 ** (scale + 2)) + cents[1]).cast("decimal(38,0)")
+    return ((steps - steps % doubled) / doubled).cast("bigint") / F.lit(10.0**scale)
 
 
 def running_sum(c: Column | str, partition: Sequence[str], order: Sequence[str]) -> Column:

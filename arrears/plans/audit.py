@@ -6,7 +6,7 @@ All of them are aggregations or anti-joins planned by Catalyst; only their
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from arrears.operators.quality import check_result_contract
 from arrears.plans import reports
 from arrears.plans.staging import chosen_certificate_rows
 from arrears.plans.warehouse import Warehouse
+from arrears.session import stored
 from arrears.sources.feeds import Feeds
 
 # Natural key of every raw feed.
@@ -170,9 +171,10 @@ def certificate_rejects(feeds: Feeds) -> DataFrame:
     all; it is reported as ``invalid_balance``.
     """
     lines = _once_per_line(feeds.certificates)
-    w = Window.partitionBy("numCDA").orderBy("line_no")
-    ranked = lines.withColumn("_rn", F.row_number().over(w)).withColumn("_bal", round_balance("ValSaldo"))
-    reason = (F.when(F.col("_rn") > 1, F.lit("duplicate"))
+    # The chosen lines are joined on the line, not on the number, which may repeat without bound.
+    chosen = lines.groupBy("numCDA").agg(F.min("line_no").alias("_chosen")).select("_chosen")
+    ranked = lines.join(chosen, F.col("line_no") == F.col("_chosen"), "left").withColumn("_bal", round_balance("ValSaldo"))
+    reason = (F.when(F.col("_chosen").isNull(), F.lit("duplicate"))
               .when(F.col("_bal").isNull(), F.lit("invalid_balance"))
               .when(F.col("_bal") < F.lit(0), F.lit("negative_balance")))
     return ranked.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
@@ -199,7 +201,8 @@ def _repeated(feed: DataFrame, tax: str, kind: str) -> DataFrame:
     holders = present.groupBy("_k").agg(
         F.min("line_no").alias("_holder_line"), F.min_by("idpessoa", "line_no").alias("holder_id")
     )
-    lost = present.join(holders, "_k", "inner").where(F.col("line_no") != F.col("_holder_line"))
+    # Stored, so that the join shuffles both sides and can split the rows of a tax id held by very many.
+    lost = present.join(stored(holders, "tax-id-holders"), "_k", "inner").where(F.col("line_no") != F.col("_holder_line"))
     return lost.select(
         F.lit(kind).alias("kind"), F.col("idpessoa").alias("idPessoa"), F.col(tax).alias("tax_id"), "holder_id"
     )

@@ -48,6 +48,32 @@ class SearchArgumentError(ValueError):
     """An invalid search argument, rejected before any data is read."""
 
 
+def check_search_arguments(
+    minSaldo: float | None = None,
+    maxSaldo: float | None = None,
+    minAno: int | None = None,
+    maxAno: int | None = None,
+    sort_by: str = "ano",
+    sort_order: str = "asc",
+    skip: int = 0,
+    limit: int = 100,
+    **others,
+) -> None:
+    """Raises ``SearchArgumentError`` for arguments that ``search_certificates`` refuses."""
+    if minSaldo is not None and maxSaldo is not None and minSaldo > maxSaldo:
+        raise SearchArgumentError("minSaldo must not exceed maxSaldo")
+    if minAno is not None and maxAno is not None and minAno > maxAno:
+        raise SearchArgumentError("minAno must not exceed maxAno")
+    if sort_by not in ("ano", "valor"):
+        raise SearchArgumentError("sort_by must be 'ano' or 'valor'")
+    if sort_order not in ("asc", "desc"):
+        raise SearchArgumentError("sort_order must be 'asc' or 'desc'")
+    if skip < 0:
+        raise SearchArgumentError("skip must be >= 0")
+    if limit <= 0:
+        raise SearchArgumentError("limit must be > 0")
+
+
 def search_certificates(
     wh: Warehouse,
     numCDA: str = "",
@@ -69,20 +95,7 @@ def search_certificates(
     the fact is stored); the sort plus offset and limit plan as a top-k, so the
     fact is never globally sorted.
     """
-    if minSaldo is not None and maxSaldo is not None and minSaldo > maxSaldo:
-        raise SearchArgumentError("minSaldo must not exceed maxSaldo")
-    if minAno is not None and maxAno is not None and minAno > maxAno:
-        raise SearchArgumentError("minAno must not exceed maxAno")
-    if sort_by not in ("ano", "valor"):
-        raise SearchArgumentError("sort_by must be 'ano' or 'valor'")
-    if sort_order not in ("asc", "desc"):
-        raise SearchArgumentError("sort_order must be 'asc' or 'desc'")
-    if skip < 0:
-        raise SearchArgumentError("skip must be >= 0")
-    if limit <= 0:
-        raise SearchArgumentError("limit must be > 0")
-    if skip + limit > 2**31 - 1:
-        raise SearchArgumentError("skip + limit must fit in a 32-bit integer")
+    check_search_arguments(minSaldo, maxSaldo, minAno, maxAno, sort_by, sort_order, skip, limit)
     year = as_of_year if as_of_year is not None else datetime.date.today().year
 
     if numCDA and not (re.fullmatch(r"-?(0|[1-9][0-9]*)", numCDA) and -(2**63) <= int(numCDA) < 2**63):
@@ -103,7 +116,7 @@ def search_certificates(
 
     key = F.col("ano_inscricao") if sort_by == "ano" else F.col("valor_saldo")
     key = key.asc() if sort_order == "asc" else key.desc()
-    page = paginate(rows.orderBy(key, F.col("num_cda").asc()), skip, limit)
+    page = paginate(rows, [key, F.col("num_cda").asc()], skip, limit)
     return _search_output(page, year)
 
 

@@ -34,9 +34,9 @@ def test_ordering(names):
     assert ordered == [4, 1, 2, 5, 3]
     labels = [r.name for r in names.where(F.col("name").isNotNull()).orderBy(by_label("name"), "id").collect()]
     assert labels[:2] == ["Ágil", "agil"] and labels[2:] == ["Beta", "cobra"]
-    assert [r.id for r in paginate(names.orderBy("id"), 1, 2).collect()] == [2, 3]
+    assert [r.id for r in paginate(names, ["id"], 1, 2).collect()] == [2, 3]
     with pytest.raises(ValueError):
-        paginate(names, -1, 2)
+        paginate(names, ["id"], -1, 2)
     with pytest.raises(ValueError):
         sort_by_choice(names, {"valor": "v"}, "id", "asc", "id")
 
