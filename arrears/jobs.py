@@ -15,7 +15,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.plans import analytics, approximate, audit, load, merge, reports
+from arrears.plans import analytics, approximate, audit, load, merge, portfolio, reports
 from arrears.plans.warehouse import Warehouse
 from arrears.schemas import FEEDS, STAGING, WAREHOUSE, WAREHOUSE_ORDER
 from arrears.session import work_dir
@@ -516,3 +516,41 @@ def stream_debtor_bridge(spark: SparkSession, feed_dir: str, target: str | None
 def debtor_recovery_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The 100 debtors with the largest expected recovery (balance times score)."""
     return reports.debtor_recovery_ranking(warehouse(spark, feed_dir))
+
+
+# ---------------------------------------------------------------- portfolio studies
+def later_delivery(spark: SparkSession, feed_dir: str) -> Warehouse:
+    """The tables that the next delivery of certificates gives with the other feeds as they are."""
+    feeds = Feeds(spark, feed_dir)
+    later = spark.read.parquet(f"{feed_dir.rstrip('/')}/later_certificate_feed.parquet")
+    return Warehouse.from_feeds(Feeds.from_frames(spark, {**{name: feeds[name] for name in FEEDS}, "certificate_feed": later}))
+
+
+def status_transition_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Certificates moving between status groups from one delivery to the next."""
+    return portfolio.status_transition_matrix(from_feeds(spark, feed_dir), later_delivery(spark, feed_dir))
+
+
+def balance_rollforward(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Opening to closing balance per debt type between two deliveries."""
+    return portfolio.balance_rollforward(from_feeds(spark, feed_dir), later_delivery(spark, feed_dir))
+
+
+def debtor_statements(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Statement of account of every debtor."""
+    return portfolio.debtor_statements(warehouse(spark, feed_dir))
+
+
+def debtor_status_positions(spark: SparkSession, feed_dir: str, **filters) -> DataFrame:
+    """Certificates and balance per debtor and status; see ``portfolio.debtor_status_positions`` for the filters."""
+    return portfolio.debtor_status_positions(warehouse(spark, feed_dir), **filters)
+
+
+def time_to_payment_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Share of debts still unpaid by months since registration."""
+    return portfolio.time_to_payment_curve(warehouse(spark, feed_dir))
+
+
+def score_model_comparison(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How well each scoring model tells paid certificates from unpaid ones."""
+    return portfolio.score_model_comparison(warehouse(spark, feed_dir), Feeds(spark, feed_dir).scores)

@@ -43,6 +43,47 @@ def _target_partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _numbered_by_ranges(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Rows dealt out and sorted by ranges of ``order``, with their partition and place in it; checkpointed."""
+    return cut_lineage(
+        df.repartitionByRange(_target_partitions(df, partitions), *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
+    )
+
+
+def running_within_groups(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    rank_col: str,
+    sum_col: str,
+    partitions: int | None = None,
+    single_task_max_rows: int | None = None,
+) -> DataFrame:
+    """Adds each row's number 1..n within its group in ``order``, and the sum of ``value`` up to and including it.
+
+    ``order`` must be total within a group. Large groups are split by ranges as
+    in ``rank_within_groups``; what stands before a range is added to its rows.
+    """
+    limit = SINGLE_TASK_MAX_ROWS if single_task_max_rows is None else single_task_max_rows
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    if (df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0) <= limit:
+        w = Window.partitionBy(*groups).orderBy(*order)
+        return df.withColumns({rank_col: F.row_number().over(w).cast("long"), sum_col: F.sum(value).over(w.rowsBetween(*so_far))})
+    numbered = _numbered_by_ranges(df, [F.col(c) for c in (*groups, *order)], partitions)
+    parts = numbered.groupBy(*groups, "_pid").agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"{c}_before": F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in ("_rows", "_sum")}
+    offsets = broadcast_if_small(parts.withColumns(before).drop("_rows", "_sum"))
+    w = Window.partitionBy(*groups, "_pid").orderBy("_pos")
+    here = numbered.withColumns({rank_col: F.row_number().over(w).cast("long"), sum_col: F.sum(value).over(w.rowsBetween(*so_far))})
+    added = {rank_col: F.col(rank_col) + F.col("_rows_before"), sum_col: F.col(sum_col) + F.col("_sum_before")}
+    return here.join(offsets, [*groups, "_pid"]).withColumns(added).drop("_pid", "_pos", "_rows_before", "_sum_before")
+
+
 def rank_within_groups(
     df: DataFrame,
     groups: Sequence[str],
@@ -71,14 +112,7 @@ def rank_within_groups(
         if size_col:
             ranked = ranked.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*group_cols)))
         return ranked
-    n = _target_partitions(df, partitions)
-    numbered = (
-        df.repartitionByRange(n, *group_cols, *order_cols)
-        .sortWithinPartitions(*group_cols, *order_cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
-    )
-    numbered = cut_lineage(numbered)
+    numbered = _numbered_by_ranges(df, group_cols + order_cols, partitions)
 
     counts = numbered.groupBy(*groups, "_pid").agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_start")

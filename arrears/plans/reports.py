@@ -104,7 +104,7 @@ def search_certificates(
         number_filter = P.equals("num_cda", int(numCDA) if numCDA else None)
     fact = wh.fact.where(P.all_of([
         number_filter,
-        P.in_range("valor_saldo", _money(minSaldo), _money(maxSaldo), "balance"),
+        P.in_range("valor_saldo", money_bound(minSaldo), money_bound(maxSaldo), "balance"),
         P.in_range("ano_inscricao", minAno, maxAno, "year"),
         P.equals("fk_situacao", agrupamento_situacao),
     ]))
@@ -120,7 +120,7 @@ def search_certificates(
     return _search_output(page, year)
 
 
-def _money(value):
+def money_bound(value):
     """A numeric bound as an exact decimal literal (0 is a real bound)."""
     return None if value is None else Decimal(str(value))
 

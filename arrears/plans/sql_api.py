@@ -1,7 +1,7 @@
 """SQL access to the warehouse with named bind parameters.
 
 The star-schema tables are registered as temporary views under their table
-names, and the query runs through ``spark.sql`` with ``args``: values are bound
+names, along with ``debt_types``, which adds folded names and tax families, and the query runs through ``spark.sql`` with ``args``: values are bound
 by the parser (never spliced into the text), and Catalyst plans the query like
 any DataFrame code, pushdown and pruning included.
 """
@@ -16,7 +16,7 @@ from arrears.plans.warehouse import Warehouse
 def register_views(wh: Warehouse) -> list[str]:
     tables = {
         "dim_naturezas": wh.dim_debt_types, "dim_situacoes": wh.dim_statuses, "dim_devedores": wh.dim_debtors,
-        "fatos_cdas": wh.fact, "jun_cdas_devedores": wh.bridge_pairs,
+        "fatos_cdas": wh.fact, "jun_cdas_devedores": wh.bridge_pairs, "debt_types": wh.debt_types,
     }
     for name, df in tables.items():
         df.createOrReplaceTempView(name)

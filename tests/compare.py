@@ -10,7 +10,7 @@ import os
 import duckdb
 
 FEED_TABLES = ["certificate_feed", "score_feed", "debtor_link_feed", "individual_feed", "company_feed",
-               "debt_type_feed", "status_feed"]
+               "debt_type_feed", "status_feed", "later_certificate_feed"]
 
 
 def duckdb_rows(feed_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

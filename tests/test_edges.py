@@ -52,3 +52,23 @@ def test_ids_of_persons_and_companies_never_match(spark, scratch_dir):
 
     found = {(r.kind, r.idPessoa): r.party_id for r in debtor_entity_resolution(Feeds).collect()}
     assert found == {("PF", 1): "PF:1", ("PF", 2): "PF:1", ("PJ", 3): "PJ:3"}
+
+
+def test_running_sums_over_ranges_equal_a_plain_window(spark):
+    from arrears.operators.ranking import running_within_groups
+
+    rows = spark.range(600).select((F.col("id") % 3).alias("g"), "id", (F.col("id") % 7).alias("v"))
+    run = lambda limit: running_within_groups(rows, ["g"], ["id"], "v", "n", "s", partitions=5, single_task_max_rows=limit)
+    assert sorted(run(0).select("g", "id", "n", "s").collect()) == sorted(run(1000).select("g", "id", "n", "s").collect())
+
+
+def test_positions_take_their_filters_as_values(spark):
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    every = jobs.debtor_status_positions(spark, folder)
+    taxes = jobs.debtor_status_positions(spark, folder, natureza="TAXA", minAno=2000, minSaldo=10.5)
+    assert 0 < taxes.count() < every.count()
+    assert jobs.debtor_status_positions(spark, folder, natureza="' OR 1=1 --").count() == 0
+    with pytest.raises(SearchArgumentError):
+        jobs.debtor_status_positions(spark, folder, minAno=3, maxAno=2)
