@@ -11,8 +11,8 @@ per number.  Because the reduction is a minimum, replaying a micro-batch after
 a failure (which may append its rows twice) or re-delivering a row changes
 nothing: the job is idempotent end to end.  A late row with a smaller
 ``line_no`` simply wins.  No watermark is set: no row may be dropped as late,
-and the keep-first state is needed for every number anyway.  At scale the
-state store should use the RocksDB provider.
+and the keep-first state is needed for every number anyway.  The state lies on
+disk, in RocksDB.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from arrears.functions.parsing import floor_timestamp, parse_registration_date, round_balance
 from arrears.operators.dedup import keep_first
 from arrears.schemas import FEEDS, STAGING
-from arrears.session import path_exists
+from arrears.session import broadcast_if_small, path_exists, state_on_disk
 
 STAGED_COLUMNS = [f.name for f in STAGING["cda"].fields]
 
@@ -40,7 +40,7 @@ def feed_stream(spark: SparkSession, source: str, feed: str, max_files_per_trigg
 
 def stage_rows(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Row-level staging (stateless): parsed date, cents, canonical debt type."""
-    joined = rows.join(F.broadcast(crosswalk), rows.idNaturezaDivida == crosswalk.old_id, "left")
+    joined = rows.join(broadcast_if_small(crosswalk), rows.idNaturezaDivida == crosswalk.old_id, "left")
     return joined.select(
         "line_no", "numCDA", "anoInscricao",
         floor_timestamp(parse_registration_date("datCadastramento")).alias("datCadastramento"),
@@ -87,7 +87,8 @@ def start_staging(
               .option("checkpointLocation", job.checkpoint)
               .foreachBatch(append_changes))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def staged_certificates(spark: SparkSession, target: str) -> DataFrame:

@@ -1,84 +1,50 @@
 """Incrementally maintained certificate aggregates with retractions.
 
 Reports over "the first row of every certificate" cannot simply add up rows as
-they stream in: a late row with a smaller ``line_no`` replaces the row chosen
-so far.  This module keeps, per certificate number, the chosen row in
-Structured Streaming state (``applyInPandasWithState``) and emits *deltas*:
-when the choice changes, a retraction of the old row's contribution and an
-insertion of the new one.  A re-delivered or later row emits nothing.
-
-Each micro-batch's deltas are folded (``foreachBatch``) into a small aggregate
-keyed by (debt type, status, month of the status date): the new version is
-the previous version plus the batch's deltas, written to its own folder
-``v=<batch id>/attempt=<uuid>``.  A replayed batch recomputes the same
-deltas from the same restored state, so any complete attempt of the newest
-batch is the current aggregate.  Per-batch work is proportional to the batch
-plus the aggregate (types x statuses x months), never to the whole history.
+they stream in: a late row with a smaller ``line_no`` replaces the row chosen so
+far. A built-in streaming aggregate keeps the chosen row of every number, and each
+micro-batch gives the numbers it touched. Their new rows are stored, the rows they
+had before are looked up in what earlier batches stored, and the difference is
+added to a small aggregate keyed by (debt type, status, month of the status date).
+
+Everything is written to folders ``v=<batch id>/attempt=<uuid>``. A replayed batch
+computes the same rows from the same restored state and reads only versions before
+its own, so any complete attempt will do. Every COMPACT_EVERY batches the stored
+choices are reduced to one row per number, which bounds what a lookup reads.
 Balances travel as exact integer cents.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from arrears.session import broadcast_if_small, state_on_disk
 from arrears.streaming.certificates import feed_stream, stage_rows
 
-DELTA_SCHEMA = ("fk_natureza int, fk_situacao bigint, month date, cents long, certificates long")
-STATE_SCHEMA = "line_no long, fk_natureza int, fk_situacao bigint, month date, cents long, counted boolean"
 AGG_KEYS = ["fk_natureza", "fk_situacao", "month"]
+DELTA_SCHEMA = "fk_natureza int, fk_situacao bigint, month date, cents long, certificates long"
+CHOICE_SCHEMA = "numCDA long, line_no long, fk_natureza int, fk_situacao bigint, month date, cents long"
+COMPACT_EVERY = 20
 
 
-def _first_row_deltas():
-    """The per-certificate state function.
-
-    Built as a closure so that it is shipped to the Python workers by value:
-    the workers need only pandas and PySpark, not this package.
-    """
-    def first_row_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per certificate: emit (-old, +new) contributions when a smaller line_no arrives."""
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = rows.loc[rows["line_no"].idxmin()]
-        out = []
-        if state.exists:
-            old_line, old_type, old_status, old_month, old_cents, old_counted = state.get
-            if old_line <= best["line_no"]:
-                return
-            if old_counted:
-                out.append((old_type, old_status, old_month, -int(old_cents), -1))
-        cents = None if pd.isna(best["cents"]) else int(best["cents"])
-        # A chosen row counts when its balance is present and not negative.
-        counted = cents is not None and cents >= 0
-        fk = None if pd.isna(best["fk_natureza"]) else int(best["fk_natureza"])
-        if counted:
-            out.append((fk, int(best["fk_situacao"]), best["month"], cents, 1))
-        state.update((int(best["line_no"]), fk, int(best["fk_situacao"]), best["month"], cents, counted))
-        if out:
-            yield pd.DataFrame(out, columns=["fk_natureza", "fk_situacao", "month", "cents", "certificates"])
-
-    return first_row_deltas
-
-
-def delta_stream(spark: SparkSession, source: str, crosswalk: DataFrame, max_files_per_trigger: int | None = None):
+def chosen_rows(spark: SparkSession, source: str, crosswalk: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The first row of every certificate number, as a stream of changes."""
     staged = stage_rows(feed_stream(spark, source, "certificate_feed", max_files_per_trigger), crosswalk)
-    rows = staged.select(
-        "numCDA", "line_no", F.col("idNaturezaDivida").alias("fk_natureza"),
+    row = F.struct(
+        "line_no",
+        F.col("idNaturezaDivida").alias("fk_natureza"),
         F.col("codSituacaoCDA").alias("fk_situacao"),
         F.trunc(F.col("DatSituacao").cast("date"), "month").alias("month"),
         (F.col("ValSaldo") * F.lit(100)).cast("long").alias("cents"),
     )
-    return rows.groupBy("numCDA").applyInPandasWithState(
-        _first_row_deltas(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    return staged.groupBy("numCDA").agg(F.min(row).alias("first")).select("numCDA", "first.*")
 
 
 def _versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Complete versions of the aggregate: batch id -> folder of one complete attempt."""
+    """Complete versions of a table: batch id -> folder of one complete attempt."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -96,6 +62,12 @@ def _versions(spark: SparkSession, root: str) -> dict[int, str]:
     return found
 
 
+def _write_version(df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    path = f"{root}/v={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def current_aggregate(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
     """The newest complete aggregate version (optionally the newest before a batch id)."""
     versions = {k: v for k, v in _versions(spark, root).items() if before is None or k < before}
@@ -104,21 +76,52 @@ def current_aggregate(spark: SparkSession, root: str, before: int | None = None)
     return spark.read.schema(DELTA_SCHEMA).parquet(versions[max(versions)])
 
 
+def _choices_before(spark: SparkSession, target: str, batch_id: int) -> DataFrame:
+    """Rows chosen in earlier batches: the last compacted table and what came after it."""
+    compacted = {k: v for k, v in _versions(spark, f"{target}/compacted").items() if k < batch_id}
+    since = max(compacted, default=-1)
+    paths = [v for k, v in _versions(spark, f"{target}/choices").items() if since < k < batch_id]
+    paths += [compacted[since]] if compacted else []
+    return spark.read.schema(CHOICE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], CHOICE_SCHEMA)
+
+
+def _first_choice(rows: DataFrame) -> DataFrame:
+    payload = [c for c in rows.columns if c != "numCDA"]
+    return rows.groupBy("numCDA").agg(F.min(F.struct(*payload)).alias("first")).select("numCDA", "first.*")
+
+
+def _contribution(rows: DataFrame, sign: int) -> DataFrame:
+    """What chosen rows add to the aggregate; one without a balance, or with a negative one, adds nothing."""
+    counted = rows.where("cents >= 0")
+    return counted.select(*AGG_KEYS, (F.col("cents") * sign).alias("cents"), F.lit(sign).cast("long").alias("certificates"))
+
+
 def start_aggregate(spark: SparkSession, source: str, crosswalk: DataFrame, target: str,
                     max_files_per_trigger: int | None = None, available_now: bool = True):
     root = f"{target}/aggregate"
 
-    def fold_batch(deltas: DataFrame, batch_id: int) -> None:
-        base = current_aggregate(spark, root, before=batch_id)
-        merged = base.unionByName(deltas).groupBy(*AGG_KEYS).agg(
-            F.sum("cents").alias("cents"), F.sum("certificates").alias("certificates")
-        ).where(F.col("certificates") != 0)
-        merged.coalesce(1).write.mode("errorifexists").parquet(f"{root}/v={batch_id}/attempt={uuid.uuid4().hex}")
-
-    writer = (delta_stream(spark, source, crosswalk, max_files_per_trigger).writeStream
-              .outputMode("append").option("checkpointLocation", f"{target}/checkpoint").foreachBatch(fold_batch))
+    def fold_batch(changes: DataFrame, batch_id: int) -> None:
+        session = changes.sparkSession
+        now = _write_version(changes, f"{target}/choices", batch_id)
+        earlier = _choices_before(session, target, batch_id)
+        replaced = _first_choice(earlier.join(broadcast_if_small(now.select("numCDA")), "numCDA", "left_semi"))
+        merged = (
+            current_aggregate(session, root, before=batch_id)
+            .unionByName(_contribution(now, 1))
+            .unionByName(_contribution(replaced, -1))
+            .groupBy(*AGG_KEYS)
+            .agg(F.sum("cents").alias("cents"), F.sum("certificates").alias("certificates"))
+            .where(F.col("certificates") != 0)
+        )
+        _write_version(merged.coalesce(1), root, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            _write_version(_first_choice(earlier.unionByName(now)), f"{target}/compacted", batch_id)
+
+    writer = (chosen_rows(spark, source, crosswalk, max_files_per_trigger).writeStream
+              .outputMode("update").option("checkpointLocation", f"{target}/checkpoint").foreachBatch(fold_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def aggregate_as_fact(agg: DataFrame) -> DataFrame:

@@ -73,3 +73,21 @@ def test_bridge_stream_with_links_before_certificates(spark, scratch_dir):
     got = jobs.stream_debtor_bridge(spark, feed_dir, target=target, source=landing, max_files_per_trigger=1)
     expected = jobs.from_feeds(spark, feed_dir).bridge_pairs
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_streams_choose_rows_again_after_compaction(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("arrears.streaming.deltas.COMPACT_EVERY", 2)
+    feed_dir = data_dir("sf0.001")
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    _land(feed_dir, landing, "certificate_feed", 5, range(5))
+    got = jobs.stream_balance_by_debt_type(spark, feed_dir, target=os.path.join(scratch_dir, "b"), source=landing, max_files_per_trigger=1)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in jobs.balance_by_debt_type(spark, feed_dir).collect()])
+
+
+def test_aggregate_stream_has_no_python_in_its_plan(spark, scratch_dir):
+    from arrears.streaming.deltas import chosen_rows
+
+    feed_dir = data_dir("sf0.001")
+    rows = chosen_rows(spark, feed_dir, jobs.from_feeds(spark, feed_dir).crosswalk)
+    assert "Python" not in rows._jdf.queryExecution().analyzed().toString()
