@@ -17,9 +17,9 @@ pairs of a large group:
 
 1. documents with the same words are represented by one of them;
 2. each member of a bucket is compared with one centre; centres differ by band;
-3. while a bucket holds many texts that these links have not brought together, they
-   are compared with a further centre from its main group;
-4. the few pairs of a bucket that are still in different groups are all compared.
+3. buckets whose members are still in different groups are compared in full: small
+   ones pair by pair, large ones in blocks, as products of matrices within a task,
+   which return no more rows than they have texts.
 """
 
 from __future__ import annotations
@@ -39,8 +39,9 @@ from arrears.session import broadcast_if_small, stored
 RUN_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 6
-#: Pairs for each member of an open bucket that are few enough to compare all.
-PAIRS_PER_MEMBER = 8
+#: Members of a bucket that is compared pair by pair at most; texts and runs of a part of a larger one.
+PAIRED_MEMBERS = 12
+BLOCK_MEMBERS, BLOCK_RUNS = 500, 2_000_000
 #: XORed with ids, these give four orders, each with another smallest member.
 CENTRE_ORDERS = (0, 0x2B5A6F1D3C49, 0x5A17C3E2D0B4, 0x74E9185B6A2F)
 
@@ -157,6 +158,71 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(pairs.join(a, "a").join(b, "b").mapInArrow(check, "a bigint, b bigint"), "links")
 
 
+def _compared_in_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between members of small buckets that have different labels."""
+    rows = members.where("id <> centre")
+    a = rows.select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("id", "label", "runs")])
+    pairs = a.join(rows, "bucket").where(
+        f"id_a < id AND label_a <> label AND least(runs_a, runs) >= {SIMILARITY} * greatest(runs_a, runs)"
+    )
+    return _verified(pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct(), texts)
+
+
+def linked_texts(texts: pa.Array) -> np.ndarray:
+    """For each text the first one that a chain of similar texts leads to.
+
+    The k-th occurrence of a run counts as a feature of its own, so that products of 0 and 1 add up to overlaps.
+    """
+    n = len(texts)
+    text, hashes, weights = weighted_runs(find_words(*text_buffer(texts), FOLDED))
+    size = np.bincount(text, weights, n)
+    copy = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+    text, feature = np.repeat(text, weights), mix64(np.repeat(hashes, weights) + copy.astype(np.uint64) * np.uint64(BASE))
+    _, feature, times = np.unique(feature, return_inverse=True, return_counts=True)
+    shared = times > 1
+    text, feature = text[shared[feature]], (np.cumsum(shared) - 1)[feature[shared[feature]]]
+    order = np.argsort(feature, kind="stable")
+    text, feature = text[order], feature[order]
+    overlap = np.zeros((n, n), np.float32)
+    for first in range(0, int(shared.sum()), 4096):
+        part = slice(*np.searchsorted(feature, [first, first + 4096]))
+        has = np.zeros((n, 4096), np.float32)
+        has[text[part], feature[part] - first] = 1
+        overlap += has @ has.T
+    similar = overlap >= SIMILARITY * (size[:, None] + size - overlap)
+    root = np.full(n, -1)
+    for i in range(n):
+        if root[i] < 0:
+            reached = similar[i] & (root < 0)
+            reached[i] = True
+            while reached.any():
+                root[reached] = i
+                reached = similar[reached].any(0) & (root < 0)
+    return root
+
+
+def _compared_in_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links within large buckets. All texts of a block are compared at once, and only what connects them comes back.
+
+    A bucket beyond one task's size is dealt into parts, and each two parts form a block.
+    """
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id").combine_chunks()
+        ids = block["id"].to_numpy()
+        root = linked_texts(block["text"].chunk(0))
+        joined = np.flatnonzero(root != np.arange(len(ids)))
+        return pa.table({"a": ids[joined], "b": ids[root[joined]]})
+
+    parts = F.greatest(F.ceil(F.col("n") / BLOCK_MEMBERS), F.ceil(F.col("all_runs") / BLOCK_RUNS)).cast("int")
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(i, F.col("own")), F.greatest(i, F.col("own"))))
+    dealt = members.select("bucket", "id", parts.alias("parts")).withColumn("own", own)
+    dealt = stored(dealt.select("id", "bucket", F.explode(others).alias("block")), "blocks")
+    found = only_ids(texts, stored(dealt.select("id").distinct(), "block-ids"), "id").dropDuplicates(["id"])
+    return stored(dealt.join(found, "id").groupBy("bucket", "block").applyInArrow(compare, "a bigint, b bigint"), "block-links")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, group_id (the smallest id of the group), group_size, kept.
 
@@ -185,35 +251,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(in_bands.drop("band").join(broadcast_if_small(shared), "bucket"), "bucket-members")
     links = _verified(members.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), texts)
 
-    before = None
-    while True:
-        # Buckets that still hold several groups, and the pairs that comparing all their texts would take.
-        labels = stored(connected_components(links, "a", "b"), "groups")
-        labelled = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-        labelled = stored(labelled, "labelled-members")
-        per_label = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-        per_bucket = per_label.groupBy("bucket").agg(F.max_by("label", "n").alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"))
-        mains = stored(per_bucket.where("most < n"), "open-buckets")
-        pairs, rows = mains.selectExpr("sum((n - most) * n)", "sum(n)").first()
-        still = labelled.join(broadcast_if_small(mains.select("bucket", "main")), "bucket")
-        if not pairs or pairs <= PAIRS_PER_MEMBER * rows or (before and pairs > before / 2):
-            break
-        # Another member of each bucket's main group becomes the centre for those outside it.
-        turn = F.xxhash64("id", F.lit(pairs))
-        centres = stored(still.where("label = main").groupBy("bucket").agg(F.min_by("id", turn).alias("b")), "next-centres")
-        outside = still.where("label <> main").join(broadcast_if_small(centres), "bucket")
-        links = links.unionByName(_verified(outside.select(F.col("id").alias("a"), "b").distinct(), texts))
-        before = pairs
-
-    if pairs:
-        still = stored(still.where("id <> centre"), "open-members")
-        a = still.where("label <> main").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("id", "label", "runs")])
-        missed = a.join(still, "bucket").where(
-            f"label_a <> label AND (label = main OR id_a < id) AND least(runs_a, runs) >= {SIMILARITY} * greatest(runs_a, runs)"
+    # Buckets that still hold several groups.
+    labels = stored(connected_components(links, "a", "b"), "groups")
+    labelled = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    labelled = stored(labelled, "labelled-members")
+    sizes = labelled.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("runs").alias("all_runs"), F.min("label").alias("low"), F.max("label").alias("high")
+    )
+    mixed = stored(sizes.where("low < high").select("bucket", "n", "all_runs"), "mixed-buckets")
+    if mixed.take(1):
+        still = stored(labelled.join(broadcast_if_small(mixed), "bucket"), "mixed-members")
+        more = _compared_in_pairs(still.where(F.col("n") <= PAIRED_MEMBERS), texts).unionByName(
+            _compared_in_blocks(still.where(F.col("n") > PAIRED_MEMBERS), texts)
         )
-        more = _verified(missed.select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct(), texts)
-        if more.take(1):
-            labels = stored(connected_components(links.unionByName(more), "a", "b"), "groups")
+        labels = stored(connected_components(links.unionByName(more), "a", "b"), "groups")
     groups = labels.withColumnRenamed("node", "first")
 
     found = stored(

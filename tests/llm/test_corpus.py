@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from arrears.llm import jobs, language_id, quality
+from arrears.llm import near_duplicates as near
 from arrears.llm.decontamination import common_in_order, find_contamination
 from arrears.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from arrears.llm.near_duplicates import bag_signatures, near_duplicates, without_near_duplicates
@@ -59,8 +60,10 @@ def components(texts):
     return label
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_near_duplicate_groups_are_the_components_of_similar_texts(spark, seed):
+@pytest.mark.parametrize(("seed", "paired"), [(1, 12), (2, 2)])
+def test_near_duplicate_groups_are_the_components_of_similar_texts(spark, monkeypatch, seed, paired):
+    monkeypatch.setattr(near, "PAIRED_MEMBERS", paired)
+    monkeypatch.setattr(near, "BLOCK_MEMBERS", 3)
     texts = near_copies(seed)
     rows = near_duplicates(frame(spark, texts)).collect()
     label = components(texts)
