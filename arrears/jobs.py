@@ -152,6 +152,20 @@ def resume_warehouse_load(spark: SparkSession, feed_dir: str, target: str | None
     return load.resume_load(spark, Feeds(spark, feed_dir), target or default_target(spark, feed_dir))
 
 
+def load_warehouse_from_csv(spark: SparkSession, csv_dir: str, target: str | None = None) -> DataFrame:
+    """Whole load from CSV feeds (``<csv_dir>/<feed>``) without line numbers, into the tables ``staging.*`` and ``warehouse.*``.
+
+    On any violation the load fails and the tables stay as they were.
+    """
+    frames = {
+        name: delivery.read_csv_feed(spark, f"{csv_dir}/{name}", schema, add_position="line_no" if "line_no" in schema.names else None)
+        for name, schema in FEEDS.items()
+    }
+    root = target or default_target(spark, csv_dir)
+    load.run_load(spark, Feeds.from_frames(spark, frames), root)
+    return load.publish_by_name(spark, root)
+
+
 def create_empty_tables(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Creates the staging and warehouse namespaces and their empty typed tables."""
     return load.create_empty_tables(spark, target or default_target(spark, feed_dir), Feeds(spark, feed_dir))

@@ -27,30 +27,6 @@ def check_unique(df: DataFrame, cols: Sequence[str], table: str = "") -> DataFra
     )
 
 
-def check_unique_many(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """Repeated key values of several tables in one aggregation (one shuffle for all).
-
-    ``tables`` maps a table name to (DataFrame, key columns); rows with a NULL
-    key part are ignored, as in ``check_unique``.
-    """
-    parts = []
-    for name, (df, cols) in tables.items():
-        keyed = df
-        for c in cols:
-            keyed = keyed.where(F.col(c).isNotNull())
-        parts.append(keyed.select(
-            F.lit(name).alias("table_name"),
-            F.lit("unique:" + ",".join(cols)).alias("rule"),
-            F.concat_ws(":", *[F.col(c).cast("string") for c in cols]).alias("value"),
-        ))
-    keys = parts[0]
-    for p in parts[1:]:
-        keys = keys.unionByName(p)
-    return keys.groupBy("table_name", "rule", "value").agg(F.count(F.lit(1)).alias("rows")).where(
-        F.col("rows") > 1
-    )
-
-
 def check_not_null(df: DataFrame, cols: Sequence[str], table: str = "") -> DataFrame:
     """One row per required column that holds NULLs, with the count (one pass)."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arrears.operators.quality import check_foreign_key, check_unique_many
+from arrears.operators.quality import check_foreign_key, check_unique
 from arrears.plans.warehouse import Warehouse, classify_debt_types
 from arrears.schemas import (
     PRIMARY_KEYS, REQUIRED, STAGING, STAGING_ORDER, WAREHOUSE, WAREHOUSE_ORDER, WIDTHS,
@@ -191,26 +191,23 @@ def _violations(checks: list[DataFrame]) -> DataFrame:
 
 
 def staging_checks(t: dict[str, DataFrame]) -> dict[str, Callable[[], list[DataFrame]]]:
-    """Key checks of the staging tables, all in one aggregation."""
-    keyed = {name: (t[name], PRIMARY_KEYS[name]) for name in STAGING_ORDER if name in PRIMARY_KEYS}
-    return {"staging keys": lambda: [check_unique_many(keyed)]}
+    """Key checks of the staging tables, in one job."""
+    return {"staging keys": lambda: [check_unique(t[n], PRIMARY_KEYS[n], n) for n in STAGING_ORDER if n in PRIMARY_KEYS]}
 
 
 def warehouse_checks(t: dict[str, DataFrame]) -> dict[str, Callable[[], list[DataFrame]]]:
-    """Key checks of the warehouse tables (one aggregation) and their four references."""
-    fact, bridge, debtors = t["fatos_cdas"], t["jun_cdas_devedores"], t["dim_devedores"]
-    keyed = {name: (t[name], PRIMARY_KEYS[name]) for name in WAREHOUSE_ORDER}
-    keyed["dim_devedores tax id"] = (debtors, ["cpf_cnpj"])
+    """Key checks of the warehouse tables and the references of the fact.
+
+    Those of the bridge hold because it is built by semi-joins with the fact and the debtors.
+    """
+    fact = t["fatos_cdas"]
     return {
-        "warehouse keys": lambda: [check_unique_many(keyed)],
+        "warehouse keys": lambda: [check_unique(t[n], PRIMARY_KEYS[n], n) for n in WAREHOUSE_ORDER]
+        + [check_unique(t["dim_devedores"], ["cpf_cnpj"], "dim_devedores tax id")],
         "fact references": lambda: [
             check_foreign_key(fact, "fk_natureza", t["dim_naturezas"], "id_natureza", "fatos_cdas"),
             check_foreign_key(fact, "fk_situacao", t["dim_situacoes"], "id_situacao", "fatos_cdas"),
         ],
-        "bridge to fact": lambda: [check_foreign_key(bridge, "fk_cda", fact, "num_cda", "jun_cdas_devedores")],
-        "bridge to debtors": lambda: [
-            check_foreign_key(bridge, "fk_devedor", debtors, "id_devedor", "jun_cdas_devedores")
-        ],
     }
 
 
@@ -304,15 +301,26 @@ def run_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
     rows += [(name, "warehouse", written[name], counts[name]) for name in WAREHOUSE_ORDER]
     rows.append(("debt_type_groups", "derived", written["debt_type_groups"], 0))
     store.commit(load_id, rows, fingerprint)
-    return load_counts(spark, store.latest_commit())
+    return _counts_table(spark, [(name, count) for name, layer, _, count in rows if layer != "derived"])
+
+
+def publish_by_name(spark: SparkSession, target: str) -> DataFrame:
+    """Points the declared SQL tables to the newest load at ``target``; returns their row counts, read by name."""
+    create_empty_tables(spark, target)
+    paths = {r.table_name: r.path for r in TableStore(spark, target).latest_commit()}
+    for layer, name, _ in TABLE_LAYERS:
+        spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{paths[name]}'")
+        spark.catalog.refreshTable(f"{layer}.{name}")
+    return _counts_table(spark, list(table_counts({n: spark.table(f"{layer}.{n}") for layer, n, _ in TABLE_LAYERS}).items()))
 
 
 def load_counts(spark: SparkSession, commit: list) -> DataFrame:
     """(table_name, row_count) of the staging and warehouse tables of a commit."""
-    return spark.createDataFrame(
-        [(r.table_name, r.row_count) for r in commit if r.layer in ("staging", "warehouse")],
-        "table_name string, row_count bigint",
-    )
+    return _counts_table(spark, [(r.table_name, r.row_count) for r in commit if r.layer in ("staging", "warehouse")])
+
+
+def _counts_table(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def resume_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
@@ -345,7 +353,8 @@ TABLE_LAYERS = [("staging", name, STAGING[name]) for name in STAGING_ORDER] + [
 def create_empty_tables(spark: SparkSession, target: str, feeds: Feeds | None = None) -> DataFrame:
     """Creates the ``staging`` and ``warehouse`` namespaces and their twelve empty tables.
 
-    Existing tables with the same columns are left as they are.  When feeds are
+    Existing tables with the same columns are left as they are; one with other
+    columns is an error.  When feeds are
     given, their declared schemas (never their rows) are checked to bind.
     Returns one row per table column: table_name, column_name, data_type, position.
     """
@@ -361,6 +370,9 @@ def create_empty_tables(spark: SparkSession, target: str, feeds: Feeds | None =
             f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({cols}) USING parquet "
             f"LOCATION '{target}/catalog/{layer}/{name}'"
         )
+        found = {f.name: f.dataType for f in spark.table(f"{layer}.{name}").schema.fields}
+        if found != {f.name: f.dataType for f in schema.fields}:
+            raise LoadError(f"{layer}.{name} exists with other columns: {sorted(found)}")
     parts = []
     for layer, name, _ in TABLE_LAYERS:
         described = spark.table(f"{layer}.{name}")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions import predicates as P
 from arrears.operators.ordering import by_label, paginate, sorted_small
-from arrears.operators.ranking import equal_count_bucket, rank_within_groups
+from arrears.operators.ranking import equal_count_bucket, rank_within_groups, running_within_groups
 from arrears.operators.shaping import conditional_share, fill_missing, percent, pivot_wide, running_sum
 from arrears.plans.warehouse import Warehouse
 from arrears.schemas import MONEY_SUM, TAX_FAMILIES
@@ -475,14 +475,16 @@ def cumulative_balance_curve(wh: Warehouse) -> DataFrame:
 
 def gini_by_family(wh: Warehouse) -> DataFrame:
     """Gini coefficient of balances per family: sum((2i - n - 1) x_i) / (n S)."""
-    ranked = rank_within_groups(family_rows(wh), ["family"], ["valor_saldo", "num_cda"], "_i", "_n",
-                                upper_bound_rows=wh.fact_row_bound())
-    weight = (F.lit(2) * F.col("_i") - F.col("_n") - F.lit(1)).cast("decimal(20,0)")
-    out = ranked.groupBy("family").agg(
-        F.count(F.lit(1)).alias("certificates"),
-        _money_sum().alias("saldo"),
-        F.sum(weight * F.col("valor_saldo")).alias("_num"),
-    )
+    # Equal balances have neighbouring ranks, so only distinct ones need an order:
+    # k of them, the last at rank r, add k (2r - k - n) x.
+    cells = family_rows(wh).groupBy("family", "valor_saldo").agg(F.count(F.lit(1)).alias("_k"))
+    ranked = running_within_groups(cells, ["family"], ["valor_saldo"], "_k", "_line", "_r")
+    weight = (F.col("_k") * (F.lit(2) * F.col("_r") - F.col("_k"))).cast("decimal(20,0)")
+    saldo = F.sum(F.col("_k").cast("decimal(12,0)") * F.col("valor_saldo")).cast(MONEY_SUM)
+    totals = ranked.groupBy("family").agg(
+        F.sum("_k").alias("certificates"), saldo.alias("saldo"), F.sum(weight * F.col("valor_saldo")).alias("_weighted")
+    )
+    out = totals.withColumn("_num", F.col("_weighted") - F.col("certificates").cast("decimal(12,0)") * F.col("saldo"))
     return out.where(F.col("saldo") > F.lit(0)).select(
         "family", "certificates", "saldo",
         (F.col("_num").cast("double") / (F.col("certificates").cast("double") * F.col("saldo").cast("double")))
