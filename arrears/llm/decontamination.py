@@ -136,11 +136,13 @@ def common_in_order(item: list[int], text: list[int]) -> tuple[int, int]:
 
 @dataclass
 class Items:
-    """Benchmark items: ids, words of each, and unit vectors."""
+    """Benchmark items: ids, words of each, unit vectors, all their words in order, and which item has which of them."""
 
     ids: list[int]
     words: list[list[int]]
     vectors: np.ndarray
+    vocabulary: np.ndarray
+    has: np.ndarray
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -153,7 +155,11 @@ def _make_items(table: pa.Table, directions: np.ndarray) -> Items:
     filled = np.flatnonzero(np.diff(words.bounds))
     vectors = np.add.reduceat(directions[_buckets(words)], words.bounds[filled]) if len(filled) else np.zeros((0, directions.shape[1]))
     ids = table["item_id"].to_pylist()
-    return Items([ids[i] for i in filled], [words.hashes[words.bounds[i] : words.bounds[i + 1]].tolist() for i in filled], _unit(vectors))
+    vocabulary, place = np.unique(words.hashes, return_inverse=True)
+    has = np.zeros((len(filled), len(vocabulary) + 1), bool)  # The last column stands for all other words.
+    has[np.searchsorted(filled, words.text_of), place] = True
+    each = [words.hashes[words.bounds[i] : words.bounds[i + 1]].tolist() for i in filled]
+    return Items([ids[i] for i in filled], each, _unit(vectors), vocabulary, has)
 
 
 def _matches(batch: pa.RecordBatch, items: Items, directions: np.ndarray) -> Iterator[tuple[int, int, float, bool]]:
@@ -168,31 +174,38 @@ def _matches(batch: pa.RecordBatch, items: Items, directions: np.ndarray) -> Ite
         same = np.flatnonzero(text[j:] == text[:-j])
         passages[same] += sums[same + j]
     passages = _unit(passages)
+    hashes = words.hashes
+    sizes = np.array([len(w) for w in items.words])
+    place = np.minimum(np.searchsorted(items.vocabulary, hashes), len(items.vocabulary) - 1)
+    place = np.append(np.where(items.vocabulary[place] == hashes, place, -1), np.full(BLOCK * BLOCKS, -1))
+    # Half an item's words within a quarter more than its length make up two fifths of some passage, or half the item.
+    wanted = np.minimum(BLOCK * BLOCKS * 2 // 5, sizes // 2 - 1)
     near = []
     for a in range(0, len(passages), 8192):
         passage, item = np.nonzero(passages[a : a + 8192] @ items.vectors.T >= CLOSE)
-        near.append(np.stack([text[passage + a], item, starts[passage + a]], 1))
+        first = starts[passage + a]
+        common = items.has[item[:, None], place[first[:, None] + np.arange(BLOCK * BLOCKS)]].sum(1)
+        enough = common >= wanted[item]
+        near.append(np.stack([text[passage + a], item, first, common], 1)[enough])
     best: dict[tuple[int, int], tuple[float, bool]] = {}
     known = [set(w) for w in items.words]
-    sizes = np.array([len(w) for w in items.words])
-    hashes = words.hashes
-    for row, item, start in np.concatenate(near).tolist():
+    found = np.concatenate(near)
+    for row, item, start, _ in found[np.argsort(-found[:, 3], kind="stable")].tolist():
         size = int(sizes[item])
         if best.get((row, item), (0.0, False))[0] >= 0.95:
             continue
         low, high = max(words.bounds[row], start - size), min(words.bounds[row + 1], start + BLOCK * BLOCKS + size)
         around = hashes[low:high].tolist()
-        # A common subsequence has no more different words than both have in common, each as often as in the item.
-        shared = known[item].intersection(around)
-        if sum(w in shared for w in items.words[item]) < OVERLAP_WITH_ANSWER * size:
+        # A common subsequence has no more words of an item than those that occur nearby at all.
+        if len(known[item].intersection(around)) + size - len(known[item]) < OVERLAP_WITH_ANSWER * size:
             continue
-        # Words that stray over more than the item's own length and half as much again don't count as one passage.
-        reach = size + size // 2
+        # Words that stray over more than the item's own length and a quarter of it don't count as one passage.
+        reach = size + size // 4
         for begin in range(0, max(1, len(around) - reach + size // 4), max(1, size // 4)):
             length, answer = common_in_order(items.words[item], around[begin : begin + reach])
-            found = length / size, answer >= 0.75 * max(1, round(size * ANSWER))
-            if found > best.get((row, item), (0.0, False)):
-                best[row, item] = found
+            result = length / size, answer >= 0.75 * max(1, round(size * ANSWER))
+            if result > best.get((row, item), (0.0, False)):
+                best[row, item] = result
     for (row, item), (overlap, answer) in best.items():
         if overlap >= OVERLAP or answer and overlap >= OVERLAP_WITH_ANSWER:
             yield row, item, overlap, answer
