@@ -51,6 +51,16 @@ def _blocks(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.bounds[text] + (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)) * BLOCK, text
 
 
+def _block_sums(rows: np.ndarray, buckets: np.ndarray, starts: np.ndarray, text: np.ndarray, words: Words) -> np.ndarray:
+    """Sum over the words of each block of their buckets' ``rows``."""
+    rows = np.concatenate([rows, np.zeros((1, rows.shape[1]), rows.dtype)])
+    buckets = np.append(buckets, BUCKETS)
+    total = rows.take(buckets[starts], 0)
+    for j in range(1, BLOCK):
+        total += rows.take(buckets[np.where(starts + j < words.bounds[text + 1], starts + j, -1)], 0)
+    return total
+
+
 def _summed(docs: DataFrame, partial, size: int) -> np.ndarray:
     """Sum of the arrays that ``partial`` makes of each chunk of texts: one row per task, added up by Spark."""
 
@@ -83,8 +93,9 @@ def word_directions(docs: DataFrame) -> np.ndarray:
 
     def occurrences(words: Words) -> np.ndarray:
         starts, _ = _blocks(words)
-        block = np.searchsorted(starts, np.arange(len(words.hashes)), "right")
-        distinct = np.unique(block * BUCKETS + _buckets(words))
+        block = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(words.hashes))))
+        distinct = np.sort(block * BUCKETS + _buckets(words))
+        distinct = distinct[np.append(True, distinct[1:] != distinct[:-1])]
         return np.append(np.bincount(distinct % BUCKETS, minlength=BUCKETS), np.append(len(starts), np.zeros(1023)))
 
     counted = _summed(docs, occurrences, BUCKETS + 1024)
@@ -94,14 +105,10 @@ def word_directions(docs: DataFrame) -> np.ndarray:
 
     def sketch(words: Words) -> np.ndarray:
         bucket = _buckets(words)
-        starts, _ = _blocks(words)
-        passages = np.add.reduceat(weighted[bucket], starts)
-        of = np.searchsorted(starts, np.arange(len(bucket)), "right") - 1
-        order = np.argsort(bucket, kind="stable")
-        found, first = np.unique(bucket[order], return_index=True)
-        made = np.zeros((BUCKETS, RANK))
-        made[found] = np.add.reduceat(passages[of[order]], first) * rarity[found, None]
-        return made
+        starts, text = _blocks(words)
+        passages = _block_sums(weighted, bucket, starts, text, words).T.astype(np.float64)
+        of = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(bucket))))
+        return np.stack([np.bincount(bucket, column[of], BUCKETS) for column in passages], 1) * rarity[:, None]
 
     y = _summed(docs, sketch, BUCKETS * RANK).reshape(BUCKETS, RANK)
     # y = (A'A) random, so A'A is close to y (random' y)^-1 y': its eigenvectors are A's right singular vectors.
@@ -168,7 +175,7 @@ def _matches(batch: pa.RecordBatch, items: Items, directions: np.ndarray) -> Ite
     if not len(words.hashes) or not items.ids:
         return
     starts, text = _blocks(words)
-    sums = np.add.reduceat(directions[_buckets(words)], starts)
+    sums = _block_sums(directions, _buckets(words), starts, text, words)
     passages = sums.copy()
     for j in range(1, BLOCKS):
         same = np.flatnonzero(text[j:] == text[:-j])
