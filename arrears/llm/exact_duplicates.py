@@ -22,14 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.llm.store import only_ids
-from arrears.session import new_folder, stored
-
-ROCKSDB = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Without this, each of many small stores reserves megabytes of disk for its logs.
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
+from arrears.session import new_folder, state_on_disk, stored
 
 
 def stamp(docs: DataFrame, id_col: str, text_col: str, origin: Column, digest_bytes: int) -> DataFrame:
@@ -58,10 +51,7 @@ def _keep_in_state(stamps: DataFrame, folder: str) -> DataFrame:
     """Streams the stamps stored in ``folder`` through the state: digest, keeper (id, origin), group_size."""
     spark = stamps.sparkSession
     updates = new_folder(spark, "digest-state")
-    before = {key: spark.conf.get(key, None) for key in ROCKSDB}
-    for key, value in ROCKSDB.items():
-        spark.conf.set(key, value)
-    try:
+    with state_on_disk(spark):
         stream = spark.readStream.schema(stamps.schema).parquet(folder)
         query = (
             stream.groupBy("digest")
@@ -73,9 +63,6 @@ def _keep_in_state(stamps: DataFrame, folder: str) -> DataFrame:
             .start()
         )
         query.awaitTermination()
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     states = spark.read.parquet(f"{updates}/states")
     return states.groupBy("digest").agg(F.max_by(F.struct("keeper", "group_size"), "batch").alias("s")).select("digest", "s.*")
 
@@ -107,7 +94,7 @@ def exact_duplicates(
     texts = docs.select(F.col(id_col).alias("id"), _normalised(F.col(text_col)).alias("text"))
     hit_texts = stored(only_ids(texts, hits, "id").join(hits.dropDuplicates(["id"]), "id"), "hit-texts")
     keepers = hit_texts.where("id = keep_id").dropDuplicates(["digest"]).select("digest", F.col("text").alias("keep_text"))
-    differing = hit_texts.join(stored(keepers, "keepers"), "digest").where("text <> keep_text").select("digest").distinct()
+    differing = hit_texts.join(stored(keepers, "keepers"), "digest").where("text <> keep_text").select("digest")
     differing = stored(differing, "differing")
     result = stamps.join(groups, "digest")
     if differing.take(1):
