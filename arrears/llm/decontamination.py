@@ -8,6 +8,10 @@
 3. Overlapping passages of all documents are compared with all items by cosine.
    Where they are close, the longest common subsequence of words decides, along
    with whether the end of the item, which holds its answer, is there too.
+   Items shorter than a passage are also compared with shorter ones, in which the
+   words around them weigh less.
+4. Items that stand in a document word for word are looked up by hashes of their
+   words, so that none is missed, however short.
 
 Only sums of fixed size leave a task in the first two steps, whatever the size of
 the corpus. Items are broadcast in parts of bounded size.
@@ -23,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrears.llm.repeated_windows import span_hashes
 from arrears.llm.store import only_ids
 from arrears.llm.textkit import BASE, FOLDED, Words, find_words, mix64, text_buffer, text_chunks
 from arrears.session import stored
@@ -143,13 +148,20 @@ def common_in_order(item: list[int], text: list[int]) -> tuple[int, int]:
 
 @dataclass
 class Items:
-    """Benchmark items: ids, words of each, unit vectors, all their words in order, and which item has which of them."""
+    """Benchmark items: ids, words of each, unit vectors, all their words in order, and which item has which of them.
+
+    ``reach`` is the largest power of two that an item has words for. ``head`` and ``tail`` are hashes of so many
+    words at its start and at its end, which together are all of it.
+    """
 
     ids: list[int]
     words: list[list[int]]
     vectors: np.ndarray
     vocabulary: np.ndarray
     has: np.ndarray
+    reach: np.ndarray
+    head: np.ndarray
+    tail: np.ndarray
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -166,7 +178,35 @@ def _make_items(table: pa.Table, directions: np.ndarray) -> Items:
     has = np.zeros((len(filled), len(vocabulary) + 1), bool)  # The last column stands for all other words.
     has[np.searchsorted(filled, words.text_of), place] = True
     each = [words.hashes[words.bounds[i] : words.bounds[i + 1]].tolist() for i in filled]
-    return Items([ids[i] for i in filled], each, _unit(vectors), vocabulary, has)
+    first, last = words.bounds[filled], words.bounds[filled + 1]
+    reach = 1 << np.log2(np.maximum(last - first, 1)).astype(np.int64)
+    head, tail = span_hashes(words.hashes, first, first + reach), span_hashes(words.hashes, last - reach, last)
+    return Items([ids[i] for i in filled], each, _unit(vectors), vocabulary, has, reach, head, tail)
+
+
+def _verbatim(words: Words, items: Items) -> set[tuple[int, int]]:
+    """(text, item) where all words of an item stand in a row."""
+    found = set()
+    sizes = np.array([len(w) for w in items.words])
+    text_of = words.text_of
+    for reach in np.unique(items.reach):
+        which = np.flatnonzero(items.reach == reach)
+        which = which[np.argsort(items.head[which], kind="stable")]
+        heads = items.head[which]
+        at = np.arange(max(0, len(words.hashes) - reach + 1))
+        runs = span_hashes(words.hashes, at, at + reach)
+        begins = np.zeros(1 << 16, bool)
+        begins[heads >> np.uint64(48)] = True
+        at = np.flatnonzero(begins[runs >> np.uint64(48)])
+        low = np.searchsorted(heads, runs[at])
+        n = np.searchsorted(heads, runs[at], "right") - low
+        item = which[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        at = np.repeat(at, n)
+        inside = at + sizes[item] <= words.bounds[text_of[at] + 1]
+        at, item = at[inside], item[inside]
+        whole = runs[at + sizes[item] - reach] == items.tail[item]
+        found.update(zip(text_of[at[whole]].tolist(), item[whole].tolist()))
+    return found
 
 
 def _matches(batch: pa.RecordBatch, items: Items, directions: np.ndarray) -> Iterator[tuple[int, int, float, bool]]:
@@ -176,11 +216,6 @@ def _matches(batch: pa.RecordBatch, items: Items, directions: np.ndarray) -> Ite
         return
     starts, text = _blocks(words)
     sums = _block_sums(directions, _buckets(words), starts, text, words)
-    passages = sums.copy()
-    for j in range(1, BLOCKS):
-        same = np.flatnonzero(text[j:] == text[:-j])
-        passages[same] += sums[same + j]
-    passages = _unit(passages)
     hashes = words.hashes
     sizes = np.array([len(w) for w in items.words])
     place = np.minimum(np.searchsorted(items.vocabulary, hashes), len(items.vocabulary) - 1)
@@ -188,15 +223,21 @@ def _matches(batch: pa.RecordBatch, items: Items, directions: np.ndarray) -> Ite
     # Half an item's words within a quarter more than its length make up two fifths of some passage, or half the item.
     wanted = np.minimum(BLOCK * BLOCKS * 2 // 5, sizes // 2 - 1)
     near = []
-    for a in range(0, len(passages), 8192):
-        passage, item = np.nonzero(passages[a : a + 8192] @ items.vectors.T >= CLOSE)
-        first = starts[passage + a]
-        common = items.has[item[:, None], place[first[:, None] + np.arange(BLOCK * BLOCKS)]].sum(1)
-        enough = common >= wanted[item]
-        near.append(np.stack([text[passage + a], item, first, common], 1)[enough])
-    best: dict[tuple[int, int], tuple[float, bool]] = {}
+    passages = np.zeros_like(sums)
+    for j in range(BLOCKS):
+        same = np.flatnonzero(text[j:] == text[: len(text) - j])
+        passages[same] += sums[same + j]
+        # Passages of one and two blocks are for items no longer than they are, whole passages for all.
+        which = np.flatnonzero((sizes <= BLOCK * (j + 1)) | (j == BLOCKS - 1))
+        for a in range(0, len(passages) if len(which) else 0, 8192):
+            passage, item = np.nonzero(_unit(passages[a : a + 8192]) @ items.vectors[which].T >= CLOSE)
+            first, item = starts[passage + a], which[item]
+            common = items.has[item[:, None], place[first[:, None] + np.arange(BLOCK * BLOCKS)]].sum(1)
+            enough = common >= wanted[item]
+            near.append(np.stack([text[passage + a], item, first, common], 1)[enough])
+    best: dict[tuple[int, int], tuple[float, bool]] = dict.fromkeys(_verbatim(words, items), (1.0, True))
     known = [set(w) for w in items.words]
-    found = np.concatenate(near)
+    found = np.unique(np.concatenate(near), axis=0)
     for row, item, start, _ in found[np.argsort(-found[:, 3], kind="stable")].tolist():
         size = int(sizes[item])
         if best.get((row, item), (0.0, False))[0] >= 0.95:

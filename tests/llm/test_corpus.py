@@ -167,6 +167,20 @@ def test_benchmark_items_and_paraphrases_are_found(spark):
     assert find_contamination(docs.where("false"), benchmark).collect() == []
 
 
+def test_no_short_item_is_missed_where_it_stands_word_for_word(spark):
+    rng = random.Random(4)
+    word = lambda: rng.choice("bcdfgklmn") + rng.choice("aeiou") + str(rng.randrange(400))
+    items = [[word() for _ in range(size)] for size in range(3, 16) for _ in range(12)]
+    texts = []
+    for item in items:
+        words = [word() for _ in range(rng.randrange(40, 300))]
+        at = rng.randrange(len(words) + 1)
+        texts.append(" ".join(words[:at] + item + words[at:]))
+    benchmark = spark.createDataFrame([(i, " ".join(w).upper()) for i, w in enumerate(items)], "item_id bigint, text string")
+    whole = {(r.doc_id, r.item_id) for r in find_contamination(frame(spark, texts), benchmark).collect() if r.overlap == 1 and r.answer_found}
+    assert whole >= {(i, i) for i in range(len(items))}
+
+
 def test_pipeline_keeps_good_documents_once(spark):
     folder = data_dir("sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
