@@ -12,8 +12,9 @@ case or repetition.
 A word counts by its presence, however long the text, so one insult among
 thousands of words weighs as much as in a short text.
 
-The model is fitted on a bounded sample of the rated texts. Features whose
-presence doesn't go along with the grade get no weight, which keeps chance
+The model is fitted on a bounded sample of the rated texts. Every feature in it
+takes part, even one of a single text. The ridge holds a weight the closer to zero,
+the weaker the link of the feature to the grade is attested, which keeps chance
 weights of rare words from adding up in long texts.
 """
 
@@ -24,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,8 @@ from arrears.session import stored
 BUCKETS = 1 << 20
 #: Rated texts that the model is fitted on at most.
 SAMPLE = 20_000
-#: Features that get a weight at most, and how many standard errors their link to the grade must exceed.
-FEATURES, EVIDENCE = 4096, 5.0
+#: Standard errors of a feature's link to the grade from which the ridge doesn't grow, and the ridge of such a feature.
+EVIDENCE, RIDGE = 5.0, 0.1
 TOXIC, POOR, GOOD = 0, 1, 2
 #: Bytes at the beginning of a longer word that make a feature.
 STEMS = (5, 6, 7, 8)
@@ -97,12 +99,41 @@ class GradeModel:
     thresholds: np.ndarray
 
 
-def fit_thresholds(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n_features: int, n_grades: int, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds of largest likelihood with a small ridge, by gradient steps of adapted size.
+def evidence(counts: np.ndarray, sums: np.ndarray, grades: np.ndarray) -> np.ndarray:
+    """How well the link of each feature to the grade is attested, from 0 to 1.
 
-    Text ``rows[i]`` has feature ``features[i]``.
+    ``counts`` and ``sums`` are the number of texts with the feature and the sum of their grades. With and without the
+    feature, the mean grades differ by some standard errors; their square counts.
     """
     n = len(grades)
+    errors = (sums - counts * grades.mean()) ** 2 / (counts * (1 - counts / (n + 1)) * max(grades.var(), 1e-9))
+    return np.minimum(1, errors / EVIDENCE**2)
+
+
+def fit_thresholds(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray, n_grades: int, steps: int = 400) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, their weights, and thresholds of largest likelihood with a ridge, by gradient steps of adapted size.
+
+    Text i has ``features[bounds[i] : bounds[i + 1]]``, at least one.
+    """
+    chosen, features = np.unique(features, return_inverse=True)
+    text = np.repeat(np.arange(len(grades)), np.diff(bounds))
+    # Features of the same texts share one weight, so one of them stands for all.
+    marks = np.zeros(len(chosen), np.uint64)
+    np.add.at(marks, features, mix64(text.astype(np.uint64) + np.uint64(BASE)))
+    _, first, group, alike = np.unique(marks, return_index=True, return_inverse=True, return_counts=True)
+    # Frequent ones lie together in memory, which makes each step faster.
+    frequent = np.argsort(-np.bincount(features)[first], kind="stable")
+    first, alike, group = first[frequent], alike[frequent], np.argsort(frequent)[group]
+    stands = first[group[features]] == features
+    features, text = group[features[stands]], text[stands]
+    having = text[np.argsort(features, kind="stable")]
+    n, n_features = len(grades), len(first)
+    counts = np.bincount(features, minlength=n_features)
+    begins, text_begins = np.cumsum(counts) - counts, np.searchsorted(text, np.arange(n))
+    del text, stands
+    # A weight is the product of what is fitted and the evidence, so the ridge weighs more where that is weak.
+    attested = evidence(counts, np.add.reduceat(grades.astype(float)[having], begins), grades)
+    shrink = attested * np.sqrt(alike)
     share = np.cumsum(np.bincount(grades, minlength=n_grades))[:-1] / n
     start = np.log((share + 1e-3) / (1 - share + 1e-3))
     # Thresholds are the first one and the logarithms of the gaps, which keeps their order.
@@ -115,7 +146,7 @@ def fit_thresholds(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n
 
     for step in range(1, steps + 1):
         cuts = thresholds(x)
-        score = np.bincount(rows, x[features], n)
+        score = np.add.reduceat((x[:n_features] * shrink).take(features), text_begins)
         edges = np.concatenate([[-np.inf], cuts, [np.inf]])
         low, high = sigmoid(edges[grades] - score), sigmoid(edges[grades + 1] - score)
         chance = np.maximum(high - low, 1e-12)
@@ -123,11 +154,12 @@ def fit_thresholds(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n
         by_score = (slope_high - slope_low) / n
         by_cut = np.bincount(grades, -slope_high / n, n_grades)[:-1] + np.bincount(grades, slope_low / n, n_grades)[1:]
         later = np.cumsum(by_cut[::-1])[::-1]
-        gradient = np.concatenate([np.bincount(features, by_score[rows], n_features) + 1e-5 * x[:n_features], later[:1], later[1:] * np.exp(x[n_features + 1 :])])
+        by_weight = np.add.reduceat(by_score[having], begins) * shrink + RIDGE / n * x[:n_features]
+        gradient = np.concatenate([by_weight, later[:1], later[1:] * np.exp(x[n_features + 1 :])])
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
         x = x - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    return x[:n_features], thresholds(x)
+    return chosen, (x[:n_features] * attested / np.sqrt(alike))[group], thresholds(x)
 
 
 def rated_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
@@ -151,32 +183,16 @@ def fit_grades(rated: DataFrame, text_col: str = "text", grade_col: str = "grade
         for batch in text_chunks(batches):
             texts, buckets = text_features(batch.column("text"))
             ends = np.searchsorted(texts, np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.record_batch({"grade": batch.column("grade"), "features": pa.ListArray.from_arrays(ends, buckets)})
+            yield pa.record_batch({"grade": batch.column("grade"), "features": pa.ListArray.from_arrays(ends, buckets.astype(np.int32))})
 
     rows = rated.select(F.col(text_col).alias("text"), F.col(grade_col).cast("int").alias("grade")).where("grade IS NOT NULL")
-    known = stored(rows.mapInArrow(features, "grade int, features array<bigint>").withColumn("row", F.monotonically_increasing_id()), "rated")
-    total, top = known.agg(F.count("*"), F.max("grade")).first()
-    if not total:
+    # As many rows as the sample has, with the distinct features of each text.
+    table = rows.mapInArrow(features, "grade int, features array<int>").toArrow().combine_chunks()
+    if not table.num_rows:
         return GradeModel(np.zeros(BUCKETS, np.float32), np.zeros(0))
-    mean, variance = known.agg(F.avg("grade"), F.var_pop("grade")).first()
-    each = known.select("row", "grade", F.explode("features").alias("feature"))
-    # With and without the feature: the difference of mean grades, in standard errors.
-    linked = (
-        each.groupBy("feature")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("grade").alias("s"))
-        .where(F.col("n") >= 4)
-        .withColumn("z", F.abs(F.col("s") - F.col("n") * mean) / F.sqrt(F.col("n") * (1 - F.col("n") / (total + 1)) * max(variance, 1e-9)))
-        .where(F.col("z") > EVIDENCE)
-        .orderBy(F.desc("z"), "feature")
-        .limit(FEATURES)
-    )
-    chosen = np.array(sorted(r.feature for r in linked.select("feature").collect()), np.int64)
-    kept = known.select("grade", F.array_intersect("features", F.lit(chosen.tolist() or [-1]).cast("array<bigint>")).alias("features"))
-    # As many rows as the sample has, of at most FEATURES numbers.
-    table = kept.toArrow()
-    sizes = np.array([len(f) for f in table["features"].to_pylist()], np.int64)
-    found = np.searchsorted(chosen, np.array([x for f in table["features"].to_pylist() for x in f], np.int64))
-    weights, thresholds = fit_thresholds(np.repeat(np.arange(len(sizes)), sizes), found, table["grade"].to_numpy(), len(chosen), top + 1)
+    grades, each = table["grade"].to_numpy(), table["features"].combine_chunks()
+    bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(each).to_numpy())])
+    chosen, weights, thresholds = fit_thresholds(each.flatten().to_numpy(), bounds, grades, grades.max() + 1)
     dense = np.zeros(BUCKETS, np.float32)
     dense[chosen] = weights
     return GradeModel(dense, thresholds)

@@ -125,6 +125,20 @@ def test_grades_of_held_out_documents(spark):
     grades = quality.grade(docs, model, quality.GOOD).join(labels.where(held_out), "doc_id").withColumn("ok", F.expr("CAST(chance >= 0.5 AS INT)"))
     toxic, good = (grades.where(w).agg(F.avg("ok")).first()[0] for w in ("toxic = 1", "toxic = 0 AND quality = 1"))
     assert toxic <= 0.05 and good >= 0.98
+    clean = grades.where("toxic = 0 AND quality = 1").join(docs.select("doc_id", "lang"), "doc_id").groupBy("lang").agg(F.avg("ok").alias("ok"))
+    assert all(r.ok >= 0.95 for r in clean.collect())
+
+
+def test_insults_of_few_rated_texts_count(spark):
+    """Made-up texts: one word marks most toxic ones, another only two in a language of its own."""
+    rng = random.Random(5)
+    words = lambda kind, n=12: [kind + str(rng.randrange(40)) for _ in range(n)]
+    rated = [(" ".join([*words("en"), "grobax"]), 0) for _ in range(20)] + [(" ".join(words("en")), 2) for _ in range(200)]
+    rated += [(" ".join([*words("xy"), "zulbid"]), 0) for _ in range(2)] + [(" ".join(words("xy")), 2) for _ in range(60)]
+    model = quality.fit_grades(spark.createDataFrame(rated, "text string, grade int"))
+    texts = [" ".join([*words("xy"), "zulbid"]) for _ in range(10)] + [" ".join(words(kind)) for kind in ("en", "xy") for _ in range(20)]
+    chance = {r.doc_id: r.chance for r in quality.grade(frame(spark, texts), model, quality.GOOD).collect()}
+    assert [chance[i] >= 0.5 for i in range(50)] == [False] * 10 + [True] * 40
 
 
 def test_grades_without_ratings(spark):
@@ -193,6 +207,5 @@ def test_pipeline_keeps_good_documents_once(spark):
     assert packed == ids
     assert kept.groupBy(F.lower("text")).count().where("count > 1").count() == 0
     toxic = {r.doc_id for r in labels.where("toxic = 1").collect()}
-    # So small a table has too few examples of some insults to learn them all.
-    assert len(ids & toxic) <= 0.35 * len(toxic)
+    assert len(ids & toxic) <= 0.02 * len(toxic)
     assert len(ids) > 0.6 * docs.count()
