@@ -123,7 +123,14 @@ def _pack(kind: WindowKind, buckets: int) -> Callable[[Iterator[pa.RecordBatch]]
         buffer = units.data.tobytes()
         packed = [buffer[a:b] if c else b"" for a, b, c in zip(units.starts[first].tolist(), units.starts[last].tolist(), copies.tolist())]
         columns = [(minimiser >> np.uint64(32)).astype(np.uint32), doc, start.astype(np.int32), windows.astype(np.int32), copies.astype(np.int32)]
-        return pa.Table.from_arrays([*map(pa.array, columns), pa.array(packed, pa.large_binary())], schema=PACKED)
+        table = pa.Table.from_arrays([*map(pa.array, columns), pa.array(packed, pa.large_binary())], schema=PACKED)
+        if kind.keep_first:
+            # A row that repeats a document has its strings at the same places; those aren't repeats.
+            first_of = np.repeat(order[new], np.diff(np.append(new, len(order))))
+            own = (doc[order] == doc[first_of]) & (start[order] == start[first_of]) & (copies[order] == 0)
+            if own.any():
+                table = table.take(np.sort(order[~own]))
+        return table
 
     def flush(tables: list[pa.Table]) -> pa.RecordBatch:
         table = pa.concat_tables(tables).combine_chunks()
@@ -169,6 +176,8 @@ def _sorted_bucket(table: pa.Table, kind: WindowKind) -> pa.RecordBatch | None:
     # A string that isn't the first of its kind repeats in every window; so does the first, if no copy is to stay.
     whole = np.ones(len(code), bool)
     whole[first] = False
+    if kind.keep_first:
+        whole &= (doc != doc[first[code]]) | (start != start[first[code]])
     whole |= (total[code] > 1) & (not kind.keep_first)
 
     # Only different strings with one minimiser can share a window.

@@ -56,6 +56,15 @@ def test_repeated_passages(spark, split_bytes):
     assert all(hashlib.sha256(r.kept_text.encode()).hexdigest() == r.kept_sha256 for r in got)
 
 
+@pytest.mark.parametrize("tasks", [1, 4])
+@pytest.mark.parametrize("split_bytes", [1 << 30, 1])
+def test_rows_that_repeat_a_document_keep_its_passages(spark, split_bytes, tasks):
+    one, other = (" ".join(f"{kind}{i}" for i in range(30)) for kind in "ab")
+    rows = spark.createDataFrame([(3, one), (3, one), (None, other), (None, other), (5, one), (6, other)], "doc_id bigint, text string")
+    got = remove_repeated_passages(rows.repartition(tasks), split_bytes=split_bytes).collect()
+    assert sorted((str(r.doc_id), r.n_removed) for r in got) == [("3", 0), ("3", 0), ("5", 30), ("6", 30), ("None", 0), ("None", 0)]
+
+
 @pytest.mark.parametrize("split_bytes", [1 << 30, 2000])
 def test_repeated_substrings(spark, split_bytes):
     texts = passages(2)
