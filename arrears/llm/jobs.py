@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from arrears.llm import byte_substrings, decontamination
 from arrears.llm import exact_duplicates as exact
+from arrears.llm import fill_in_middle as middle
 from arrears.llm import language_id
 from arrears.llm import near_duplicates as near
-from arrears.llm import packing, quality, token_counts, word_windows
+from arrears.llm import packing, quality, target_resampling, token_counts, word_windows
 
 
 def tokenizer_path() -> str:
@@ -69,3 +70,13 @@ def grade_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain items of the benchmark."""
     return decontamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut into prefix, middle and suffix and put in another order, as digests."""
+    return middle.fill_in_middle_digests(_table(spark, folder, "documents"))
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark; the others without rank."""
+    return target_resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

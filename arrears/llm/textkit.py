@@ -55,11 +55,17 @@ def byte_codes(is_word: np.ndarray, fold_case: bool) -> np.ndarray:
 
 
 _BYTES = np.arange(256)
+_NOT_SPACE = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
 #: Words are what stands between spaces, tabs and line breaks, unchanged.
-PLAIN = byte_codes((_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13)), fold_case=False)
+PLAIN = byte_codes(_NOT_SPACE, fold_case=False)
+#: The same words, but case of A-Z doesn't count.
+PLAIN_FOLDED = byte_codes(_NOT_SPACE, fold_case=True)
 #: Words are runs of letters and digits; case of A-Z and punctuation don't count. All bytes beyond ASCII are letters.
 FOLDED = byte_codes(np.array([b > 127 or chr(b).isalnum() for b in range(256)]), fold_case=True)
 
+#: Each byte with A-Z in lower case.
+LOWER = np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYTES).astype(np.uint8)
+
 
 @lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +113,18 @@ def find_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = FOLDED
     return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
+def distinct_words(data: np.ndarray, words: Words, codes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words, and for each word which of them it is. Bytes are compared, not hashes.
+
+    ``words`` are those that ``find_words`` gave for the same ``data`` and ``codes``.
+    """
+    ends = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+    letters = data[codes[data] != 0] if len(data) else data
+    array = pa.Array.from_buffers(pa.large_binary(), len(words.starts), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+    coded = array.dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+
+
 def run_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A hash of every run of ``size`` words within one text: (hash, text, first word)."""
     n = len(words.hashes) - size + 1
