@@ -12,7 +12,7 @@ from arrears.llm import exact_duplicates as exact
 from arrears.llm import fill_in_middle as middle
 from arrears.llm import language_id
 from arrears.llm import near_duplicates as near
-from arrears.llm import packing, quality, target_resampling, token_counts, word_windows
+from arrears.llm import packing, quality, set_join, target_resampling, token_counts, word_windows
 
 
 def tokenizer_path() -> str:
@@ -80,3 +80,8 @@ def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
 def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A tenth of the documents, drawn so that their words resemble those of the benchmark; the others without rank."""
     return target_resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_set_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the group of those with nearly the same runs of three words."""
+    return set_join.set_groups(_table(spark, folder, "documents"))
