@@ -12,12 +12,13 @@ component of links. No link between groups is missed:
    run and counts 2. Counts that add up to ``h + 1`` miss nothing. Sets of similar
    size form a band with one number of segments, and the mixture with the lowest
    expected cost is chosen for each band.
-2. Documents that share a part are not compared in pairs. Each is compared with one
-   centre, the document with the most shared parts.
-3. Where members of a part still belong to several groups, similar ones among them
-   must differ from the centre in a common run. So they are dealt again, by the
-   first few runs in which each differs from the centre. The centre itself drops
-   out, so this ends, and each document takes part in a bounded number of rows.
+2. Those that share a part are first compared with one centre each, the document
+   with the most shared parts. This joins copies without comparing them in pairs.
+3. Where members of a part still belong to several groups, a few members are
+   compared in pairs, and some thousands in blocks, as products of matrices within a
+   task. More are dealt again: similar ones that aren't both similar to the centre
+   must differ from it in a common run, and that is among the rarest few in which
+   each differs. The centre itself drops out, so this ends.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.llm.store import only_ids
@@ -40,9 +41,13 @@ RUN_WORDS = 3
 #: Least Jaccard similarity of linked documents, in percent.
 PERCENT = 90
 #: Cost of comparing two texts against that of one row of the index: a constant, and a part for each run.
-COMPARE, COMPARE_RUN = 30.0, 0.25
+COMPARE, COMPARE_RUN = 30.0, 0.05
 #: Share of a text's runs that no other text has by chance. The rest is what many texts have in common.
 OWN = 0.5
+#: Members of a part that are compared in pairs at most.
+PAIRED_MEMBERS = 16
+#: Members and runs of a part of a larger group, and the number of parts up to which all parts are compared with each other.
+BLOCK_MEMBERS, BLOCK_RUNS, MOST_BLOCKS = 500, 1_000_000, 8
 
 
 def run_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,7 +118,7 @@ def index_keys(text: np.ndarray, hashes: np.ndarray, n_texts: int, percent: int,
     size = np.bincount(text, minlength=n_texts)
     bands = size_bands(percent, int(size.max(initial=1)) * 100 // percent + 1)
     own = np.searchsorted(bands, size, "right") - 1
-    found_text, found = [], []
+    found_text, found, found_band = [], [], []
     # A set meets those of its own band, and as the smaller one those of the next.
     for band_of in (own, own + 1):
         takes_part = (size > 0) & (100 * size >= percent * bands[band_of])
@@ -136,7 +141,10 @@ def index_keys(text: np.ndarray, hashes: np.ndarray, n_texts: int, percent: int,
         left_out = number >= exact[of]
         found_text += [segment_text, of[left_out]]
         found += [mix64(sums ^ name), mix64((sums[segment] - h)[left_out] ^ name[segment[left_out]])]
-    text, key = np.concatenate(found_text), np.concatenate(found)
+        # The last byte tells bands apart.
+        band = band_of.astype(np.uint64) & np.uint64(0xFF)
+        found_band += [band[segment_text], band[of[left_out]]]
+    text, key = np.concatenate(found_text), np.concatenate(found) & ~np.uint64(0xFF) | np.concatenate(found_band)
     order = np.argsort(text, kind="stable")
     return text[order], key[order]
 
@@ -173,58 +181,122 @@ def _signed(texts: DataFrame, percent: int) -> DataFrame:
     return stored(texts.mapInArrow(sign, "id bigint, n bigint, words binary, keys array<bigint>"), "set-index")
 
 
-def compared(left: pa.Array, centre: pa.Array, group: np.ndarray, percent: int) -> tuple[np.ndarray, pa.ListArray]:
-    """For each pair whether it is similar, and keys of the first runs in which the left text differs from its centre.
-
-    Two similar texts of one group that aren't both similar to the centre have such a key in common: they differ in at
-    most a certain share of their runs, so the first run in which both differ from the centre comes no later.
-    """
+def compared(left: pa.Array, right: pa.Array, percent: int) -> tuple[np.ndarray, pa.ListArray]:
+    """For each pair of texts whether it is similar, and hashes of the runs that only one of the two has."""
     n = len(left)
-    text, run, hashes = run_sets(pa.concat_arrays([left, centre]))
-    pair, is_left = text % n, text < n
-    order = np.lexsort((run, pair))
-    pair, run, hashes, is_left = pair[order], run[order], hashes[order], is_left[order]
-    twice = np.zeros(len(pair) + 1, bool)
-    twice[1:-1] = (pair[1:] == pair[:-1]) & (run[1:] == run[:-1])
-    common = np.bincount(pair[twice[:-1]], minlength=n)
-    size = np.bincount(pair[is_left], minlength=n)
-    union = np.bincount(pair, minlength=n) - common
-    similar = (100 * common >= percent * union) & (common > 0)
-
-    alone = ~(twice[:-1] | twice[1:])
-    # Runs that the centre lacks come first: they are rarely shared.
-    pair, value = pair[alone], (hashes[alone] >> np.uint64(1)) | (~is_left[alone]).astype(np.uint64) << np.uint64(63)
-    order = np.lexsort((value, pair))
-    pair, value = pair[order], value[order]
-    start = np.searchsorted(pair, np.arange(n + 1))
-    first = np.arange(len(pair)) - start[pair] <= (size * (100 - percent) // percent)[pair]
-    pair, value = pair[first], value[first]
-    keys = mix64(value + mix64(group.view(np.uint64))[pair])
-    return similar, pa.ListArray.from_arrays(np.searchsorted(pair, np.arange(n + 1)).astype(np.int32), as_long(keys))
-
-
-def _compared_with_centres(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Compares the members (key, id, parent) of each key with one centre: a, b, similar, keys."""
-    shared = stored(members.groupBy("id").agg(F.count(F.lit(1)).alias("shared")), "shared-keys")
-    ranked = members.join(broadcast_if_small(shared), "id")
-    centres = stored(ranked.groupBy("key").agg(F.max(F.struct("shared", "id")).getField("id").alias("centre")), "centres")
-    # Keys of one origin with the same centre have their members compared once.
-    group = F.xxhash64("parent", "centre").alias("group")
-    pairs = members.join(broadcast_if_small(centres), "key").where("id <> centre").select("id", "centre", group).distinct()
-    pairs = stored(pairs, "centre-pairs")
-    ids = stored(pairs.select(F.explode(F.array("id", "centre")).alias("id")).distinct(), "compared-ids")
+    text, run, hashes = run_sets(pa.concat_arrays([left, right]))
+    order = np.lexsort((run, text % n))
+    pair, run, hashes = text[order] % n, run[order], hashes[order]
+    again = np.zeros(len(pair) + 1, bool)
+    again[1:-1] = (pair[1:] == pair[:-1]) & (run[1:] == run[:-1])
+    common = np.bincount(pair[again[:-1]], minlength=n)
+    similar = (100 * common >= percent * (np.bincount(pair, minlength=n) - common)) & (common > 0)
+    alone = ~(again[:-1] | again[1:])
+    ends = np.searchsorted(pair[alone], np.arange(n + 1)).astype(np.int32)
+    return similar, pa.ListArray.from_arrays(ends, as_long(hashes[alone]))
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, percent: int, differences: bool) -> DataFrame:
+    """The similar ones of the pairs (a, b), or (``differences``) all of them with the runs that only one text has."""
+    pairs = stored(pairs, "text-pairs")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
     found = stored(only_ids(texts, ids, "id"), "compared-texts")
-    a, b = found.withColumnRenamed("text", "left"), found.select(F.col("id").alias("centre"), F.col("text").alias("right"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, "left"):
             for part in text_chunks([batch], "right"):
-                group = part.column("group").to_numpy()
-                similar, keys = compared(part.column("left"), part.column("right"), group, percent)
-                yield pa.record_batch({"a": part.column("id"), "b": part.column("centre"), "group": group, "similar": similar, "keys": keys})
+                similar, runs = compared(part.column("left"), part.column("right"), percent)
+                part = part.select(["a", "b"])
+                yield part.append_column("runs", runs) if differences else part.filter(pa.array(similar))
+
+    a, b = (found.select(F.col("id").alias(x), F.col("text").alias(side)) for x, side in (("a", "left"), ("b", "right")))
+    kind = "a bigint, b bigint" + ", runs array<bigint>" * differences
+    return stored(pairs.join(a, "a").join(b, "b").select("a", "b", "left", "right").mapInArrow(compare, kind), "compared")
+
+
+def _mixed(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The members of keys that still hold several groups, with their label and the key's number of members."""
+    label = F.col("id").alias("label") if labels is None else F.coalesce("label", "id").alias("label")
+    if labels is not None:
+        members = members.join(labels.withColumnRenamed("node", "id"), "id", "left")
+    members = members.select("key", "id", "n", "parent", label)
+    keys = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("size"))
+    keys = stored(keys.where("low < high").select("key", "size"), "mixed-keys")
+    return stored(members.join(broadcast_if_small(keys), "key"), "mixed-members")
+
+
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Members with the centre of each key: the one that shares the most keys with others."""
+    shared = members.groupBy("id").agg(F.count(F.lit(1)).alias("shared"))
+    ranked = members.join(broadcast_if_small(stored(shared, "shared-keys")), "id")
+    centres = ranked.groupBy("key").agg(F.max(F.struct("shared", "id", "n")).alias("most"))
+    centres = stored(centres.select("key", F.col("most.id").alias("centre"), F.col("most.n").alias("centre_n")), "centres")
+    return members.join(broadcast_if_small(centres), "key").where("id <> centre")
+
+
+def linked_sets(texts: pa.Array, percent: int) -> np.ndarray:
+    """For each text the first one that a chain of similar texts leads to."""
+    n = len(texts)
+    text, run, _ = run_sets(texts)
+    size = np.bincount(text, minlength=n)
+    _, run, times = np.unique(run, return_inverse=True, return_counts=True)
+    shared = times > 1
+    text, run = text[shared[run]], (np.cumsum(shared) - 1)[run[shared[run]]]
+    order = np.argsort(run, kind="stable")
+    text, run = text[order], run[order]
+    common = np.zeros((n, n), np.float32)
+    for first in range(0, int(shared.sum()), 4096):
+        part = slice(*np.searchsorted(run, [first, first + 4096]))
+        has = np.zeros((n, 4096), np.float32)
+        has[text[part], run[part] - first] = 1
+        common += has @ has.T
+    common = common.astype(np.int64)
+    similar = (100 * common >= percent * (size[:, None] + size - common)) & (common > 0)
+    root = np.full(n, -1)
+    for i in range(n):
+        if root[i] < 0:
+            reached = np.arange(n) == i
+            while reached.any():
+                root[reached] = i
+                reached = similar[reached].any(0) & (root < 0)
+    return root
+
+
+def _compared_in_blocks(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar members of each group (parent, id, parts).
+
+    A group is dealt into parts, and each two parts form a block. Only what connects the texts of a block comes back.
+    """
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id").combine_chunks()
+        ids = block["id"].to_numpy()
+        root = linked_sets(block["text"].chunk(0), percent)
+        joined = np.flatnonzero(root != np.arange(len(ids)))
+        return pa.table({"a": ids[joined], "b": ids[root[joined]]})
+
+    dealt = groups.withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(i, F.col("own")), F.greatest(i, F.col("own"))))
+    dealt = stored(dealt.select("id", "parent", F.explode(others).alias("block")), "blocks")
+    found = stored(only_ids(texts, stored(dealt.select("id").distinct(), "block-ids"), "id"), "block-texts")
+    return stored(dealt.join(found, "id").groupBy("parent", "block").applyInArrow(compare, "a bigint, b bigint"), "block-links")
 
-    joined = pairs.join(a, "id").join(b, "centre").select("id", "centre", "group", "left", "right")
-    return stored(joined.mapInArrow(compare, "a bigint, b bigint, group bigint, similar boolean, keys array<bigint>"), "compared")
+
+def _dealt_again(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Members of large groups (id, n, centre, parent) under new keys: the rarest runs in which they differ from the centre.
+
+    Of two similar texts, each has few runs that the other lacks. So among the runs in which a text differs from the
+    centre, the first that both have comes after few others, in any order that is the same for all. A run in which no
+    other member differs takes its place in the order, but needs no key.
+    """
+    differ = _compared(groups.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), texts, percent, True)
+    rows = groups.join(differ, (F.col("id") == F.col("a")) & (F.col("centre") == F.col("b")))
+    rows = stored(rows.select("id", "n", "parent", F.explode("runs").alias("run")), "differing-runs")
+    often = stored(rows.groupBy("parent", "run").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "common-differences")
+    ordered = rows.join(often, ["parent", "run"], "left").withColumn("times", F.coalesce("times", F.lit(1)))
+    place = F.row_number().over(Window.partitionBy("parent", "id").orderBy("times", "run"))
+    first = ordered.withColumn("place", place).where(F.col("place") <= F.floor(F.col("n") * (100 - percent) / percent) + 1)
+    return first.where("times > 1").select("id", "n", F.xxhash64("parent", "run").alias("key"), "parent")
 
 
 def set_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -238,31 +310,36 @@ def set_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Of texts with the same words one stands for all.
     named = signed.where("n > 0 AND id IS NOT NULL").select("id", "words")
     first = stored(named.groupBy("words").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1"), "same-words")
-    copies = stored(named.join(broadcast_if_small(first), "words").select("id", "words", "first"), "copies")
-    links = copies.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-
-    left_out = copies.where("id <> first").select("id", "words").distinct()
-    one_each = signed.where("n > 0 AND id IS NOT NULL").join(broadcast_if_small(left_out), ["id", "words"], "left_anti")
-    members = one_each.select("id", F.explode("keys").alias("key")).withColumn("parent", F.lit(0).cast("bigint"))
-    labels = None
-    while True:
-        groups = members
-        if labels is not None:
-            groups = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-        else:
-            groups = members.withColumn("label", F.col("id"))
-        mixed = groups.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-        seen = Observation()
-        again = stored(members.join(broadcast_if_small(stored(mixed, "mixed-keys")), "key").distinct().observe(seen, F.count(F.lit(1)).alias("n")), "mixed-members")
-        if not seen.get["n"]:
-            break
-        result = _compared_with_centres(again, texts, percent)
-        links = links.unionByName(result.where("similar").select("a", "b"))
+    copies = stored(named.join(broadcast_if_small(first), "words").where("id <> first").select("id", "words", "first").distinct(), "copies")
+    links = copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
+    one_each = signed.where("n > 0 AND id IS NOT NULL").join(broadcast_if_small(copies.select("id", "words")), ["id", "words"], "left_anti")
+
+    alike = f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
+    members = one_each.select("id", "n", F.explode("keys").alias("key")).withColumn("parent", F.expr("key & 255"))
+    labels, mixed = None, _mixed(members, None)
+    while mixed.take(1):
+        near = _with_centres(mixed).withColumnRenamed("centre_n", "other_n").where(alike)
+        links = links.unionByName(_compared(near.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), texts, percent, False))
         labels = stored(connected_components(links, "a", "b"), "set-groups")
-        members = result.select(F.col("a").alias("id"), F.explode("keys").alias("key"), F.col("group").alias("parent"))
-    if labels is None:
+        mixed = _mixed(mixed.select("key", "id", "n", "parent"), labels)
+
+        few = mixed.where(F.col("size") <= PAIRED_MEMBERS)
+        others = few.select("key", F.col("id").alias("b"), F.col("n").alias("other_n"), F.col("label").alias("other_label"))
+        pairs = few.withColumnRenamed("id", "a").join(others, "key").where(f"a < b AND label <> other_label AND {alike}")
+        links = links.unionByName(_compared(pairs.select("a", "b").distinct(), texts, percent, False))
+
+        # Keys of one origin with the same centre are one group.
+        many = _with_centres(mixed.where(F.col("size") > PAIRED_MEMBERS))
+        many = stored(many.select("id", "n", "centre", F.xxhash64("parent", "centre").alias("parent")).distinct(), "centre-groups")
+        parts = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS), F.ceil(F.sum("n") / BLOCK_RUNS)).cast("int")
+        many = many.join(broadcast_if_small(stored(many.groupBy("parent").agg(parts.alias("parts")), "group-parts")), "parent")
+        links = links.unionByName(_compared_in_blocks(many.where(F.col("parts") <= MOST_BLOCKS), texts, percent))
+        larger = many.where(F.col("parts") > MOST_BLOCKS)
+        if not larger.take(1):
+            break
         labels = stored(connected_components(links, "a", "b"), "set-groups")
-    named = labels.select(F.col("node").alias("id"), F.col("label"))
-    return signed.select("id", "n").join(broadcast_if_small(named), "id", "left").select(
+        mixed = _mixed(_dealt_again(larger, texts, percent), labels)
+    labels = stored(connected_components(links, "a", "b"), "set-groups").select(F.col("node").alias("id"), "label")
+    return signed.select("id", "n").join(broadcast_if_small(labels), "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("label", "id").alias("component_id")
     )

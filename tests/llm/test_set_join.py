@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from arrears.llm import jobs
+from arrears.llm import jobs, set_join
 from arrears.llm.set_join import allocate, index_keys, run_sets, set_groups, size_bands, word_digests
 from tests.conftest import data_dir
 from tests.llm.corpora import passages
@@ -50,8 +50,11 @@ def edited(seed, lengths=(4, 11, 25, 60, 150), versions=14):
     return texts
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_groups_are_the_components_of_similar_sets(spark, seed):
+@pytest.mark.parametrize(("seed", "paired", "members", "blocks"), [(1, 16, 500, 8), (2, 2, 3, 8), (3, 2, 3, 1)])
+def test_groups_are_the_components_of_similar_sets(spark, monkeypatch, seed, paired, members, blocks):
+    monkeypatch.setattr(set_join, "PAIRED_MEMBERS", paired)
+    monkeypatch.setattr(set_join, "BLOCK_MEMBERS", members)
+    monkeypatch.setattr(set_join, "MOST_BLOCKS", blocks)
     texts = passages(seed, 30) + edited(seed) + ["one", "One ", "one two", "one two three", "two one", "a b a b a", "b a b a b"]
     rows = set_groups(spark.createDataFrame([(i, t, "x", 1, 2, "p") for i, t in enumerate(texts)], SCHEMA).repartition(5)).collect()
     sets = [runs(t) for t in texts]
