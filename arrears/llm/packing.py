@@ -72,7 +72,7 @@ class Encoder:
         place = self.used + np.cumsum(sizes) - sizes
         self.ids[self.used : self.used + sizes.sum()] = [x for ids in found for x in ids]
         self.used += int(sizes.sum())
-        return place << 24 | sizes
+        return place << 31 | sizes
 
     def _batch(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
@@ -81,7 +81,7 @@ class Encoder:
         """All ids, an end mark after each text, and the offsets of the texts in them."""
         words, values = self.memo.look_up(*text_buffer(column))
         n = len(words.bounds) - 1
-        place, sizes = values >> 24, values & 0xFFFFFF
+        place, sizes = values >> 31, values & 0x7FFFFFFF
         running = np.concatenate([[0], np.cumsum(sizes)])
         offsets = running[words.bounds] + np.arange(n + 1)
         ids = np.full(offsets[-1], END_MARK, np.uint32)

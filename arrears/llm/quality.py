@@ -93,10 +93,11 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class GradeModel:
-    """Weight of each bucket, and the ordered thresholds between the grades."""
+    """Weight of each bucket, the ordered thresholds between the grades, and the number of texts it was learnt from."""
 
     weights: np.ndarray
     thresholds: np.ndarray
+    texts: int
 
 
 def evidence(counts: np.ndarray, sums: np.ndarray, grades: np.ndarray) -> np.ndarray:
@@ -110,29 +111,58 @@ def evidence(counts: np.ndarray, sums: np.ndarray, grades: np.ndarray) -> np.nda
     return np.minimum(1, errors / EVIDENCE**2)
 
 
+#: Features that are worked on at once while fitting.
+PIECE = 1 << 20
+
+
+def _pieces(begins: np.ndarray, total: int) -> list[tuple[int, int, int, int]]:
+    """Cuts groups that start at ``begins`` into pieces: (first group, end, first feature, end)."""
+    cuts = np.unique(np.searchsorted(begins, np.arange(0, total, PIECE), "right") - 1).tolist() if len(begins) else []
+    ends = [*cuts[1:], len(begins)]
+    return [(a, b, int(begins[a]), int(begins[b]) if b < len(begins) else total) for a, b in zip(cuts, ends)]
+
+
+def _sums(values: np.ndarray, index: np.ndarray, begins: np.ndarray, pieces: list[tuple[int, int, int, int]]) -> np.ndarray:
+    """Sums of ``values[index]`` over each group."""
+    return np.concatenate([np.add.reduceat(values[index[low:high]], begins[a:b] - low) for a, b, low, high in pieces])
+
+
 def fit_thresholds(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray, n_grades: int, steps: int = 400) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features, their weights, and thresholds of largest likelihood with a ridge, by gradient steps of adapted size.
 
-    Text i has ``features[bounds[i] : bounds[i + 1]]``, at least one.
+    Text i has ``features[bounds[i] : bounds[i + 1]]``, at least one. Features are small numbers. Per feature of a text
+    this takes some 16 bytes of memory, because places are 32-bit and all else is done in pieces.
     """
-    chosen, features = np.unique(features, return_inverse=True)
-    text = np.repeat(np.arange(len(grades)), np.diff(bounds))
+    n = len(grades)
+    there = np.bincount(features) > 0
+    chosen = np.flatnonzero(there)
+    features = (np.cumsum(there, dtype=np.int32) - np.int32(1))[features]
+    text = np.repeat(np.arange(n, dtype=np.int32), np.diff(bounds))
     # Features of the same texts share one weight, so one of them stands for all.
-    marks = np.zeros(len(chosen), np.uint64)
-    np.add.at(marks, features, mix64(text.astype(np.uint64) + np.uint64(BASE)))
+    marks, mark_of = np.zeros(len(chosen), np.uint64), mix64(np.arange(n, dtype=np.uint64) + np.uint64(BASE))
+    for i in range(0, len(text), PIECE):
+        np.add.at(marks, features[i : i + PIECE], mark_of[text[i : i + PIECE]])
     _, first, group, alike = np.unique(marks, return_index=True, return_inverse=True, return_counts=True)
     # Frequent ones lie together in memory, which makes each step faster.
     frequent = np.argsort(-np.bincount(features)[first], kind="stable")
     first, alike, group = first[frequent], alike[frequent], np.argsort(frequent)[group]
-    stands = first[group[features]] == features
-    features, text = group[features[stands]], text[stands]
-    having = text[np.argsort(features, kind="stable")]
-    n, n_features = len(grades), len(first)
+    stands = (first[group] == np.arange(len(chosen)))[features]
+    features, text = features[stands], text[stands]
+    del stands
+    features = group.astype(np.int32)[features]
+    n_features = len(first)
     counts = np.bincount(features, minlength=n_features)
-    begins, text_begins = np.cumsum(counts) - counts, np.searchsorted(text, np.arange(n))
-    del text, stands
+    begins, text_begins = np.cumsum(counts) - counts, np.searchsorted(text, np.arange(n, dtype=np.int32))
+    # Texts by feature: both in one number, sorted in place.
+    having = features.astype(np.int64)
+    having <<= 32
+    having |= text
+    del text
+    having.sort()
+    having = having.astype(np.int32)
+    by_text, by_feature = _pieces(text_begins, len(features)), _pieces(begins, len(having))
     # A weight is the product of what is fitted and the evidence, so the ridge weighs more where that is weak.
-    attested = evidence(counts, np.add.reduceat(grades.astype(float)[having], begins), grades)
+    attested = evidence(counts, _sums(grades.astype(float), having, begins, by_feature), grades)
     shrink = attested * np.sqrt(alike)
     share = np.cumsum(np.bincount(grades, minlength=n_grades))[:-1] / n
     start = np.log((share + 1e-3) / (1 - share + 1e-3))
@@ -146,7 +176,7 @@ def fit_thresholds(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray,
 
     for step in range(1, steps + 1):
         cuts = thresholds(x)
-        score = np.add.reduceat((x[:n_features] * shrink).take(features), text_begins)
+        score = _sums(x[:n_features] * shrink, features, text_begins, by_text)
         edges = np.concatenate([[-np.inf], cuts, [np.inf]])
         low, high = sigmoid(edges[grades] - score), sigmoid(edges[grades + 1] - score)
         chance = np.maximum(high - low, 1e-12)
@@ -154,7 +184,7 @@ def fit_thresholds(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray,
         by_score = (slope_high - slope_low) / n
         by_cut = np.bincount(grades, -slope_high / n, n_grades)[:-1] + np.bincount(grades, slope_low / n, n_grades)[1:]
         later = np.cumsum(by_cut[::-1])[::-1]
-        by_weight = np.add.reduceat(by_score[having], begins) * shrink + RIDGE / n * x[:n_features]
+        by_weight = _sums(by_score, having, begins, by_feature) * shrink + RIDGE / n * x[:n_features]
         gradient = np.concatenate([by_weight, later[:1], later[1:] * np.exp(x[n_features + 1 :])])
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
@@ -176,7 +206,7 @@ def rated_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Da
 def fit_grades(rated: DataFrame, text_col: str = "text", grade_col: str = "grade") -> GradeModel:
     """Fits the model on rated texts, which should come from ``rated_sample``. Rows without a grade don't count.
 
-    Without any, all texts get grade 0.
+    Without any, the model knows nothing.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,21 +217,23 @@ def fit_grades(rated: DataFrame, text_col: str = "text", grade_col: str = "grade
 
     rows = rated.select(F.col(text_col).alias("text"), F.col(grade_col).cast("int").alias("grade")).where("grade IS NOT NULL")
     # As many rows as the sample has, with the distinct features of each text.
-    table = rows.mapInArrow(features, "grade int, features array<int>").toArrow().combine_chunks()
+    table = rows.mapInArrow(features, "grade int, features array<int>").toArrow()
     if not table.num_rows:
-        return GradeModel(np.zeros(BUCKETS, np.float32), np.zeros(0))
-    grades, each = table["grade"].to_numpy(), table["features"].combine_chunks()
-    bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(each).to_numpy())])
-    chosen, weights, thresholds = fit_thresholds(each.flatten().to_numpy(), bounds, grades, grades.max() + 1)
+        return GradeModel(np.zeros(BUCKETS, np.float32), np.zeros(0), 0)
+    grades = table["grade"].to_numpy()
+    bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(table["features"]).to_numpy())])
+    flat = np.concatenate([each.flatten().to_numpy() for each in table["features"].chunks])
+    del table
+    chosen, weights, thresholds = fit_thresholds(flat, bounds, grades, grades.max() + 1)
     dense = np.zeros(BUCKETS, np.float32)
     dense[chosen] = weights
-    return GradeModel(dense, thresholds)
+    return GradeModel(dense, thresholds, len(grades))
 
 
 def grade(docs: DataFrame, model: GradeModel, wanted: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: id, expected_grade, and chance, the probability of at least the ``wanted`` grade.
 
-    A NULL text is graded as an empty one.
+    A NULL text is graded as an empty one. A model that was learnt from no texts gives no chance (NULL).
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -212,6 +244,7 @@ def grade(docs: DataFrame, model: GradeModel, wanted: int, id_col: str = "doc_id
             scores = np.bincount(texts, model.weights[buckets], batch.num_rows)
             above = 0.5 * (1 + np.tanh((scores[:, None] - model.thresholds) / 2))
             chance = above[:, wanted - 1] if 0 < wanted <= above.shape[1] else np.full(len(scores), float(wanted <= 0))
+            chance = pa.array(chance, mask=np.full(len(scores), not model.texts))
             yield pa.record_batch({"id": batch.column("id"), "expected_grade": above.sum(1), "chance": chance})
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -223,9 +256,10 @@ def graded_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Grades ``docs`` with a model learnt from those that ``labels`` rates.
 
     Per row: doc_id, expected_grade, chance of a good document, and accepted: whether good is the likelier case.
+    Without any rating nothing speaks against a document, so all are accepted.
     """
     model = fit_grades(rated_sample(docs, labels))
-    return grade(docs, model, GOOD).withColumn("accepted", F.col("chance") >= 0.5)
+    return grade(docs, model, GOOD).withColumn("accepted", F.coalesce(F.col("chance") >= 0.5, F.lit(True)))
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -14,6 +15,8 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 3 << 19
 #: Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
+#: Bytes beyond which a word is hashed by itself.
+LONG_WORD = 64
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -107,6 +110,10 @@ def find_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = FOLDED
     up, down = powers(len(data))
     values *= up[: len(data)]
     hashes = mix64(np.add.reduceat(values, starts) * down[starts]) if len(starts) else np.zeros(0, np.uint64)
+    # Sums of powers can't tell some long regular words apart.
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        digest = hashlib.blake2b(codes[data[starts[i] : ends[i]]].tobytes(), digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
     return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
 
 

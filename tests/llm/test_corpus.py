@@ -144,7 +144,8 @@ def test_insults_of_few_rated_texts_count(spark):
 def test_grades_without_ratings(spark):
     docs = frame(spark, ["a", None])
     labels = spark.createDataFrame([(0, None, None)], "doc_id bigint, quality int, toxic int")
-    assert [(r.expected_grade, r.accepted) for r in quality.graded_documents(docs, labels).collect()] == [(0.0, False)] * 2
+    assert [(r.expected_grade, r.accepted) for r in quality.graded_documents(docs, labels).collect()] == [(0.0, True)] * 2
+    assert quality.accepted_documents(docs, labels.where("false")).count() == 2
 
 
 def test_common_subsequence():

@@ -14,7 +14,7 @@ from tests.llm.corpora import passages
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 # Made-up texts with marks of the tokenizer, marks that this library uses itself, accents apart from their letters, odd spaces.
-ODD = ["<|endoftext|> a<|endoftext|>b", "a\x01b \x01", "é Å x y z", "İΣΑΣ ΣΑΣ.", "it's 123 ### don't", "퟿ 🙂🙂 漢字", "word " * 3000]
+ODD = ["<|endoftext|> a<|endoftext|>b", "a\x01b \x01", "é Å x y z", "İΣΑΣ ΣΑΣ.", "it's 123 ### don't", "퟿ 🙂🙂 漢字", "word " * 3000, "a" * 2048, "b" * 2048]
 
 
 def frame(spark, texts):
