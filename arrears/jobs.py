@@ -15,12 +15,13 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.plans import analytics, approximate, audit, load, merge, portfolio, reports
+from arrears.plans import analytics, approximate, audit, history, load, merge, portfolio, reports
 from arrears.plans.warehouse import Warehouse
-from arrears.schemas import FEEDS, STAGING, WAREHOUSE, WAREHOUSE_ORDER
+from arrears.schemas import FEEDS, STAGING, UNNEEDED, WAREHOUSE, WAREHOUSE_ORDER
 from arrears.session import work_dir
 from arrears.sources import delivery
 from arrears.sources.feeds import Feeds
+from arrears.sources.lasting import LastingTables
 from arrears.streaming import certificates as streaming_certificates
 from arrears.streaming import deltas as streaming_deltas
 from arrears.streaming import links as streaming_links
@@ -158,7 +159,8 @@ def load_warehouse_from_csv(spark: SparkSession, csv_dir: str, target: str | Non
     On any violation the load fails and the tables stay as they were.
     """
     frames = {
-        name: delivery.read_csv_feed(spark, f"{csv_dir}/{name}", schema, add_position="line_no" if "line_no" in schema.names else None)
+        name: delivery.read_csv_feed(spark, f"{csv_dir}/{name}", schema, add_position="line_no" if "line_no" in schema.names else None,
+                                     may_lack=UNNEEDED.get(name, ()))
         for name, schema in FEEDS.items()
     }
     root = target or default_target(spark, csv_dir)
@@ -384,21 +386,50 @@ def recovery_score_imputation(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- deliveries and copies
+def _lasting(spark: SparkSession, job: str, feed_dir: str, target: str | None) -> LastingTables:
+    """Lasting tables at ``target``, or new ones of this run below the shared folder."""
+    return LastingTables(spark, target or f"{work_dir(spark, job, feed_dir)}/{load.new_load_id()}")
+
+
 def merge_certificate_delivery(spark: SparkSession, feed_dir: str, cutoff: int | None = None,
                                target: str | None = None) -> DataFrame:
-    """Loads the delivery up to ``cutoff`` (default: the 80th percentile of line_no),
-    then merges the rest into the stored fact; returns the merged fact."""
-    feeds = Feeds(spark, feed_dir)
+    """Merges a delivery of certificates and scores into the stored fact at ``target``; returns the merged fact.
+
+    If nothing is stored there yet, the lines up to ``cutoff`` (default: the 80th percentile of line_no) are loaded
+    first. The lines beyond it, or all lines if no cutoff is given for a stored fact, are the new delivery.
+    """
+    feeds, tables = Feeds(spark, feed_dir), _lasting(spark, "merge", feed_dir, target)
     certs, scores = feeds.certificates, feeds.scores
-    if cutoff is None:
-        cutoff = int(certs.approxQuantile("line_no", [0.8], 0.001)[0])
-    root = f"{target or default_target(spark, feed_dir)}/merge/{load.new_load_id()}"
     crosswalk = from_feeds(spark, feed_dir).crosswalk
-    first = merge.write_state(spark, root, merge.initial_state(
-        certs.where(F.col("line_no") <= cutoff), scores.where(F.col("line_no") <= cutoff), crosswalk))
-    merged = merge.write_state(spark, root, merge.merge_delivery(
-        first, certs.where(F.col("line_no") > cutoff), scores.where(F.col("line_no") > cutoff), crosswalk))
-    return merged.fact
+    if not tables.current().version:
+        if cutoff is None:
+            cutoff = int(certs.approxQuantile("line_no", [0.8], 0.001)[0])
+        merge.merge_delivery(tables, certs.where(F.col("line_no") <= cutoff), scores.where(F.col("line_no") <= cutoff), crosswalk)
+    later = F.lit(True) if cutoff is None else F.col("line_no") > cutoff
+    return merge.read_fact(tables, merge.merge_delivery(tables, certs.where(later), scores.where(later), crosswalk))
+
+
+def append_certificate_history(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
+    """Appends both deliveries of certificates, one after the other, to the history at ``target``; returns the history.
+
+    A delivery that is already stored there, or breaks a rule, fails and changes nothing.
+    """
+    tables = _lasting(spark, "history", feed_dir, target)
+    for delivery, wh in enumerate((from_feeds(spark, feed_dir), later_delivery(spark, feed_dir)), 1):
+        history.append_delivery(tables, delivery, wh.staged_certificates)
+    return history.read_history(tables)
+
+
+def refresh_warehouse(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
+    """Replaces the loaded warehouse with that of the next delivery of certificates; rows of each table before and after.
+
+    All tables change by one commit record, written after every check. Until then, and if a check fails, readers get the
+    old tables. A target without a load gets that of the present delivery first.
+    """
+    root = target or f"{work_dir(spark, 'refresh', feed_dir)}/{load.new_load_id()}"
+    before = load.resume_load(spark, Feeds(spark, feed_dir), root)
+    after = load.run_load(spark, later_delivery(spark, feed_dir).feeds, root)
+    return before.withColumnRenamed("row_count", "rows_before").join(after.withColumnRenamed("row_count", "rows_after"), "table_name")
 
 
 def export_tables_to_database(spark: SparkSession, feed_dir: str, url: str | None = None) -> DataFrame:
@@ -568,3 +599,13 @@ def time_to_payment_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
 def score_model_comparison(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How well each scoring model tells paid certificates from unpaid ones."""
     return portfolio.score_model_comparison(warehouse(spark, feed_dir), Feeds(spark, feed_dir).scores)
+
+
+def delivery_change_log(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every value of a certificate that changed from one delivery to the next."""
+    return portfolio.delivery_change_log(from_feeds(spark, feed_dir), later_delivery(spark, feed_dir))
+
+
+def debtor_payment_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Paid certificates and their balance per debtor and year of payment."""
+    return portfolio.debtor_payment_history(from_feeds(spark, feed_dir), later_delivery(spark, feed_dir))

@@ -150,3 +150,39 @@ def debtor_status_positions(wh: Warehouse, minAno=None, maxAno=None, minSaldo=No
     name = "%" + fold_text(natureza).replace("\\", "\\\\") + "%" if natureza else None
     values = {"minAno": minAno, "maxAno": maxAno, "minSaldo": money_bound(minSaldo), "maxSaldo": money_bound(maxSaldo), "natureza": name}
     return parameterized_sql(wh.fact.sparkSession, wh, POSITIONS, values)
+
+
+def delivery_change_log(earlier: Warehouse, later: Warehouse) -> DataFrame:
+    """One row per certificate of both deliveries and column whose staged value differs, with both values as text.
+
+    Registration dates count by day, since a delivery may leave out the time.
+    """
+    moment = F.col("DatSituacao").cast("string")
+    as_text = {
+        "datCadastramento": F.col("datCadastramento").cast("date").cast("string"),
+        "DatSituacao": F.rpad(F.concat(moment, F.when(F.contains(moment, F.lit(".")), "").otherwise(".")), 26, "0"),
+    }
+    columns = ["anoInscricao", "datCadastramento", "idNaturezaDivida", "codSituacaoCDA", "DatSituacao", "codFaseCobranca", "ValSaldo"]
+
+    def values(wh: Warehouse, name: str) -> DataFrame:
+        texts = [as_text.get(c, F.col(c).cast("string")).alias(c) for c in columns]
+        return wh.staged_certificates.select("numCDA", F.struct(*texts).alias(name))
+
+    both = values(earlier, "old").join(values(later, "new"), "numCDA")
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value")) for c in columns]
+    changed = F.filter(F.array(*pairs), lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))
+    return both.select("numCDA", F.inline(changed))
+
+
+def debtor_payment_history(earlier: Warehouse, later: Warehouse) -> DataFrame:
+    """Paid certificates per debtor and year of their status date. The later delivery's state counts where it has one."""
+    gone = earlier.staged_certificates.join(later.staged_certificates.select("numCDA"), "numCDA", "left_anti")
+    paid = later.statuses.where(F.col("status_group") == "Quitada").select(F.col("id_situacao").alias("codSituacaoCDA"))
+    certificates = later.staged_certificates.unionByName(gone).where(F.col("ValSaldo") >= 0).join(paid, "codSituacaoCDA", "left_semi")
+    links = later.staged_links.select("numCDA", F.col("idPessoa").alias("id_devedor")).distinct()
+    # Debtors with very many certificates are summed up before they meet their name.
+    sums = certificates.select("numCDA", F.year("DatSituacao").alias("ano_pagamento"), "ValSaldo").join(links, "numCDA").groupBy(
+        "id_devedor", "ano_pagamento"
+    ).agg(F.count(F.lit(1)).alias("certificates"), F.sum("ValSaldo").cast(MONEY_SUM).alias("saldo"))
+    named = sums.join(later.dim_debtors.select("id_devedor", "nome"), "id_devedor")
+    return named.select("id_devedor", "ano_pagamento", "nome", "certificates", "saldo")

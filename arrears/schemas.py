@@ -118,3 +118,11 @@ WIDTHS: dict[str, dict[str, int]] = {
 
 # The five tax families, in the order in which their name prefixes are tried.
 TAX_FAMILIES = ["IPTU", "ISS", "Taxas", "Multas", "ITBI"]
+
+#: Feed columns that no stored table needs. A delivery may lack them; they are NULL then.
+UNNEEDED: dict[str, set[str]] = {
+    "score_feed": {"versaoModelo"},
+    "debtor_link_feed": {"tipoVinculo"},
+    "debt_type_feed": {"descnaturezadivida"},
+    "status_feed": {"codSituacaoFiscal", "codFaseCobranca", "codExigibilidade"},
+}

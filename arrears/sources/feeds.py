@@ -9,22 +9,25 @@ the columns a query does not use and pushes filters into the scan.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arrears.schemas import FEEDS
+from arrears.schemas import FEEDS, UNNEEDED
 
 
-def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Selects the declared columns by name and casts them to their types."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def bind_by_name(df: DataFrame, schema: T.StructType, may_lack: Collection[str] = ()) -> DataFrame:
+    """Selects the declared columns by name and casts them to their types; those in ``may_lack`` are NULL where missing."""
+    there = {c.lower() for c in df.columns}
+    absent = {c for c in may_lack if c.lower() not in there}
+    return df.select([(F.lit(None) if f.name in absent else F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    return bind_by_name(spark.read.parquet(f"{feed_dir.rstrip('/')}/{name}.parquet"), FEEDS[name])
+    return bind_by_name(spark.read.parquet(f"{feed_dir.rstrip('/')}/{name}.parquet"), FEEDS[name], UNNEEDED.get(name, ()))
 
 
 @dataclass
@@ -77,5 +80,5 @@ class Feeds:
         """Feeds given as DataFrames (a stream batch, a test, another source)."""
         feeds = cls(spark, "")
         for name, df in frames.items():
-            feeds._cache[name] = bind_by_name(df, FEEDS[name])
+            feeds._cache[name] = bind_by_name(df, FEEDS[name], UNNEEDED.get(name, ()))
         return feeds

@@ -215,13 +215,13 @@ def test_feed_null_profile_brute_force(spark, sf):
 
     import pyarrow.parquet as pq
 
-    from tests.compare import FEED_TABLES
+    from arrears.schemas import FEEDS
 
     feed_dir = data_dir(sf)
     got = {(r.feed, r.column_name): (r.rows, r.nulls, r.empty, r.distinct_values)
            for r in jobs.feed_null_profile(spark, feed_dir).collect()}
     expected = {}
-    for feed in FEED_TABLES:
+    for feed in FEEDS:
         table = pq.read_table(os.path.join(feed_dir, f"{feed}.parquet"))
         for name in table.column_names:
             values = table.column(name).to_pylist()
