@@ -42,6 +42,8 @@ BANDS, ROWS = 32, 6
 #: Members of a bucket that is compared pair by pair at most; texts and runs of a part of a larger one.
 PAIRED_MEMBERS = 12
 BLOCK_MEMBERS, BLOCK_RUNS = 500, 2_000_000
+#: Bytes of text whose signatures are made at once. The points of their processes take much memory.
+SIGNED_BYTES = 1 << 19
 #: XORed with ids, these give four orders, each with another smallest member.
 CENTRE_ORDERS = (0, 0x2B5A6F1D3C49, 0x5A17C3E2D0B4, 0x74E9185B6A2F)
 
@@ -107,7 +109,7 @@ def bag_signatures(texts: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_chunks(batches):
+    for batch in text_chunks(batches, size=SIGNED_BYTES):
         words = find_words(*text_buffer(batch.column("text")), FOLDED)
         texts, hashes, weights = weighted_runs(words)
         signature = bag_signatures(texts, hashes, weights, batch.num_rows, BANDS * ROWS).reshape(-1, BANDS, ROWS)
@@ -148,7 +150,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar enough."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, "text_a"):
+        for batch in text_chunks(batches, "text_a", SIGNED_BYTES):
             yield batch.select(["a", "b"]).filter(pa.array(overlap(batch.column("text_a"), batch.column("text_b")) >= SIMILARITY))
 
     pairs = stored(pairs, "candidate-pairs")

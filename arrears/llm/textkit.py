@@ -30,6 +30,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: i
             stop = max(start + 1, int(np.searchsorted(total, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Workers wait for further tasks and would keep what they have freed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
