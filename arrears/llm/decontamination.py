@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from arrears.llm.repeated_windows import span_hashes
 from arrears.llm.store import only_ids
-from arrears.llm.textkit import BASE, FOLDED, Words, find_words, mix64, text_buffer, text_chunks
+from arrears.llm.textkit import CHUNK_BYTES, BASE, FOLDED, Words, find_words, mix64, text_buffer, text_chunks
 from arrears.session import stored
 
 BUCKETS = 1 << 13
@@ -71,7 +71,7 @@ def _summed(docs: DataFrame, partial, size: int) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, size=CHUNK_BYTES // 2):
             words = find_words(*text_buffer(batch.column("text")), FOLDED)
             if len(words.hashes):
                 total += partial(words).ravel()
@@ -146,6 +146,10 @@ def common_in_order(item: list[int], text: list[int]) -> tuple[int, int]:
     return result[0], result[1]
 
 
+#: Passages that are compared with all items at once.
+COMPARED = 1024
+
+
 @dataclass
 class Items:
     """Benchmark items: ids, words of each, unit vectors, all their words in order, and which item has which of them.
@@ -229,8 +233,8 @@ def _matches(batch: pa.RecordBatch, items: Items, directions: np.ndarray) -> Ite
         passages[same] += sums[same + j]
         # Passages of one and two blocks are for items no longer than they are, whole passages for all.
         which = np.flatnonzero((sizes <= BLOCK * (j + 1)) | (j == BLOCKS - 1))
-        for a in range(0, len(passages) if len(which) else 0, 8192):
-            passage, item = np.nonzero(_unit(passages[a : a + 8192]) @ items.vectors[which].T >= CLOSE)
+        for a in range(0, len(passages) if len(which) else 0, COMPARED):
+            passage, item = np.nonzero(_unit(passages[a : a + COMPARED]) @ items.vectors[which].T >= CLOSE)
             first, item = starts[passage + a], which[item]
             common = items.has[item[:, None], place[first[:, None] + np.arange(BLOCK * BLOCKS)]].sum(1)
             enough = common >= wanted[item]
@@ -278,7 +282,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         shared = context.broadcast((_make_items(table, directions), directions))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in text_chunks(batches):
+            for batch in text_chunks(batches, size=CHUNK_BYTES // 2):
                 found = list(_matches(batch, *shared.value))
                 if found:
                     row, item, overlap, answer = zip(*found)
