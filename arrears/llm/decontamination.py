@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from arrears.llm.repeated_windows import span_hashes
 from arrears.llm.store import only_ids
-from arrears.llm.textkit import CHUNK_BYTES, BASE, FOLDED, Words, find_words, mix64, text_buffer, text_chunks
+from arrears.llm.textkit import BASE, CHUNK_BYTES, FOLDED, Words, find_words, mix64, text_buffer, text_chunks
 from arrears.session import stored
 
 BUCKETS = 1 << 13
