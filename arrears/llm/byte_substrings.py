@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.repeated_windows import SPLIT_BYTES, Units, WindowKind, covered, repeated_ranges
+from arrears.llm.repeated_windows import SPLIT_BYTES, Units, WindowKind, covered, with_ranges
 from arrears.llm.textkit import BASE, mix64, text_buffer, text_chunks
 
 STRING_BYTES = 200
@@ -137,10 +137,7 @@ def remove_repeated_substrings(
                 }
             )
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    keyed = rows.withColumn("key", F.coalesce("id", F.lit(-(1 << 63))))
-    ranges = repeated_ranges(keyed.select(F.col("key").alias("id"), "text"), BYTE_STRINGS, split_bytes)
-    joined = keyed.join(ranges.withColumnRenamed("id", "key"), "key", "left").select("id", "text", "ranges")
+    joined = with_ranges(docs, id_col, text_col, BYTE_STRINGS, split_bytes)
     done = joined.mapInArrow(
         rewrite, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string"
     )

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.llm.repeated_windows import span_hashes
-from arrears.llm.store import only_ids
+from arrears.llm.store import row_key, without_rows
 from arrears.llm.textkit import BASE, CHUNK_BYTES, FOLDED, Words, find_words, mix64, text_buffer, text_chunks
 from arrears.session import stored
 
@@ -152,7 +152,7 @@ COMPARED = 1024
 
 @dataclass
 class Items:
-    """Benchmark items: ids, words of each, unit vectors, all their words in order, and which item has which of them.
+    """Benchmark items: ids, words of each, unit vectors, and a hashed set of all pairs of an item and a word in it.
 
     ``reach`` is the largest power of two that an item has words for. ``head`` and ``tail`` are hashes of so many
     words at its start and at its end, which together are all of it.
@@ -161,13 +161,18 @@ class Items:
     ids: list[int]
     words: list[list[int]]
     vectors: np.ndarray
-    vocabulary: np.ndarray
-    has: np.ndarray
+    pairs: np.ndarray
     reach: np.ndarray
     head: np.ndarray
     tail: np.ndarray
 
 
+def _pair_places(item: np.ndarray, word: np.ndarray, size: int) -> np.ndarray:
+    """Where pairs of an item's number and a word's hash stand in a set of ``size`` places, a power of two."""
+    mixed = (mix64(item.astype(np.uint64) + np.uint64(1)) ^ word) * np.uint64(BASE)
+    return (mixed >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
     length = np.linalg.norm(x, axis=1, keepdims=True)
     return x / np.where(length > 0, length, 1)
@@ -178,14 +183,14 @@ def _make_items(table: pa.Table, directions: np.ndarray) -> Items:
     filled = np.flatnonzero(np.diff(words.bounds))
     vectors = np.add.reduceat(directions[_buckets(words)], words.bounds[filled]) if len(filled) else np.zeros((0, directions.shape[1]))
     ids = table["item_id"].to_pylist()
-    vocabulary, place = np.unique(words.hashes, return_inverse=True)
-    has = np.zeros((len(filled), len(vocabulary) + 1), bool)  # The last column stands for all other words.
-    has[np.searchsorted(filled, words.text_of), place] = True
+    # With so much room, one in 16 other pairs at most seems to be there. They only cost a closer look.
+    pairs = np.zeros(1 << (16 * len(words.hashes) + 1).bit_length(), bool)
+    pairs[_pair_places(np.searchsorted(filled, words.text_of), words.hashes, len(pairs))] = True
     each = [words.hashes[words.bounds[i] : words.bounds[i + 1]].tolist() for i in filled]
     first, last = words.bounds[filled], words.bounds[filled + 1]
     reach = 1 << np.log2(np.maximum(last - first, 1)).astype(np.int64)
     head, tail = span_hashes(words.hashes, first, first + reach), span_hashes(words.hashes, last - reach, last)
-    return Items([ids[i] for i in filled], each, _unit(vectors), vocabulary, has, reach, head, tail)
+    return Items([ids[i] for i in filled], each, _unit(vectors), pairs, reach, head, tail)
 
 
 def _verbatim(words: Words, items: Items) -> set[tuple[int, int]]:
@@ -222,8 +227,7 @@ def _matches(batch: pa.RecordBatch, items: Items, directions: np.ndarray) -> Ite
     sums = _block_sums(directions, _buckets(words), starts, text, words)
     hashes = words.hashes
     sizes = np.array([len(w) for w in items.words])
-    place = np.minimum(np.searchsorted(items.vocabulary, hashes), len(items.vocabulary) - 1)
-    place = np.append(np.where(items.vocabulary[place] == hashes, place, -1), np.full(BLOCK * BLOCKS, -1))
+    padded = np.append(hashes, np.zeros(BLOCK * BLOCKS, np.uint64))
     # Half an item's words within a quarter more than its length make up two fifths of some passage, or half the item.
     wanted = np.minimum(BLOCK * BLOCKS * 2 // 5, sizes // 2 - 1)
     near = []
@@ -236,7 +240,9 @@ def _matches(batch: pa.RecordBatch, items: Items, directions: np.ndarray) -> Ite
         for a in range(0, len(passages) if len(which) else 0, COMPARED):
             passage, item = np.nonzero(_unit(passages[a : a + COMPARED]) @ items.vectors[which].T >= CLOSE)
             first, item = starts[passage + a], which[item]
-            common = items.has[item[:, None], place[first[:, None] + np.arange(BLOCK * BLOCKS)]].sum(1)
+            common = np.zeros(len(item), np.int64)
+            for k in range(BLOCK * BLOCKS):
+                common += items.pairs[_pair_places(item, padded[first + k], len(items.pairs))]
             enough = common >= wanted[item]
             near.append(np.stack([text[passage + a], item, first, common], 1)[enough])
     best: dict[tuple[int, int], tuple[float, bool]] = dict.fromkeys(_verbatim(words, items), (1.0, True))
@@ -296,6 +302,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item, with their columns."""
-    found = stored(find_contamination(docs, benchmark, id_col, text_col).select(id_col).distinct(), "contaminated")
-    return only_ids(docs, found, id_col, "left_anti").select(docs.columns)
+    """The rows of ``docs`` that contain no benchmark item, with their columns. Ids may be shared or missing."""
+    rows = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    found = stored(find_contamination(rows, benchmark, "key").select("key").distinct(), "contaminated")
+    return without_rows(docs, found, id_col, text_col)

@@ -8,8 +8,7 @@ bound by memory. Where a digest was hit more than once, whole texts are
 compared; texts that only share the digest are told apart.
 
 Of equal texts the largest id stays. NULL and empty texts are equal. Rows that
-repeat an id are one document and share its fate. A NULL id loses against any
-other.
+repeat both id and text share their fate. A NULL id loses against any other.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.store import only_ids
+from arrears.llm.store import only_ids, row_key, without_rows
 from arrears.session import new_folder, state_on_disk, stored
 
 
@@ -72,26 +71,18 @@ def _normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), upper, upper.lower())
 
 
-def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", origin: Column | None = None, digest_bytes: int = 32
-) -> DataFrame:
-    """One row per row of ``docs``: id, keep_id, group_size, kept, text_sha256, keep_origin.
-
-    ``origin`` says where a document's content lies, such as ``input_file_name()`` for a table read from files.
-    ``digest_bytes`` is the length of the digest that the state is keyed by.
-    """
-    if not docs.take(1):
-        none = docs.select(F.col(id_col), F.col(id_col).alias("keep_id"))
-        return none.selectExpr("*", "0L AS group_size", "true AS kept", "'' AS text_sha256", "'' AS keep_origin").limit(0)
+def _row_groups(docs: DataFrame, id_col: str, text_col: str, origin: Column, digest_bytes: int) -> DataFrame:
+    """Per row of ``docs``: row (its key), keeper (key and origin of the row that stays), group_size, sha256."""
     folder = new_folder(docs.sparkSession, "digests")
-    stamp(docs, id_col, text_col, F.lit("") if origin is None else origin, digest_bytes).write.parquet(folder)
+    rows = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"), origin.alias("origin"))
+    stamp(rows, "key", "text", F.col("origin"), digest_bytes).write.parquet(folder)
     stamps = docs.sparkSession.read.parquet(folder)
     groups = stored(_keep_in_state(stamps, folder), "digest-groups")
 
     # Whole texts are compared wherever the state was hit.
     repeated = groups.where("group_size > 1").select("digest", "keeper")
     hits = stored(stamps.join(repeated, "digest").select("id", "digest", F.col("keeper.id").alias("keep_id")), "hits")
-    texts = docs.select(F.col(id_col).alias("id"), _normalised(F.col(text_col)).alias("text"))
+    texts = rows.select(F.col("key").alias("id"), _normalised(F.col("text")).alias("text"))
     hit_texts = stored(only_ids(texts, hits, "id").join(hits.dropDuplicates(["id"]), "id"), "hit-texts")
     keepers = hit_texts.where("id = keep_id").dropDuplicates(["digest"]).select("digest", F.col("text").alias("keep_text"))
     differing = hit_texts.join(stored(keepers, "keepers"), "digest").where("text <> keep_text").select("digest")
@@ -104,17 +95,40 @@ def exact_duplicates(
         result = result.join(apart, "sha256", "left").withColumns(
             {"keeper": F.coalesce("own_keeper", "keeper"), "group_size": F.coalesce("own_size", "group_size")}
         )
-    return result.select(
-        F.col("id").alias(id_col),
-        F.col("keeper.id").alias("keep_id"),
+    return result.select(F.col("id").alias("row"), "keeper", "group_size", "sha256")
+
+
+def exact_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", origin: Column | None = None, digest_bytes: int = 32
+) -> DataFrame:
+    """One row per row of ``docs``: id, keep_id, group_size, kept, text_sha256, keep_origin.
+
+    ``origin`` says where a document's content lies, such as ``input_file_name()`` for a table read from files.
+    ``digest_bytes`` is the length of the digest that the state is keyed by.
+    """
+    if not docs.take(1):
+        none = docs.select(F.col(id_col), F.col(id_col).alias("keep_id"))
+        return none.selectExpr("*", "0L AS group_size", "true AS kept", "'' AS text_sha256", "'' AS keep_origin").limit(0)
+    return _row_groups(docs, id_col, text_col, F.lit("") if origin is None else origin, digest_bytes).select(
+        F.col("row.id").alias(id_col),
+        F.col("keeper.id.id").alias("keep_id"),
         "group_size",
-        F.expr("id <=> keeper.id").alias("kept"),
+        F.expr("row.id <=> keeper.id.id").alias("kept"),
         F.col("sha256").alias("text_sha256"),
         F.col("keeper.origin").alias("keep_origin"),
     )
 
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with their columns."""
-    dropped = stored(exact_duplicates(docs, id_col, text_col).where("not kept").select(id_col), "dropped")
-    return only_ids(docs, dropped, id_col, "left_anti").select(docs.columns)
+    """The rows of ``docs`` that stay, with their columns. Of equal texts one row stays, also if ids repeat or are missing."""
+    if not docs.take(1):
+        return docs
+    rows = stored(_row_groups(docs, id_col, text_col, F.lit(""), 32).select("row", F.expr("row = keeper.id").alias("kept")), "rows")
+    left = without_rows(docs, stored(rows.where("not kept").select("row").distinct(), "dropped"), id_col, text_col)
+    again = stored(rows.where("kept").groupBy("row").count().where("count > 1").select("row"), "repeated-rows")
+    if not again.take(1):
+        return left
+    # Rows that repeat both id and text.
+    key = row_key(id_col, text_col)
+    copies = left.join(again, key == again["row"], "left_semi").select(key.alias("key"), F.struct(*docs.columns).alias("whole"))
+    return without_rows(left, again, id_col, text_col).unionByName(copies.dropDuplicates(["key"]).select("whole.*"))

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.store import only_ids
+from arrears.llm.store import only_ids, row_key, with_number, without_rows
 from arrears.llm.textkit import BASE, FOLDED, Words, as_long, find_words, mix64, run_hashes, text_buffer, text_chunks
 from arrears.operators.graph import connected_components
 from arrears.session import broadcast_if_small, stored
@@ -279,6 +279,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with their columns: one document of each group."""
-    dropped = stored(near_duplicates(docs, id_col, text_col).where("not kept").select(id_col), "dropped")
-    return only_ids(docs, dropped, id_col, "left_anti").select(docs.columns)
+    """The rows of ``docs`` that stay, with their columns: one document of each group.
+
+    Different texts are different documents, also where they share an id or have none. A missing id is the smallest.
+    """
+    rows, _ = with_number(docs, id_col, text_col)
+    dropped = stored(near_duplicates(rows, "number", "text").where("not kept").select("number"), "dropped")
+    keys = only_ids(rows, dropped, "number").select(row_key("id", "text"))
+    return without_rows(docs, stored(keys.toDF("key").distinct(), "dropped-rows"), id_col, text_col)

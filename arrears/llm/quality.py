@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.store import only_ids
+from arrears.llm.store import row_key, without_rows
 from arrears.llm.textkit import BASE, FOLDED, byte_codes, find_words, mix64, text_buffer, text_chunks
 from arrears.session import stored
 
@@ -263,6 +263,11 @@ def graded_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The good ones of ``docs``, with their columns; the model is learnt from those that ``labels`` rates."""
-    rejected = stored(graded_documents(docs, labels).where("NOT accepted").select("doc_id").distinct(), "rejected")
-    return only_ids(docs, rejected, "doc_id", "left_anti").select(docs.columns)
+    """The good ones of ``docs``, with their columns; the model is learnt from those that ``labels`` rates.
+
+    Each row is judged by its own text, whether or not it has an id, or shares it.
+    """
+    model = fit_grades(rated_sample(docs, labels))
+    rows = docs.select(row_key("doc_id", "text").alias("key"), "text")
+    rejected = stored(grade(rows, model, GOOD, "key").where("chance < 0.5").select("key").distinct(), "rejected")
+    return without_rows(docs, rejected, "doc_id", "text")

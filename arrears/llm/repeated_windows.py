@@ -25,11 +25,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.textkit import as_long, mix64, powers, text_chunks
+from arrears.llm.store import with_number
+from arrears.llm.textkit import mix64, powers, text_chunks
 from arrears.session import stored
 
 #: Packed bytes that a bucket holds on average.
 BUCKET_BYTES = 4 << 20
+#: Most tasks that buckets are dealt to.
+MAX_PARTITIONS = 20_000
 #: Text whose strings are packed together.
 FLUSH_BYTES = 12 << 20
 ZSTD_LEVEL = 6
@@ -261,15 +264,16 @@ def _search(kind: WindowKind, split_bytes: int) -> Callable[[Iterator[pa.RecordB
     return search
 
 
-def repeated_ranges(texts: DataFrame, kind: WindowKind, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def repeated_ranges(texts: DataFrame, kind: WindowKind, total: int, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Ranges of units covered by repeated windows: (id, ranges), one row for each text that has any.
 
-    ``texts`` has the columns id (bigint, not NULL) and text. The ranges of one text may touch or overlap.
+    ``texts`` has the columns id (bigint, not NULL) and text, ``total`` bytes in all. No id stands for two texts.
+    The ranges of one text may touch or overlap.
     """
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(64, 3 * total // BUCKET_BYTES)
+    buckets = min(max(64, 3 * total // BUCKET_BYTES), (1 << 31) - 1)
     packed = texts.mapInArrow(_pack(kind, buckets), "bucket int, strings binary")
-    dealt = packed.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    # A task takes its buckets one by one, so that it needs no more memory for many than for one.
+    dealt = packed.repartition(min(buckets, MAX_PARTITIONS), "bucket").sortWithinPartitions("bucket")
     found = stored(dealt.mapInArrow(_search(kind, split_bytes), "id bigint, start int, stop int, digest binary"), "window-ranges")
     ranges = found.where("digest IS NULL").drop("digest")
     windows = found.where("digest IS NOT NULL")
@@ -282,6 +286,14 @@ def repeated_ranges(texts: DataFrame, kind: WindowKind, split_bytes: int = SPLIT
     return ranges.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
 
+def with_ranges(docs: DataFrame, id_col: str, text_col: str, kind: WindowKind, split_bytes: int) -> DataFrame:
+    """Per row of ``docs``: id, text, and the ranges covered by repeated windows, NULL if there are none."""
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    rows, total = with_number(texts, "id", "text")
+    ranges = repeated_ranges(rows.select(F.col("number").alias("id"), "text"), kind, total, split_bytes)
+    return rows.join(ranges.withColumnRenamed("id", "number"), "number", "left").select("id", "text", "ranges")
+
+
 def covered(ranges: pa.Array, bounds: np.ndarray) -> np.ndarray:
     """For each unit whether a range covers it. ``ranges``: a list of (start, stop) per text, or NULL."""
     edges = np.zeros(bounds[-1] + 1, np.int64)

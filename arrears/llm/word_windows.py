@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.repeated_windows import SPLIT_BYTES, Units, WindowKind, covered, repeated_ranges, span_hashes
+from arrears.llm.repeated_windows import SPLIT_BYTES, Units, WindowKind, covered, span_hashes, with_ranges
 from arrears.llm.textkit import BASE, PLAIN, find_words, mix64, text_buffer, text_chunks
 
 WINDOW_WORDS = 20
@@ -92,9 +92,6 @@ def remove_repeated_passages(
                 }
             )
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    keyed = rows.withColumn("key", F.coalesce("id", F.lit(-(1 << 63))))
-    ranges = repeated_ranges(keyed.select(F.col("key").alias("id"), "text"), WORD_WINDOWS, split_bytes)
-    joined = keyed.join(ranges.withColumnRenamed("id", "key"), "key", "left").select("id", "text", "ranges")
+    joined = with_ranges(docs, id_col, text_col, WORD_WINDOWS, split_bytes)
     done = joined.mapInArrow(rewrite, "id bigint, n_words bigint, n_removed bigint, kept_text binary, kept_sha256 string")
     return done.withColumn("kept_text", F.expr("decode(kept_text, 'UTF-8')")).withColumnRenamed("id", id_col)

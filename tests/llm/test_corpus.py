@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from arrears.llm import jobs, language_id, quality
 from arrears.llm import near_duplicates as near
-from arrears.llm.decontamination import common_in_order, find_contamination
+from arrears.llm.decontamination import common_in_order, find_contamination, without_contaminated
 from arrears.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from arrears.llm.near_duplicates import bag_signatures, near_duplicates, without_near_duplicates
 from tests.conftest import data_dir
@@ -104,6 +104,41 @@ def test_copies_leave_the_table_with_its_columns(spark):
         assert keep(rows.where("false")).collect() == []
 
 
+def test_copies_among_rows_that_share_an_id_or_have_none(spark):
+    rows = spark.createDataFrame(
+        [(1, "a b", 1), (1, "c d", 2), (1, "C d", 3), (2, "e", 4), (2, "e", 5), (None, "e", 6), (None, "f", 7), (None, "f", 8), (None, "a b", 9), (3, None, 10)],
+        "doc_id int, text string, row int",
+    ).repartition(3)
+    found = {(r.doc_id, r.text_sha256[:4], r.group_size, r.keep_id) for r in exact_duplicates(rows).collect()}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()[:4]
+    assert found == {(1, sha("a b"), 2, 1), (None, sha("a b"), 2, 1), (1, sha("c d"), 2, 1), (2, sha("e"), 3, 2), (None, sha("e"), 3, 2), (None, sha("f"), 2, None), (3, sha(""), 1, 3)}
+    kept = without_exact_duplicates(rows)
+    assert kept.columns == rows.columns
+    assert sorted((r.text or "").lower() for r in kept.collect()) == ["", "a b", "c d", "e", "f"]
+    assert {r.row for r in kept.collect()} & {1, 4, 5, 10} >= {1, 10}
+    near = without_near_duplicates(rows.where("row IN (1, 2, 7, 9, 10)"))
+    assert sorted((r.text or "") for r in near.collect()) == ["", "a b", "c d", "f"]
+
+
+def test_filters_judge_rows_that_share_an_id_or_have_none(spark):
+    """Made-up texts: one word marks all toxic ones, and one item stands in every second text."""
+    rng = random.Random(8)
+    words = lambda n: " ".join("w" + str(rng.randrange(200)) for _ in range(n))
+    rated = [(i, words(12) + (" grobax" if i % 3 == 0 else "")) for i in range(150)]
+    item = " ".join(f"item{i}" for i in range(12))
+    odd = [(i, words(12) + tail) for i in (None, 500) for tail in (" grobax", "", "", " " + item)]
+    docs = spark.createDataFrame([*rated, *odd, odd[0], odd[1]], "doc_id int, text string").withColumn("key", F.lit("k"))
+    labels = spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i, _ in rated], "doc_id bigint, quality int, toxic int")
+    accepted = quality.accepted_documents(docs, labels)
+    assert accepted.columns == docs.columns
+    assert Counter(r.doc_id for r in accepted.collect() if r.doc_id in (None, 500)) == {None: 4, 500: 3}
+    benchmark = spark.createDataFrame([(1, item), (2, None)], "item_id bigint, text string")
+    clean = without_contaminated(docs, benchmark)
+    assert clean.columns == docs.columns
+    assert Counter(r.doc_id for r in clean.collect() if r.doc_id in (None, 500)) == {None: 5, 500: 3}
+    assert without_contaminated(docs.where("false"), benchmark).collect() == quality.accepted_documents(docs.where("false"), labels).collect() == []
+
+
 def test_language_of_held_out_documents(spark):
     folder = data_dir("sf0.01")
     found = jobs.identify_languages(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id").where("held_out")

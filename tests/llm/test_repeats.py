@@ -81,6 +81,21 @@ def test_empty_table_and_null_ids(spark, remove):
     assert all(r.n_removed == 0 for r in got)
 
 
+@pytest.mark.parametrize("split_bytes", [1 << 30, 2000])
+@pytest.mark.parametrize(("remove", "expected"), [(remove_repeated_passages, words_left), (remove_repeated_substrings, bytes_left)])
+def test_different_texts_that_share_an_id_or_have_none(spark, remove, expected, split_bytes):
+    texts = list(dict.fromkeys(t for t in passages(3, 40) if t))
+    # Ids that rise with the place, but stand for up to four texts; equal ids are ordered by a digest.
+    ids = [None] * 4 + [i // 4 for i in range(len(texts) - 4)]
+    rows = spark.createDataFrame(list(zip(ids, texts)), "doc_id bigint, text string").repartition(3)
+    got = remove(rows, split_bytes=split_bytes).collect()
+    assert sorted(str(r.doc_id) for r in got) == sorted(map(str, ids))
+    order = {t: h for t, h in rows.selectExpr("text", "xxhash64(text)").collect()}
+    known = {i: [t for t, j in zip(texts, ids) if i == j] for i in ids}
+    in_order = [t for i in [None, *sorted(set(ids) - {None})] for t in sorted(known[i], key=order.get)]
+    assert sorted(r.kept_sha256 for r in got) == sorted(e[-1] for e in expected(in_order).values())
+
+
 @pytest.mark.parametrize("length", [200, 203, 24, 9])
 def test_deep_shallow_order_is_the_lexicographic_order(length):
     rng = np.random.default_rng(length)
