@@ -78,10 +78,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     later join shuffles both sides anew and adaptive execution can split hot keys.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    with settings(df.sparkSession, SMALL_BATCHES):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows go to Python workers in pieces of a few megabytes, however long their texts are.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
+
 #: Streaming state in RocksDB, which isn't bound by memory.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -92,10 +97,10 @@ STATE_ON_DISK = {
 
 
 @contextlib.contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started within keep their state on disk; the session's own settings return afterwards."""
-    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
-    for key, value in STATE_ON_DISK.items():
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """What runs within has these settings; the session's own return afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
@@ -104,6 +109,11 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def state_on_disk(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
+    """Streams started within keep their state on disk."""
+    return settings(spark, STATE_ON_DISK)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (survives executor loss)."""
     ensure_checkpointing(df.sparkSession)
