@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from arrears.llm.repeated_windows import span_hashes
 from arrears.llm.store import row_key, without_rows
 from arrears.llm.textkit import BASE, CHUNK_BYTES, FOLDED, Words, find_words, mix64, text_buffer, text_chunks
-from arrears.session import stored
+from arrears.session import SMALL_BATCHES, settings, stored
 
 BUCKETS = 1 << 13
 RANK = 48
@@ -88,7 +88,9 @@ def _summed(docs: DataFrame, partial, size: int) -> np.ndarray:
 
     partials = docs.select("text").mapInArrow(run, "part int, sums array<float>")
     result = np.zeros((max(1, size // 1024), min(size, 1024)))
-    for row in partials.repartition("part").mapInArrow(add, "part int, sums array<double>").collect():
+    with settings(docs.sparkSession, SMALL_BATCHES):
+        rows = partials.repartition("part").mapInArrow(add, "part int, sums array<double>").collect()
+    for row in rows:
         result[row.part] = row.sums
     return result.ravel()
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.llm.store import only_ids, row_key, without_rows
-from arrears.session import new_folder, state_on_disk, stored
+from arrears.session import SMALL_BATCHES, new_folder, settings, state_on_disk, stored
 
 
 def stamp(docs: DataFrame, id_col: str, text_col: str, origin: Column, digest_bytes: int) -> DataFrame:
@@ -75,7 +75,8 @@ def _row_groups(docs: DataFrame, id_col: str, text_col: str, origin: Column, dig
     """Per row of ``docs``: row (its key), keeper (key and origin of the row that stays), group_size, sha256."""
     folder = new_folder(docs.sparkSession, "digests")
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"), origin.alias("origin"))
-    stamp(rows, "key", "text", F.col("origin"), digest_bytes).write.parquet(folder)
+    with settings(docs.sparkSession, SMALL_BATCHES):
+        stamp(rows, "key", "text", F.col("origin"), digest_bytes).write.parquet(folder)
     stamps = docs.sparkSession.read.parquet(folder)
     groups = stored(_keep_in_state(stamps, folder), "digest-groups")
 
