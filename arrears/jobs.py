@@ -15,7 +15,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.plans import analytics, approximate, audit, history, load, merge, portfolio, reports
+from arrears.plans import analytics, approximate, audit, history, load, merge, portfolio, reports, taxpayers
 from arrears.plans.warehouse import Warehouse
 from arrears.schemas import FEEDS, STAGING, UNNEEDED, WAREHOUSE, WAREHOUSE_ORDER
 from arrears.session import work_dir
@@ -609,3 +609,16 @@ def delivery_change_log(spark: SparkSession, feed_dir: str) -> DataFrame:
 def debtor_payment_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Paid certificates and their balance per debtor and year of payment."""
     return portfolio.debtor_payment_history(from_feeds(spark, feed_dir), later_delivery(spark, feed_dir))
+
+
+# ---------------------------------------------------------------- taxpayers
+def tax_clearance_register(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Whether a clearance certificate can be issued to each taxpayer, and what is open if not."""
+    return taxpayers.tax_clearance_register(warehouse(spark, feed_dir), Feeds(spark, feed_dir))
+
+
+def masked_warehouse_copy(spark: SparkSession, feed_dir: str, secret: str = "trial run", target: str | None = None) -> DataFrame:
+    """Copies the warehouse without personal data to ``target``; returns certificates and balance per pseudonym, from the copy."""
+    tables = _lasting(spark, "masked", feed_dir, target)
+    copied = taxpayers.write_masked_copy(tables, warehouse(spark, feed_dir), secret)
+    return reports.debtor_exposure(taxpayers.read_masked_copy(tables, copied))

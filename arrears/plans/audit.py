@@ -65,32 +65,30 @@ def duplicate_key_report(feeds: Feeds) -> DataFrame:
 
 
 def feed_null_profile(feeds: Feeds) -> DataFrame:
-    """Rows, NULLs, blank texts and distinct values of every column of every feed."""
-    parts = []
+    """Rows, NULLs, blank texts and distinct values of every column of every feed.
+
+    Rows are turned into (column, value) pairs, which tasks count before they
+    are shuffled. So one aggregate serves all columns, and a value that most
+    rows share reaches the shuffle once per task.
+    """
+    pairs, columns = [], []
     for feed in NATURAL_KEYS:
-        df = feeds[feed]
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for f in df.schema.fields:
-            c = F.col(f.name)
-            aggs.append(F.count_if(c.isNull()).alias(f"n_{f.name}"))
-            if isinstance(f.dataType, T.StringType):
-                aggs.append(F.count_if(c.rlike(r"^\s*$")).alias(f"e_{f.name}"))
-            else:
-                aggs.append(F.lit(0).cast("long").alias(f"e_{f.name}"))
-            aggs.append(F.count_distinct(c).alias(f"d_{f.name}"))
-        one = df.agg(*aggs)
-        stacked = one.select(F.explode(F.array(*[
-            F.struct(
-                F.lit(f.name).alias("column_name"), F.col(f"n_{f.name}").alias("nulls"),
-                F.col(f"e_{f.name}").alias("empty"), F.col(f"d_{f.name}").alias("distinct_values"),
-            ) for f in df.schema.fields
-        ])).alias("s"), "_rows")
-        parts.append(stacked.select(
-            F.lit(feed).alias("feed"), "s.column_name", F.col("_rows").alias("rows"),
-            F.col("s.nulls").cast("long").alias("nulls"), F.col("s.empty").cast("long").alias("empty"),
-            F.col("s.distinct_values").cast("long").alias("distinct_values"),
-        ))
-    return _union(parts)
+        fields = feeds[feed].schema.fields
+        columns += [(feed, f.name) for f in fields]
+        # Adding zero makes the two zeros of floating-point numbers one value.
+        texts = [(F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)).cast("string") for f in fields]
+        values = F.array(*[F.struct(F.lit(f.name).alias("column_name"), text.alias("value")) for f, text in zip(fields, texts)])
+        pairs.append(feeds[feed].select(F.lit(feed).alias("feed"), F.inline(values)))
+    counts = _union(pairs).groupBy("feed", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    value = F.col("value")
+    profile = counts.groupBy("feed", "column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(value.isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(value.rlike(r"^\s*$"), F.col("n"))).alias("empty"), F.count("value").alias("distinct_values"),
+    )
+    # Columns of empty feeds have no values, but a row of the profile.
+    every = feeds.spark.createDataFrame(columns, "feed string, column_name string")
+    numbers = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("rows", "nulls", "empty", "distinct_values")]
+    return every.join(profile, ["feed", "column_name"], "left").select("feed", "column_name", *numbers)
 
 
 def _orphans(relation: str, rows: DataFrame, key: str) -> DataFrame:
