@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 
 @lru_cache(maxsize=1)
-def _decomposition_table() -> tuple[str, str]:
+def decomposition_table() -> tuple[str, str]:
+    """Accented letters and, at the same places, their base letters."""
     source, target = [], []
     for code in range(0x80, sys.maxunicode + 1):
         ch = chr(code)
@@ -45,7 +46,7 @@ def _col(c: Column | str) -> Column:
 
 def fold(c: Column | str) -> Column:
     """Case- and accent-insensitive form of a text column (NULL stays NULL)."""
-    source, target = _decomposition_table()
+    source, target = decomposition_table()
     decomposed = F.translate(_col(c), source, target)
     return F.lower(F.regexp_replace(decomposed, r"\p{M}", ""))
 

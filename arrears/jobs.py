@@ -586,9 +586,18 @@ def debtor_statements(spark: SparkSession, feed_dir: str) -> DataFrame:
     return portfolio.debtor_statements(warehouse(spark, feed_dir))
 
 
-def debtor_status_positions(spark: SparkSession, feed_dir: str, **filters) -> DataFrame:
-    """Certificates and balance per debtor and status; see ``portfolio.debtor_status_positions`` for the filters."""
-    return portfolio.debtor_status_positions(warehouse(spark, feed_dir), **filters)
+def debtor_status_positions(spark: SparkSession, feed_dir: str, target: str | None = None, **filters) -> DataFrame:
+    """Certificates and balance per debtor and status; see ``portfolio.debtor_status_positions`` for the filters.
+
+    The query reads the tables ``warehouse.*``, which are pointed to the load of these feeds at ``target`` first. Feeds
+    that aren't loaded there yet are loaded.
+    """
+    portfolio.check_search_arguments(*(filters.get(name) for name in ("minSaldo", "maxSaldo", "minAno", "maxAno")))
+    root, feeds = target or default_target(spark, feed_dir), Feeds(spark, feed_dir)
+    if load.committed_warehouse(spark, root, feeds) is None:
+        load.run_load(spark, feeds, root)
+    load.publish_by_name(spark, root, feeds.fingerprint())
+    return portfolio.debtor_status_positions(spark, **filters)
 
 
 def time_to_payment_curve(spark: SparkSession, feed_dir: str) -> DataFrame:

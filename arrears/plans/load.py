@@ -304,10 +304,13 @@ def run_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
     return _counts_table(spark, [(name, count) for name, layer, _, count in rows if layer != "derived"])
 
 
-def publish_by_name(spark: SparkSession, target: str) -> DataFrame:
-    """Points the declared SQL tables to the newest load at ``target``; returns their row counts, read by name."""
+def publish_by_name(spark: SparkSession, target: str, fingerprint: str | None = None) -> DataFrame:
+    """Points the declared SQL tables to the newest load at ``target``; returns their row counts, read by name.
+
+    With a ``fingerprint``, only loads of the feeds with that fingerprint count.
+    """
     create_empty_tables(spark, target)
-    paths = {r.table_name: r.path for r in TableStore(spark, target).latest_commit()}
+    paths = {r.table_name: r.path for r in TableStore(spark, target).latest_commit(fingerprint)}
     for layer, name, _ in TABLE_LAYERS:
         spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{paths[name]}'")
         spark.catalog.refreshTable(f"{layer}.{name}")

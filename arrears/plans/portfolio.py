@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arrears.functions.text import fold_text
+from arrears.functions.text import decomposition_table, fold_text
 from arrears.operators.dedup import keep_first
 from arrears.operators.ranking import running_within_groups
 from arrears.plans.reports import check_search_arguments, money_bound
-from arrears.plans.sql_api import parameterized_sql
 from arrears.plans.warehouse import Warehouse
 from arrears.schemas import MONEY_SUM
 
@@ -129,27 +128,28 @@ def score_model_comparison(wh: Warehouse, score_feed: DataFrame) -> DataFrame:
 POSITIONS = """
 SELECT d.id_devedor, s.id_situacao, d.nome, s.descricao_situacao AS situacao,
        count(*) AS certificates, CAST(sum(f.valor_saldo) AS DECIMAL(25, 2)) AS saldo
-FROM fatos_cdas f
-JOIN jun_cdas_devedores j ON j.fk_cda = f.num_cda
-JOIN dim_devedores d ON d.id_devedor = j.fk_devedor
-JOIN dim_situacoes s ON s.id_situacao = f.fk_situacao
-JOIN debt_types t ON t.id_natureza = f.fk_natureza
+FROM warehouse.fatos_cdas f
+JOIN warehouse.jun_cdas_devedores j ON j.fk_cda = f.num_cda
+JOIN warehouse.dim_devedores d ON d.id_devedor = j.fk_devedor
+JOIN warehouse.dim_situacoes s ON s.id_situacao = f.fk_situacao
+JOIN warehouse.dim_naturezas t ON t.id_natureza = f.fk_natureza
 WHERE (:minAno IS NULL OR f.ano_inscricao >= :minAno) AND (:maxAno IS NULL OR f.ano_inscricao <= :maxAno)
   AND (:minSaldo IS NULL OR f.valor_saldo >= :minSaldo) AND (:maxSaldo IS NULL OR f.valor_saldo <= :maxSaldo)
-  AND (:natureza IS NULL OR t.name_key LIKE :natureza)
+  AND (:natureza IS NULL OR lower(regexp_replace(translate(t.descricao_natureza, :accented, :plain), :marks, '')) LIKE :natureza)
 GROUP BY d.id_devedor, s.id_situacao, d.nome, s.descricao_situacao
 """
 
 
-def debtor_status_positions(wh: Warehouse, minAno=None, maxAno=None, minSaldo=None, maxSaldo=None, natureza: str = "") -> DataFrame:
-    """Certificates and balance per debtor and status, within chosen years, balances and debt types.
+def debtor_status_positions(spark: SparkSession, minAno=None, maxAno=None, minSaldo=None, maxSaldo=None, natureza: str = "") -> DataFrame:
+    """Certificates and balance per debtor and status from the tables ``warehouse.*``, within chosen years, balances and debt types.
 
     The arguments are those of the certificate search. They reach the statement as parameters only.
     """
     check_search_arguments(minSaldo, maxSaldo, minAno, maxAno)
     name = "%" + fold_text(natureza).replace("\\", "\\\\") + "%" if natureza else None
     values = {"minAno": minAno, "maxAno": maxAno, "minSaldo": money_bound(minSaldo), "maxSaldo": money_bound(maxSaldo), "natureza": name}
-    return parameterized_sql(wh.fact.sparkSession, wh, POSITIONS, values)
+    accented, plain = decomposition_table()
+    return spark.sql(POSITIONS, args={**values, "accented": accented, "plain": plain, "marks": r"\p{M}"})
 
 
 def delivery_change_log(earlier: Warehouse, later: Warehouse) -> DataFrame:

@@ -72,3 +72,17 @@ def test_positions_take_their_filters_as_values(spark):
     assert jobs.debtor_status_positions(spark, folder, natureza="' OR 1=1 --").count() == 0
     with pytest.raises(SearchArgumentError):
         jobs.debtor_status_positions(spark, folder, minAno=3, maxAno=2)
+
+
+def test_positions_read_the_loaded_tables_by_name(spark):
+    from tests.conftest import data_dir
+
+    spark.range(3).createOrReplaceTempView("fatos_cdas")  # A view of the caller's with a table's name.
+    wh = jobs.from_feeds(spark, data_dir("sf0.001"))
+    years = {r.num_cda: r.ano_inscricao for r in wh.fact.where("ano_inscricao BETWEEN 2005 AND 2015").collect()}
+    expected = sum(r.fk_cda in years for r in wh.bridge_pairs.collect())
+    positions = jobs.debtor_status_positions(spark, data_dir("sf0.001"), minAno=2005, maxAno=2015)
+    assert sum(r.certificates for r in positions.collect()) == expected > 0
+    assert spark.table("warehouse.fatos_cdas").count() == wh.fact.count()
+    assert [t.name for t in spark.catalog.listTables() if t.isTemporary] == ["fatos_cdas"] and spark.table("fatos_cdas").count() == 3
+    spark.catalog.dropTempView("fatos_cdas")

@@ -1,4 +1,4 @@
-"""Reusable predicates, ordering, shaping and the parameterized SQL entry."""
+"""Reusable predicates, ordering and shaping."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from arrears.functions import predicates as P
 from arrears.operators.ordering import by_label, paginate, sort_by_choice
 from arrears.operators.shaping import conditional_share, fill_missing, percent_of_total, pivot_wide, running_sum
-from arrears.plans.sql_api import parameterized_sql
-from tests.feeds import cert, make_warehouse
 
 
 @pytest.fixture
@@ -53,13 +51,6 @@ def test_shaping(spark):
     assert sorted(map(tuple, shares)) == [("a", 100.0), ("b", 0.0)]
 
 
-def test_parameterized_sql(spark):
-    wh = make_warehouse(spark, certificates=[cert(1, 1, year=2019), cert(2, 2, year=2021), cert(3, 3, year=2022)])
-    out = parameterized_sql(spark, wh, "SELECT num_cda FROM fatos_cdas WHERE ano_inscricao >= :y ORDER BY num_cda LIMIT :n",
-                            {"y": 2020, "n": 1}).collect()
-    assert [r.num_cda for r in out] == [2]
-
-
 def test_union_with_precedence_and_append(spark, scratch_dir):
     from arrears.operators.dedup import union_with_precedence
     from arrears.plans.load import append_rows
