@@ -15,6 +15,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrears.operators.quality import check_foreign_key, check_unique
 from arrears.plans import analytics, approximate, audit, history, load, merge, portfolio, reports, taxpayers
 from arrears.plans.warehouse import Warehouse
 from arrears.schemas import FEEDS, STAGING, UNNEEDED, WAREHOUSE, WAREHOUSE_ORDER
@@ -118,24 +119,24 @@ def build_dim_statuses(spark: SparkSession, feed_dir: str, target: str | None =
 
 def build_dim_debtors(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Debtor dimension; fails when a non-null tax id appears twice."""
-    dim = from_feeds(spark, feed_dir).dim_debtors
-    from arrears.operators.quality import check_unique
+    # Checked as written, so that the table is computed once. A refused one stays unused in its own folder.
+    dim = _built(spark, feed_dir, "dim_devedores", from_feeds(spark, feed_dir).dim_debtors, target)
     clashes = check_unique(dim, ["cpf_cnpj"], "dim_devedores").limit(5).collect()
     if clashes:
         raise load.LoadError(f"dim_devedores repeats tax ids: {[r.value for r in clashes]}")
-    return _built(spark, feed_dir, "dim_devedores", dim, target)
+    return dim
 
 
 def build_fact_certificates(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Certificate fact; fails when a debt type or status has no dimension row."""
     wh = from_feeds(spark, feed_dir)
-    from arrears.operators.quality import check_foreign_key
-    bad = check_foreign_key(wh.fact, "fk_natureza", wh.dim_debt_types, "id_natureza", "fatos_cdas").unionByName(
-        check_foreign_key(wh.fact, "fk_situacao", wh.dim_statuses, "id_situacao", "fatos_cdas")
+    fact = _built(spark, feed_dir, "fatos_cdas", wh.fact, target)
+    bad = check_foreign_key(fact, "fk_natureza", wh.dim_debt_types, "id_natureza", "fatos_cdas").unionByName(
+        check_foreign_key(fact, "fk_situacao", wh.dim_statuses, "id_situacao", "fatos_cdas")
     ).limit(5).collect()
     if bad:
         raise load.LoadError(f"fatos_cdas has references without dimension rows: {[(r.rule, r.value) for r in bad]}")
-    return _built(spark, feed_dir, "fatos_cdas", wh.fact, target)
+    return fact
 
 
 def build_debtor_bridge(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
