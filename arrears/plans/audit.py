@@ -98,16 +98,18 @@ def _orphans(relation: str, rows: DataFrame, key: str) -> DataFrame:
 
 
 def orphan_report(wh: Warehouse) -> DataFrame:
-    """References that point to nothing, per relation the warehouse relies on."""
-    feeds = wh.feeds
-    chosen = chosen_certificate_rows(feeds.certificates)
-    unmapped = chosen.join(wh.crosswalk.select(F.col("old_id").alias("idNaturezaDivida")),
-                           "idNaturezaDivida", "left_anti")
-    certs = wh.staged_certificates
+    """References that point to nothing, per relation the warehouse relies on.
+
+    What all relations need of the certificates is stored first, so their feed is read once.
+    """
+    certs = stored(chosen_certificate_rows(wh.feeds.certificates).select(
+        "numCDA", "idNaturezaDivida", "codSituacaoCDA", round_balance("ValSaldo").alias("balance")
+    ), "certificate-references")
+    unmapped = certs.join(wh.crosswalk.select(F.col("old_id").alias("idNaturezaDivida")), "idNaturezaDivida", "left_anti")
     bad_status = certs.join(wh.staged_statuses.select("codSituacaoCDA"), "codSituacaoCDA", "left_anti")
     lonely_scores = wh.staged_scores.join(certs.select("numCDA"), "numCDA", "left_anti")
     pairs = wh.staged_links.select("numCDA", "idPessoa").distinct()
-    fact_ids = wh.fact.select(F.col("num_cda").alias("numCDA"))
+    fact_ids = certs.where("balance >= 0").select("numCDA")
     no_cert = pairs.join(fact_ids, "numCDA", "left_anti")
     no_debtor = pairs.join(fact_ids, "numCDA", "left_semi").join(
         wh.dim_debtors.select(F.col("id_devedor").alias("idPessoa")), "idPessoa", "left_anti"
