@@ -96,6 +96,12 @@ def _contribution(rows: DataFrame, sign: int) -> DataFrame:
     return counted.select(*AGG_KEYS, (F.col("cents") * sign).alias("cents"), F.lit(sign).cast("long").alias("certificates"))
 
 
+def _sums(parts: DataFrame) -> DataFrame:
+    """The aggregate as one small partition; many tasks add up, which coalescing would leave to one."""
+    sums = parts.groupBy(*AGG_KEYS).agg(F.sum("cents").alias("cents"), F.sum("certificates").alias("certificates"))
+    return sums.where(F.col("certificates") != 0).repartition(1)
+
+
 def start_aggregate(spark: SparkSession, source: str, crosswalk: DataFrame, target: str,
                     max_files_per_trigger: int | None = None, available_now: bool = True):
     root = f"{target}/aggregate"
@@ -105,15 +111,12 @@ def start_aggregate(spark: SparkSession, source: str, crosswalk: DataFrame, targ
         now = _write_version(changes, f"{target}/choices", batch_id)
         earlier = _choices_before(session, target, batch_id)
         replaced = _first_choice(earlier.join(broadcast_if_small(now.select("numCDA")), "numCDA", "left_semi"))
-        merged = (
+        parts = (
             current_aggregate(session, root, before=batch_id)
             .unionByName(_contribution(now, 1))
             .unionByName(_contribution(replaced, -1))
-            .groupBy(*AGG_KEYS)
-            .agg(F.sum("cents").alias("cents"), F.sum("certificates").alias("certificates"))
-            .where(F.col("certificates") != 0)
         )
-        _write_version(merged.coalesce(1), root, batch_id)
+        _write_version(_sums(parts), root, batch_id)
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             _write_version(_first_choice(earlier.unionByName(now)), f"{target}/compacted", batch_id)
 

@@ -91,3 +91,14 @@ def test_aggregate_stream_has_no_python_in_its_plan(spark, scratch_dir):
     feed_dir = data_dir("sf0.001")
     rows = chosen_rows(spark, feed_dir, jobs.from_feeds(spark, feed_dir).crosswalk)
     assert "Python" not in rows._jdf.queryExecution().analyzed().toString()
+
+
+def test_aggregate_is_added_up_by_many_tasks(spark):
+    from arrears.streaming.deltas import DELTA_SCHEMA, _sums
+
+    # Made-up cells: two debt types, one of them taken back.
+    cells = spark.createDataFrame([(1, 3, None, 500, 1), (1, 3, None, 250, 1), (2, 3, None, 100, 1), (2, 3, None, -100, -1)], DELTA_SCHEMA)
+    sums = _sums(cells)
+    assert [tuple(r) for r in sums.collect()] == [(1, 3, None, 750, 2)]
+    assert sums.rdd.getNumPartitions() == 1
+    assert "Coalesce" not in sums._jdf.queryExecution().sparkPlan().toString()
