@@ -102,7 +102,7 @@ def rank_within_groups(
         single_task_max_rows = SINGLE_TASK_MAX_ROWS
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     group_cols = [F.col(g) for g in groups]
-    if upper_bound_rows is not None and upper_bound_rows <= single_task_max_rows:
+    if upper_bound_rows is not None and (upper_bound_rows <= single_task_max_rows or not groups):
         largest = upper_bound_rows
     else:
         largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0

@@ -30,6 +30,7 @@ from arrears.plans.warehouse import Warehouse, classify_debt_types
 from arrears.schemas import (
     PRIMARY_KEYS, REQUIRED, STAGING, STAGING_ORDER, WAREHOUSE, WAREHOUSE_ORDER, WIDTHS,
 )
+from arrears.session import SMALL_TASKS, settings
 from arrears.sources.feeds import Feeds
 
 COMMIT_SCHEMA = T.StructType([
@@ -252,6 +253,11 @@ def run_load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
     Returns one row per table (table_name, row_count).  Raises ``LoadError``
     without a commit when any check finds a violation.
     """
+    with settings(spark, SMALL_TASKS):
+        return _load(spark, feeds, target)
+
+
+def _load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
     store = TableStore(spark, target)
     load_id = new_load_id()
     fingerprint = feeds.fingerprint() if feeds.feed_dir else ""

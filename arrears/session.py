@@ -87,6 +87,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
+#: Tasks get few rows, however well those compress, so that sorting and grouping them doesn't spill to disk.
+SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m", "spark.sql.files.maxPartitionBytes": "32m"}
+
+
 #: Streaming state in RocksDB, which isn't bound by memory.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

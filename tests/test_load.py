@@ -73,3 +73,22 @@ def test_builders_refuse_bad_feeds(spark, scratch_dir):
     with pytest.raises(load.LoadError):
         jobs.build_warehouse(spark, scratch_dir, target=scratch_dir + "/wh")
     assert load.TableStore(spark, scratch_dir + "/wh").latest_commit() is None
+
+
+def test_tasks_of_a_load_get_few_rows(spark, monkeypatch, scratch_dir):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    monkeypatch.setattr(load, "_load", lambda spark, feeds, target: spark.conf.get(size))
+    assert load.run_load(spark, None, scratch_dir) == "8m"
+    assert spark.conf.get(size) == before
+
+
+def test_numbering_with_a_known_bound_runs_no_count(spark, monkeypatch):
+    from pyspark.sql import DataFrame
+
+    from arrears.operators.ranking import global_row_number
+
+    rows = spark.range(50).withColumnRenamed("id", "n")
+    monkeypatch.setattr(DataFrame, "first", lambda self: 1 / 0)
+    numbered = global_row_number(rows, ["n"], upper_bound_rows=60, single_task_max_rows=10)
+    assert sorted((r.n, r.row_no) for r in numbered.collect()) == [(i, i + 1) for i in range(50)]
