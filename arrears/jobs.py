@@ -19,7 +19,7 @@ from arrears.operators.quality import check_foreign_key, check_unique
 from arrears.plans import analytics, approximate, audit, history, load, merge, portfolio, reports, taxpayers
 from arrears.plans.warehouse import Warehouse
 from arrears.schemas import FEEDS, STAGING, UNNEEDED, WAREHOUSE, WAREHOUSE_ORDER
-from arrears.session import work_dir
+from arrears.session import SMALL_TASKS, settings, work_dir
 from arrears.sources import delivery
 from arrears.sources.feeds import Feeds
 from arrears.sources.lasting import LastingTables
@@ -206,9 +206,10 @@ def certificate_detail(spark: SparkSession, feed_dir: str, num_cda: int | None =
     """One certificate; without a number, the certificate linked to the most debtors."""
     wh = warehouse(spark, feed_dir)
     if num_cda is None:
-        most = (wh.bridge_pairs.groupBy("fk_cda").agg(F.count(F.lit(1)).alias("n"))
-                .orderBy(F.col("n").desc(), F.col("fk_cda").asc()).limit(1).select("fk_cda"))
-        return reports.certificate_detail(wh, most)
+        with settings(spark, SMALL_TASKS):
+            most = (wh.bridge_pairs.groupBy("fk_cda").agg(F.count(F.lit(1)).alias("n"))
+                    .orderBy(F.col("n").desc(), F.col("fk_cda").asc()).first())
+        num_cda = most.fk_cda if most else None
     return reports.certificate_detail(wh, num_cda)
 
 

@@ -179,19 +179,13 @@ def debtor_certificate_list(wh: Warehouse, id_devedor: int | DataFrame) -> DataF
     )
 
 
-def certificate_detail(wh: Warehouse, num_cda: int | DataFrame) -> DataFrame:
-    """One certificate with debt type, status, score and each of its debtors (or one NULL row)."""
-    fact = wh.fact_with_types_and_statuses()
-    if isinstance(num_cda, DataFrame):
-        wanted = num_cda.select(F.col(num_cda.columns[0]).alias("num_cda")).limit(1)
-        fact = fact.join(F.broadcast(wanted), "num_cda", "left_semi")
-    else:
-        fact = fact.where(F.col("num_cda") == F.lit(num_cda))
-    pairs = wh.bridge_pairs
-    if isinstance(num_cda, DataFrame):
-        pairs = pairs.join(F.broadcast(wanted.withColumnRenamed("num_cda", "fk_cda")), "fk_cda", "left_semi")
-    else:
-        pairs = pairs.where(F.col("fk_cda") == F.lit(num_cda))
+def certificate_detail(wh: Warehouse, num_cda: int | None) -> DataFrame:
+    """One certificate with debt type, status, score and each of its debtors (or one NULL row).
+
+    The number filters the feeds or stored tables themselves, before anything is shuffled.
+    """
+    fact = wh.fact_with_types_and_statuses().where(F.col("num_cda") == F.lit(num_cda))
+    pairs = wh.bridge_pairs.where(F.col("fk_cda") == F.lit(num_cda))
     # The links of one certificate are few; the count check guards the broadcast.
     debtors = wh.dim_debtors.withColumnRenamed("id_devedor", "fk_devedor").join(
         broadcast_if_small(pairs), "fk_devedor", "inner"

@@ -18,7 +18,7 @@ from arrears.functions.text import fold, status_group, tax_family
 from arrears.operators.dedup import keep_first
 from arrears.operators.ranking import global_row_number
 from arrears.plans import staging
-from arrears.session import BROADCAST_MAX_ROWS, broadcast_if_small
+from arrears.session import BROADCAST_MAX_ROWS, SMALL_TASKS, broadcast_if_small, settings, stored
 from arrears.sources.feeds import Feeds
 
 
@@ -50,16 +50,20 @@ def build_dim_debtors(individuals: DataFrame, companies: DataFrame) -> DataFrame
     return pf.unionByName(pj)
 
 
+def with_balance(certificates: DataFrame) -> DataFrame:
+    """The staged certificates that become facts: those with a non-negative balance."""
+    return certificates.where(F.col("ValSaldo") >= F.lit(0))
+
+
 def build_fact(certificates: DataFrame, scores: DataFrame) -> DataFrame:
     """Staged certificates with a non-negative balance, each with its staged score.
 
     Both inputs come out of a keep-first on the certificate number, so they are
     already hash-partitioned on it and the left join adds no shuffle.
     """
-    kept = certificates.where(F.col("ValSaldo") >= F.lit(0))
     # Sort-merge on the shared hash partitioning: no exchange on either side,
     # whatever the size of the score table.
-    joined = kept.join(scores.hint("merge"), "numCDA", "left")
+    joined = with_balance(certificates).join(scores.hint("merge"), "numCDA", "left")
     return joined.select(
         F.col("numCDA").alias("num_cda"),
         F.col("anoInscricao").alias("ano_inscricao"),
@@ -211,16 +215,46 @@ class Warehouse:
         if self.has("jun_cdas_devedores"):
             return self.bridge.select("fk_cda", "fk_devedor")
         return self._table(
-            "_bridge_pairs", lambda: bridge_pairs(self.staged_links, self.fact, self.dim_debtors)
+            "_bridge_pairs", lambda: bridge_pairs(self.staged_links, self.balances, self.debtor_ids)
         )
 
     @property
     def bridge(self) -> DataFrame:
         return self._table(
             "jun_cdas_devedores",
-            lambda: build_bridge(self.staged_links, self.fact, self.dim_debtors, bound=self._source("links")),
+            lambda: build_bridge(self.staged_links, self.balances, self.debtor_ids, bound=self._source("links")),
+        )
+
+    @property
+    def balances(self) -> DataFrame:
+        """Number and balance of every fact certificate, without looking up its score where the fact isn't stored."""
+        if self.feeds is None or "fatos_cdas" in self._loaders:
+            return self.fact.select("num_cda", "valor_saldo")
+        return with_balance(self.staged_certificates).select(
+            F.col("numCDA").alias("num_cda"), F.col("ValSaldo").alias("valor_saldo")
         )
 
+    @property
+    def debtor_ids(self) -> DataFrame:
+        """The ids of all debtors; an id may repeat."""
+        if self.feeds is None or "dim_devedores" in self._loaders:
+            return self.dim_debtors.select("id_devedor")
+        individuals, companies = self.feeds.individuals, self.feeds.companies
+        return individuals.select(F.col("idpessoa").alias("id_devedor")).unionByName(
+            companies.select(F.col("idpessoa").alias("id_devedor"))
+        )
+
+    def with_stored_fact(self) -> "Warehouse":
+        """The same tables with the fact written once, for callers that read it many times."""
+        if self.feeds is None or "fatos_cdas" in self._loaders:
+            return self
+        with settings(self.feeds.spark, SMALL_TASKS):
+            fact = stored(self.fact, "fact")
+        same = Warehouse(self.feeds, {k: v for k, v in self._tables.items() if not k.startswith("_")} | {"fatos_cdas": fact},
+                         self._loaders | {"fatos_cdas": lambda: fact})
+        same.validate = self.validate
+        return same
+
     _SOURCES = {
         "debt_types": ("dim_naturezas", "naturezas_divida", "debt_type_feed"),
         "statuses": ("dim_situacoes", "situacoes_cda", "status_feed"),
@@ -235,13 +269,13 @@ class Warehouse:
 
     def _source(self, kind: str) -> DataFrame | None:
         """The stored table or raw feed a dimension is derived from (a plain scan), if any."""
-        stored, staged, feed = self._SOURCES[kind]
-        for name in (stored, staged):
+        built, staged, feed = self._SOURCES[kind]
+        for name in (built, staged):
             if name and name in self._loaders:
                 return self._table(name, lambda: None)
         if self.feeds is not None and self.feeds.feed_dir:
             return self.feeds[feed]
-        for name in (stored, staged):
+        for name in (built, staged):
             if name and name in self._tables:
                 return self._tables[name]
         return None
@@ -257,8 +291,8 @@ class Warehouse:
         """
         def build():
             if "debt_type_groups" in self._loaders:
-                stored = self._table("debt_type_groups", lambda: None)
-                return broadcast_if_small(stored, bound=stored)
+                groups = self._table("debt_type_groups", lambda: None)
+                return broadcast_if_small(groups, bound=groups)
             source = self._source("debt_types")
             small = (source if source is not None else self.dim_debt_types).count() <= BROADCAST_MAX_ROWS
             joined = classify_debt_types(self.dim_debt_types)

@@ -102,3 +102,12 @@ def test_entity_resolution_rules(spark):
     assert got[("PJ", 9)].party_id == got[("PJ", 3)].party_id == "PJ:3"
     assert got[("PF", 4)].party_id == "PF:4" and got[("PF", 4)].evidence == "none"
     assert got[("PF", 2)].evidence == "tax_id" and got[("PJ", 1)].evidence == "id_and_name"
+
+
+def test_lookup_of_a_certificate_filters_the_feeds(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr(jobs, "default_target", lambda spark, feed_dir: scratch_dir)
+    found = jobs.certificate_detail(spark, data_dir("sf0.001"))
+    (number,) = {r.num_cda for r in found.collect()}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    # The certificate, its score, its links and the certificate behind the links.
+    assert plan.count(f"EqualTo(numCDA,{number})") >= 4
