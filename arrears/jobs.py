@@ -197,8 +197,9 @@ def debtor_certificate_list(spark: SparkSession, feed_dir: str, id_devedor: int
     """Certificates of one debtor; without an id, of the debtor with the largest linked balance."""
     wh = warehouse(spark, feed_dir)
     if id_devedor is None:
-        top = reports.top_debtors_by_balance(wh, k=1).select("id_devedor")
-        return reports.debtor_certificate_list(wh, top)
+        with settings(spark, SMALL_TASKS):
+            top = reports.top_debtors_by_balance(wh, k=1).first()
+        id_devedor = top.id_devedor if top else None
     return reports.debtor_certificate_list(wh, id_devedor)
 
 

@@ -157,18 +157,9 @@ def debtor_details(wh: Warehouse, id_devedor: int | None = None) -> DataFrame:
     ).distinct()
 
 
-def debtor_certificate_list(wh: Warehouse, id_devedor: int | DataFrame) -> DataFrame:
-    """Every fact certificate linked to one debtor, with names, status group and score.
-
-    ``id_devedor`` may also be a one-column DataFrame of ids (joined, not collected).
-    """
-    pairs = wh.bridge_pairs
-    if isinstance(id_devedor, DataFrame):
-        ids = id_devedor.select(F.col(id_devedor.columns[0]).alias("fk_devedor"))
-        # At most one id: broadcast by construction.
-        pairs = pairs.join(F.broadcast(ids.limit(1)), "fk_devedor", "left_semi")
-    else:
-        pairs = pairs.where(F.col("fk_devedor") == F.lit(id_devedor))
+def debtor_certificate_list(wh: Warehouse, id_devedor: int | None) -> DataFrame:
+    """Every fact certificate linked to one debtor, with names, status group and score."""
+    pairs = wh.bridge_pairs.where(F.col("fk_devedor") == F.lit(id_devedor))
     # A large debtor can hold many certificates: broadcast only after a count.
     certs = broadcast_if_small(pairs.select(F.col("fk_cda").alias("num_cda")))
     rows = wh.fact_with_types_and_statuses().join(certs, "num_cda", "inner")
@@ -363,9 +354,7 @@ def score_band_summary(wh: Warehouse) -> DataFrame:
 def debtor_exposure(wh: Warehouse) -> DataFrame:
     """Certificates and balance per linked debtor; the aggregate combines map-side,
     so a debtor linked to a large share of certificates is summed in parallel."""
-    linked = wh.bridge_pairs.join(
-        wh.fact.select(F.col("num_cda").alias("fk_cda"), "valor_saldo"), "fk_cda", "inner"
-    )
+    linked = wh.bridge_pairs.join(wh.balances.withColumnRenamed("num_cda", "fk_cda"), "fk_cda", "inner")
     per_debtor = linked.groupBy(F.col("fk_devedor").alias("id_devedor")).agg(
         F.count(F.lit(1)).alias("certificates"), _money_sum().alias("saldo")
     )

@@ -111,3 +111,9 @@ def test_lookup_of_a_certificate_filters_the_feeds(spark, monkeypatch, scratch_d
     plan = found._jdf.queryExecution().sparkPlan().toString()
     # The certificate, its score, its links and the certificate behind the links.
     assert plan.count(f"EqualTo(numCDA,{number})") >= 4
+
+
+def test_links_are_matched_without_scores(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr(jobs, "default_target", lambda spark, feed_dir: scratch_dir)
+    wh = jobs.warehouse(spark, data_dir("sf0.001"))
+    assert not [f for f in reports.debtor_exposure(wh).inputFiles() if "score_feed" in f]
