@@ -149,6 +149,7 @@ def domain_violations(wh: Warehouse) -> DataFrame:
 
 def result_contract_check(wh: Warehouse) -> DataFrame:
     """NULL counts per output column of the public queries, flagged when the column is required."""
+    wh = wh.with_stored_fact()
     checks = [
         ("search_certificates", reports.search_rows(wh), ["numCDA", "valor_saldo_atualizado",
                                                           "qtde_anos_idade_cda", "agrupamento_situacao",

@@ -117,3 +117,9 @@ def test_links_are_matched_without_scores(spark, monkeypatch, scratch_dir):
     monkeypatch.setattr(jobs, "default_target", lambda spark, feed_dir: scratch_dir)
     wh = jobs.warehouse(spark, data_dir("sf0.001"))
     assert not [f for f in reports.debtor_exposure(wh).inputFiles() if "score_feed" in f]
+
+
+def test_contract_check_builds_the_fact_once(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr(jobs, "default_target", lambda spark, feed_dir: scratch_dir)
+    checked = jobs.result_contract_check(spark, data_dir("sf0.001"))
+    assert not [f for f in checked.inputFiles() if "certificate_feed" in f or "score_feed" in f]
