@@ -19,7 +19,7 @@ from arrears.operators.quality import check_result_contract
 from arrears.plans import reports
 from arrears.plans.staging import chosen_certificate_rows
 from arrears.plans.warehouse import Warehouse
-from arrears.session import stored
+from arrears.session import SMALL_TASKS, settings, stored
 from arrears.sources.feeds import Feeds
 
 # Natural key of every raw feed.
@@ -161,8 +161,10 @@ def result_contract_check(wh: Warehouse) -> DataFrame:
         ("count_by_debt_type", reports.count_by_debt_type(wh), None),
         ("balance_by_debt_type", reports.balance_by_debt_type(wh), None),
     ]
-    return _union([check_result_contract(df, req if req is not None else df.columns, name)
-                   for name, df, req in checks])
+    found = _union([check_result_contract(df, req if req is not None else df.columns, name)
+                    for name, df, req in checks])
+    with settings(found.sparkSession, SMALL_TASKS):
+        return stored(found, "result-contracts")
 
 
 def certificate_rejects(feeds: Feeds) -> DataFrame:

@@ -119,7 +119,8 @@ def test_links_are_matched_without_scores(spark, monkeypatch, scratch_dir):
     assert not [f for f in reports.debtor_exposure(wh).inputFiles() if "score_feed" in f]
 
 
-def test_contract_check_builds_the_fact_once(spark, monkeypatch, scratch_dir):
+def test_reports_share_a_stored_fact(spark, monkeypatch, scratch_dir):
     monkeypatch.setattr(jobs, "default_target", lambda spark, feed_dir: scratch_dir)
-    checked = jobs.result_contract_check(spark, data_dir("sf0.001"))
-    assert not [f for f in checked.inputFiles() if "certificate_feed" in f or "score_feed" in f]
+    wh = jobs.warehouse(spark, data_dir("sf0.001")).with_stored_fact()
+    for report in (reports.search_rows, reports.debtor_details, reports.status_distribution, reports.cumulative_balance_curve):
+        assert not [f for f in report(wh).inputFiles() if "certificate_feed" in f or "score_feed" in f]
