@@ -239,3 +239,22 @@ def test_result_contract_check_flags(spark, feed_dir):
     assert all(r.null_rows == 0 for r in rows if r.required)
     assert any(r.null_rows > 0 for r in rows if not r.required)
     assert len({r.query for r in rows}) == 7
+
+
+def test_training_examples_are_dealt_out_by_their_number(spark, monkeypatch):
+    import pyspark.ml
+
+    from arrears.plans import analytics
+
+    seen = []
+
+    def fit(self, train):
+        seen.append((train.count(), train.rdd.getNumPartitions()))
+        raise InterruptedError
+
+    monkeypatch.setattr(analytics, "EXAMPLES_PER_TASK", 100)
+    monkeypatch.setattr(pyspark.ml.Pipeline, "fit", fit)
+    with pytest.raises(InterruptedError):
+        jobs.payment_propensity_model(spark, data_dir("sf0.001"))
+    ((rows, tasks),) = seen
+    assert rows / tasks <= 100
