@@ -40,6 +40,9 @@ def test_build_counts_and_resume(spark, scratch_dir):
 
 def test_create_empty_tables_is_idempotent(spark, scratch_dir):
     feed_dir = data_dir("sf0.001")
+    # Other tests point the same names to their loads; dropping such a name leaves the load's files.
+    for layer, name, _ in load.TABLE_LAYERS:
+        spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
     first = sorted(map(tuple, jobs.create_empty_tables(spark, feed_dir, scratch_dir).collect()))
     second = sorted(map(tuple, jobs.create_empty_tables(spark, feed_dir, scratch_dir).collect()))
     assert first == second
