@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arrears.operators.quality import check_foreign_key, check_unique
-from arrears.plans.warehouse import Warehouse, classify_debt_types
+from arrears.plans.warehouse import Warehouse, build_fact_in_order, classify_debt_types
 from arrears.schemas import (
     PRIMARY_KEYS, REQUIRED, STAGING, STAGING_ORDER, WAREHOUSE, WAREHOUSE_ORDER, WIDTHS,
 )
@@ -44,16 +44,6 @@ COMMIT_SCHEMA = T.StructType([
 ])
 # Independent table writes are submitted as concurrent Spark jobs.
 WRITE_THREADS = 8
-# File layout of the large tables: (partition columns, sort columns).  The fact
-# is range-partitioned and sorted by certificate number, so a lookup by number
-# reads one file and skips row groups by their min/max statistics, and files
-# stay balanced whatever the skew of other columns.  The bridge needs no
-# layout of its own: its numbering already leaves it ordered by
-# (fk_cda, fk_devedor).
-LAYOUT: dict[str, tuple[list[str], list[str]]] = {
-    "fatos_cdas": ([], ["num_cda"]),
-}
-
 
 # Commit records already read, keyed by target, feed fingerprint and the commit folder names.
 _COMMIT_CACHE: dict[tuple, list | None] = {}
@@ -106,7 +96,7 @@ class TableStore:
         return f"{self.target}/loads/{load_id}/{layer}/{name}"
 
     def write(self, df: DataFrame, load_id: str, layer: str, name: str) -> str:
-        """Writes one table; large tables get the file layout of ``LAYOUT``.
+        """Writes one table.
 
         The write also observes, in the same pass, the NULL and over-width
         counts of the table's constrained columns (see ``observed``), so those
@@ -114,17 +104,9 @@ class TableStore:
         which can only turn a real violation into a larger one, never clear it.
         """
         path = self.load_path(load_id, layer, name)
-        partition_by, sort_by = LAYOUT.get(name, ([], []))
-        if sort_by:
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-            df = df.repartitionByRange(n, *partition_by, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
-        # Observed after the range exchange, so its sampling pass is not counted.
         observation = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
         df = df.observe(observation, *_observed_metrics(name))
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         self.observed[path] = dict(observation.get)
         return path
 
@@ -278,9 +260,12 @@ def _load(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
               [v for name in STAGING_ORDER for v in observed_violations(name, store.observed[written[name]])])
 
     built = Warehouse.from_tables(stored)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     star = {
         "dim_naturezas": lambda: built.dim_debt_types, "dim_situacoes": lambda: built.dim_statuses,
-        "dim_devedores": lambda: built.dim_debtors, "fatos_cdas": lambda: built.fact,
+        "dim_devedores": lambda: built.dim_debtors,
+        # Files by ranges of the number: a lookup reads one file and skips row groups by their statistics.
+        "fatos_cdas": lambda: build_fact_in_order(stored["cda"], stored["probabilidades"], ranges),
     }
     written.update(run_parallel({
         name: (lambda n=name: store.write(conform(star[n](), WAREHOUSE[n]), load_id, "warehouse", n))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.text import fold, status_group, tax_family
@@ -63,8 +63,24 @@ def build_fact(certificates: DataFrame, scores: DataFrame) -> DataFrame:
     """
     # Sort-merge on the shared hash partitioning: no exchange on either side,
     # whatever the size of the score table.
-    joined = with_balance(certificates).join(scores.hint("merge"), "numCDA", "left")
-    return joined.select(
+    return _fact_columns(with_balance(certificates).join(scores.hint("merge"), "numCDA", "left"))
+
+
+def build_fact_in_order(certificates: DataFrame, scores: DataFrame, partitions: int) -> DataFrame:
+    """``build_fact`` for stored tables, dealt out and sorted by ranges of the certificate number.
+
+    Both tables must hold each number once, and none that is NULL. Their rows are shuffled together, and only once: a
+    score lands next to its certificate, where the sorted fact is written.
+    """
+    rows = with_balance(certificates).unionByName(scores, allowMissingColumns=True).repartitionByRange(partitions, "numCDA")
+    score = F.max("probRecuperacao").over(Window.partitionBy("numCDA"))
+    # Only rows of certificates have a balance.
+    scored = rows.withColumn("probRecuperacao", score).where(F.col("ValSaldo").isNotNull())
+    return _fact_columns(scored).sortWithinPartitions("num_cda")
+
+
+def _fact_columns(scored: DataFrame) -> DataFrame:
+    return scored.select(
         F.col("numCDA").alias("num_cda"),
         F.col("anoInscricao").alias("ano_inscricao"),
         F.col("datCadastramento").alias("data_cadastramento"),

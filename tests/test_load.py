@@ -95,3 +95,25 @@ def test_numbering_with_a_known_bound_runs_no_count(spark, monkeypatch):
     monkeypatch.setattr(DataFrame, "first", lambda self: 1 / 0)
     numbered = global_row_number(rows, ["n"], upper_bound_rows=60, single_task_max_rows=10)
     assert sorted((r.n, r.row_no) for r in numbered.collect()) == [(i, i + 1) for i in range(50)]
+
+
+def test_stored_fact_is_shuffled_once_and_sorted(spark):
+    from arrears.plans.warehouse import build_fact, build_fact_in_order
+    from arrears.schemas import STAGING
+    from tests.feeds import cert, make_warehouse
+
+    # Made up: certificates with a score, with an empty one, with none, and with a negative balance; a score without certificate.
+    wh = make_warehouse(spark, certificates=[cert(1, 9), cert(2, 3), cert(3, 5), cert(4, 4, saldo="-1.00")],
+                        scores=[(1, 3, 0.5, None), (2, 9, None, None), (3, 4, 0.7, None), (4, 8, 0.9, None)])
+    certificates, scores = (spark.createDataFrame(df.collect(), STAGING[name])
+                            for name, df in (("cda", wh.staged_certificates), ("probabilidades", wh.staged_scores)))
+    fact = build_fact_in_order(certificates, scores, 3)
+    assert fact._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = fact.collect()
+    assert [(r.num_cda, r.prob_recuperacao) for r in found] == [(3, 0.5), (5, None), (9, None)]
+    assert found == sorted(build_fact(certificates, scores).collect(), key=lambda r: r.num_cda)
+
+
+def test_stored_tables_are_compressed_well(spark, scratch_dir):
+    path = load.TableStore(spark, scratch_dir).write(spark.range(3), "00000000T000000000000-new", "staging", "numbers")
+    assert all(".zstd." in file for file in spark.read.parquet(path).inputFiles())
