@@ -95,10 +95,11 @@ def stage_certificates(certificate_feed: DataFrame, crosswalk: DataFrame, bound:
     ``bound`` is the debt-type feed the crosswalk comes from: counting its
     footers bounds the crosswalk's size for the broadcast check.
     """
-    chosen = chosen_certificate_rows(certificate_feed)
     xwalk = broadcast_if_small(crosswalk, bound=bound)
-    joined = chosen.join(xwalk, chosen.idNaturezaDivida == xwalk.old_id, "left")
-    return joined.select(
+    joined = certificate_feed.join(xwalk, certificate_feed.idNaturezaDivida == xwalk.old_id, "left")
+    # Cleaned before the first rows are chosen: dates and balances take less room in the shuffle than their texts.
+    cleaned = joined.select(
+        "line_no",
         "numCDA",
         "anoInscricao",
         floor_timestamp(parse_registration_date("datCadastramento")).alias("datCadastramento"),
@@ -108,3 +109,4 @@ def stage_certificates(certificate_feed: DataFrame, crosswalk: DataFrame, bound:
         "codFaseCobranca",
         round_balance("ValSaldo").alias("ValSaldo"),
     )
+    return keep_first(cleaned, ["numCDA"], ["line_no"]).drop("line_no")

@@ -114,6 +114,14 @@ def test_stored_fact_is_shuffled_once_and_sorted(spark):
     assert found == sorted(build_fact(certificates, scores).collect(), key=lambda r: r.num_cda)
 
 
+def test_certificates_are_shuffled_as_dates_and_numbers(spark):
+    from tests.feeds import make_warehouse
+
+    plan = make_warehouse(spark).staged_certificates._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning(numCDA", 1)
+    assert "RLIKE" in below and "RLIKE" not in above
+
+
 def test_stored_tables_are_compressed_well(spark, scratch_dir):
     path = load.TableStore(spark, scratch_dir).write(spark.range(3), "00000000T000000000000-new", "staging", "numbers")
     assert all(".zstd." in file for file in spark.read.parquet(path).inputFiles())
